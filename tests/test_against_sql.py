@@ -1,0 +1,140 @@
+"""Every query with reference SQL gives the rows that SQL states, on the
+sf0.01 tables and on the small copy with NULLs and repeated rows and keys."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.plans import candy, fire_calls, flights, temperatures
+from tests.compare import assert_same_rows, assert_top_k
+from tests.conftest import duck_over
+
+EXACT = [
+    (fire_calls.fire_call_count, fire_calls.CALL_COUNT_SQL),
+    (fire_calls.fire_non_medical, fire_calls.NON_MEDICAL_SQL),
+    (fire_calls.fire_type_count, fire_calls.TYPE_COUNT_SQL),
+    (fire_calls.fire_types, fire_calls.TYPES_SQL),
+    (fire_calls.fire_slow_responses, fire_calls.SLOW_RESPONSES_SQL),
+    (fire_calls.fire_years, fire_calls.YEARS_SQL),
+    (fire_calls.fire_zip_neighborhoods, fire_calls.ZIP_NEIGHBORHOODS_SQL),
+    (fire_calls.fire_response_stats, fire_calls.RESPONSE_STATS_SQL),
+    (fire_calls.fire_types_in_year, fire_calls.TYPES_IN_YEAR_SQL),
+    (fire_calls.fire_by_month, fire_calls.BY_MONTH_SQL),
+    (fire_calls.fire_calls_prepare, fire_calls.PREPARED_SQL),
+    (fire_calls.fire_calls_avro_roundtrip, fire_calls.PREPARED_SQL),
+    (flights.flights_route_slice, flights.ROUTE_SLICE_SQL),
+    (flights.flights_union_slice, flights.UNION_SLICE_SQL),
+    (flights.flights_status, flights.STATUS_SQL),
+    (flights.flights_delay_labels, flights.DELAY_LABELS_SQL),
+    (flights.flights_month_delays, flights.MONTH_DELAYS_SQL),
+    (flights.flights_month_pivot, flights.MONTH_PIVOT_SQL),
+    (flights.flights_route_totals, flights.ROUTE_TOTALS_SQL),
+    (flights.flights_worst_routes, flights.WORST_ROUTES_SQL),
+    (flights.flights_with_airport, flights.WITH_AIRPORT_SQL),
+    (flights.flights_airport_left, flights.AIRPORT_LEFT_SQL),
+    (flights.flights_airport_right, flights.AIRPORT_RIGHT_SQL),
+    (flights.flights_airport_full, flights.AIRPORT_FULL_SQL),
+    (flights.flights_known_airport, flights.KNOWN_AIRPORT_SQL),
+    (flights.flights_unknown_airport, flights.UNKNOWN_AIRPORT_SQL),
+    (flights.airport_unserved_routes, flights.UNSERVED_ROUTES_SQL),
+    (flights.flights_readable_date, flights.READABLE_DATE_SQL),
+    (flights.flights_from_origin, flights.FROM_ORIGIN_SQL),
+    (flights.flights_from_origin_temp, flights.FROM_ORIGIN_TEMP_SQL),
+    (flights.flights_catalog_tables, flights.ALL_FLIGHTS_SQL),
+    (candy.candy_state_color, candy.STATE_COLOR_SQL),
+    (candy.candy_group_count, candy.GROUP_COUNT_SQL),
+    (candy.candy_mean, candy.MEAN_SQL),
+    (candy.candy_rows_by_state, candy.ROWS_BY_STATE_SQL),
+    (candy.candy_summary, candy.SUMMARY_SQL),
+    (candy.candy_state_color_grid, candy.STATE_COLOR_GRID_SQL),
+    (temperatures.temps_fahrenheit, temperatures.FAHRENHEIT_SQL),
+    (temperatures.temps_high, temperatures.HIGH_SQL),
+    (temperatures.temps_has_value, temperatures.HAS_VALUE_SQL),
+    (temperatures.temps_sum, temperatures.SUM_SQL),
+    (temperatures.temps_mean, temperatures.MEAN_SQL),
+    (temperatures.temps_mean_fahrenheit, temperatures.MEAN_FAHRENHEIT_SQL),
+]
+
+# Top-k queries whose ties at the cut may be broken either way: the SQL with
+# its limit removed gives every candidate row, and ``key`` is the ranked column.
+TOP_K = [
+    (fire_calls.fire_top_types, fire_calls.TOP_TYPES_SQL, 1, 10),
+    (fire_calls.fire_top_type_zip, fire_calls.TOP_TYPE_ZIP_SQL, 2, 10),
+    (fire_calls.fire_by_week, fire_calls.BY_WEEK_SQL, 1, 20),
+    (fire_calls.fire_top_neighborhoods, fire_calls.TOP_NEIGHBORHOODS_SQL, 1, 10),
+    (fire_calls.fire_worst_response, fire_calls.WORST_RESPONSE_SQL, 1, 1),
+    (flights.flights_long_haul, flights.LONG_HAUL_SQL, 0, 10),
+    (flights.flights_route_delays, flights.ROUTE_DELAYS_SQL, 1, 20),
+    (candy.candy_one_state, candy.ONE_STATE_SQL, 2, 10),
+    (candy.candy_some_states, candy.SOME_STATES_SQL, 2, 10),
+]
+
+
+def _without_limit(sql: str) -> str:
+    head, _, _ = sql.rpartition("LIMIT")
+    return head
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, sf001, odd):
+    return {"sf0.01": sf001, "odd": odd}[request.param]
+
+
+@pytest.mark.parametrize("query, sql", EXACT, ids=[q.__name__ for q, _ in EXACT])
+def test_exact(spark, folder, query, sql):
+    result = query(spark, folder).collect()
+    expected = duck_over(folder).execute(sql).fetchall()
+    assert expected, "the reference result is empty, which would match trivially"
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("query, sql, key, k", TOP_K, ids=[q.__name__ for q, *_ in TOP_K])
+def test_top_k(spark, folder, query, sql, key, k):
+    result = query(spark, folder).collect()
+    full = duck_over(folder).execute(_without_limit(sql)).fetchall()
+    assert full
+    assert_top_k(result, full, key, k)
+
+
+def test_delay_classes_order(spark, folder):
+    """First ten by origin (NULL first) then delay descending (NULL last)."""
+    result = flights.flights_delay_classes(spark, folder).collect()
+    expected = duck_over(folder).execute(flights.DELAY_CLASSES_SQL).fetchall()
+    assert [(r[0], r[1]) for r in result] == [(e[0], e[1]) for e in expected]
+
+
+def test_ordered_outputs_are_ordered(spark, folder):
+    counts = [r["count"] for r in fire_calls.fire_by_month(spark, folder).collect()]
+    assert counts == sorted(counts, reverse=True)
+    totals = [r["Total"] for r in candy.candy_state_color(spark, folder).collect()]
+    assert totals == sorted(totals, reverse=True)
+    years = [r["year"] for r in fire_calls.fire_years(spark, folder).collect()]
+    assert years[0] is None and years[1:] == sorted(years[1:])
+    dests = [r["destination"] for r in flights.flights_month_pivot(spark, folder).collect()]
+    assert dests[1:] == sorted(d for d in dests[1:] if d is not None) or dests == sorted(dests)
+
+
+def test_json_roundtrip_types(spark, folder):
+    back = fire_calls.fire_calls_json_roundtrip(spark, folder)
+    types = dict(back.dtypes)
+    assert back.columns == sorted(back.columns)
+    assert types["CallNumber"] == "bigint" and types["ALSUnit"] == "boolean"
+    assert types["ResponseDelayedinMins"] == "double" and types["IncidentDate"] == "string"
+    prepared = fire_calls.prepare(spark.read.parquet(f"{folder}/fire_calls.parquet"))
+    assert back.count() == prepared.count()
+    # Timestamps come back as ISO-8601 text with an offset denoting the same instant.
+    again = back.select("RowID", F.to_timestamp("IncidentDate").alias("t")).where(F.col("t").isNotNull())
+    same = again.join(prepared.select("RowID", F.col("IncidentDate").alias("u")), "RowID")
+    assert same.where(F.col("t") != F.col("u")).count() == 0
+
+
+def test_csv_roundtrip_loses_names_and_trims(spark, folder):
+    back = fire_calls.fire_calls_csv_roundtrip(spark, folder)
+    assert back.columns == [f"_c{i}" for i in range(28)]
+    assert set(t for _, t in back.dtypes) == {"string"}
+    raw = spark.read.parquet(f"{folder}/fire_calls.parquet")
+    assert back.count() == raw.count()
+    expected = raw.where(F.col("CallType").isNotNull()).groupBy(F.trim("CallType").alias("t")).count()
+    got = back.where(F.col("_c3").isNotNull()).groupBy(F.col("_c3").alias("t")).count()
+    assert_same_rows(got.collect(), expected.collect())
