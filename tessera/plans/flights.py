@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
     COMPACT_DATE_SQL,
+    CUBED_SQL,
     compact_date_text,
     delay_class,
     digits_to_int,
@@ -44,8 +45,9 @@ AIRPORTS = "airport_codes"
 # Declared schema of the departure-delay CSV files.
 FLIGHTS_DDL = "date STRING, delay INT, distance INT, origin STRING, destination STRING"
 
-# Name under which SQL text can call the compact-date formatter.
+# Names under which SQL text can call the compact-date formatter and the cube.
 COMPACT_DATE_FUNCTION = "format_compact_date"
+CUBED_FUNCTION = "cubed"
 
 # Origins and destinations of the route-delay report.
 ROUTE_ORIGINS = ("SEA", "SFO", "JFK")
@@ -273,6 +275,14 @@ def readable_dates_view(spark: SparkSession, flights: DataFrame, view: str) -> D
     return read_table(spark, view)
 
 
+def distance_cubed(spark: SparkSession, flights: DataFrame, view: str) -> DataFrame:
+    """Register the cube function for SQL and return every departure's
+    distance and its cube, computed by SQL text over a session view."""
+    register_sql_function(spark, CUBED_FUNCTION, "x BIGINT", "BIGINT", CUBED_SQL)
+    publish_view(flights, view)
+    return spark.sql(f"SELECT distance, {CUBED_FUNCTION}(distance) AS distance_cubed FROM {view}")
+
+
 def origin_view(
     spark: SparkSession, flights: DataFrame, origin: str, view: str, scope: str
 ) -> tuple[DataFrame, bool]:
@@ -419,6 +429,10 @@ def flights_readable_date(spark: SparkSession, folder: str) -> DataFrame:
     return readable_dates_view(spark, _flights(spark, folder), "us_delay_flights_tbl")
 
 
+def flights_distance_cubed(spark: SparkSession, folder: str) -> DataFrame:
+    return distance_cubed(spark, _flights(spark, folder), "udf_test")
+
+
 def flights_from_origin(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = origin_view(spark, _flights(spark, folder), "SFO", "us_origin_airport_SFO_global_tmp_view", "global")
     return rows
@@ -556,6 +570,10 @@ WHERE o.IATA <> d.IATA AND NOT EXISTS (
 
 READABLE_DATE_SQL = f"SELECT *, {_DATE_FM_SQL} AS date_fm FROM flight_delays"
 
+DISTANCE_CUBED_SQL = """
+SELECT distance, CAST(distance AS BIGINT) * distance * distance AS distance_cubed FROM flight_delays
+"""
+
 FROM_ORIGIN_SQL = "SELECT date, delay, origin, destination FROM flight_delays WHERE origin = 'SFO'"
 
 FROM_ORIGIN_TEMP_SQL = "SELECT date, delay, origin, destination FROM flight_delays WHERE origin = 'JFK'"

@@ -39,6 +39,7 @@ EXACT = [
     (flights.flights_unknown_airport, flights.UNKNOWN_AIRPORT_SQL),
     (flights.airport_unserved_routes, flights.UNSERVED_ROUTES_SQL),
     (flights.flights_readable_date, flights.READABLE_DATE_SQL),
+    (flights.flights_distance_cubed, flights.DISTANCE_CUBED_SQL),
     (flights.flights_from_origin, flights.FROM_ORIGIN_SQL),
     (flights.flights_from_origin_temp, flights.FROM_ORIGIN_TEMP_SQL),
     (flights.flights_catalog_tables, flights.ALL_FLIGHTS_SQL),
