@@ -66,10 +66,15 @@ def count_summary(candy: DataFrame) -> DataFrame:
 
 def state_color_grid(candy: DataFrame) -> DataFrame:
     """Every pairing of a seen state with a seen color, with ``Total`` the bags
-    of exactly that pair with a count, 0 when none."""
-    grid = pair_grid(candy, "State", "Color")
-    present = candy.where(F.col("State").isNotNull() & F.col("Color").isNotNull())
-    totals = count_present(present, ["State", "Color"], "Count", "Total")
+    of exactly that pair with a count, 0 when none.
+
+    The bags are counted per (State, Color) in one scan and the totals, one
+    row per distinct pair, are checkpointed to the shared checkpoint folder;
+    the seen states and colors and the final join then read those few rows
+    instead of scanning the bags again.
+    """
+    totals = count_present(candy, ["State", "Color"], "Count", "Total").checkpoint(eager=True)
+    grid = pair_grid(totals, "State", "Color")
     joined = grid.join(totals, ["State", "Color"], "left")
     return joined.select("State", "Color", F.coalesce(F.col("Total"), F.lit(0).cast("bigint")).alias("Total"))
 

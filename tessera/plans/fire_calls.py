@@ -81,10 +81,31 @@ def incident_date() -> Column:
 
 def in_year(raw: DataFrame, year: int) -> DataFrame:
     """Raw rows whose incident date lies in calendar ``year``."""
+    return raw.where(_year_text(year) & (F.year(incident_date()) == year))
+
+
+def _year_text(year: int) -> Column:
+    """A necessary condition on the date text, pushed down to Parquet."""
     if year < 0:
         raise ValueError("year must not be negative")
-    text = F.col("CallDate")
-    return raw.where(text.endswith(f"{year:04d}") & (F.year(incident_date()) == year))
+    return F.col("CallDate").endswith(f"{year:04d}")
+
+
+def dated_counts(raw: DataFrame, year: int | None, *keys: str) -> DataFrame:
+    """Rows per distinct ``CallDate`` text and ``keys``, as ``n``, with the
+    parsed incident date of each text as ``date``; with ``year``, only texts
+    whose date lies in that calendar year.
+
+    Counting per text first means each distinct text is parsed once, not
+    once per row, and the partial count collapses a busy date on each
+    executor before the shuffle. The parse refers to ``n`` so that the
+    optimizer keeps it above the aggregation instead of pushing it back down
+    to every row.
+    """
+    rows = raw if year is None else raw.where(_year_text(year))
+    counts = rows.groupBy("CallDate", *keys).agg(F.count(F.lit(1)).alias("n"))
+    dated = counts.withColumn("date", F.when(F.col("n") > 0, incident_date()))
+    return dated if year is None else dated.where(F.year("date") == year)
 
 
 # ---------------------------------------------------------------- analyses
@@ -117,7 +138,8 @@ def slow_responses(raw: DataFrame, minutes: float = 5.0) -> DataFrame:
 
 def years(raw: DataFrame) -> DataFrame:
     """Distinct incident years, ascending, NULL first."""
-    return raw.select(F.year(incident_date()).alias("year")).distinct().orderBy(F.asc_nulls_first("year"))
+    dated = dated_counts(raw, None)
+    return dated.select(F.year("date").alias("year")).distinct().orderBy(F.asc_nulls_first("year"))
 
 
 def top_types(raw: DataFrame, k: int = 10) -> DataFrame:
@@ -148,14 +170,19 @@ def response_stats(raw: DataFrame) -> DataFrame:
     )
 
 
+def _total(dated: DataFrame, *keys: Column | str) -> DataFrame:
+    return dated.groupBy(*keys).agg(F.sum("n").alias("count"))
+
+
 def types_in_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Distinct non-NULL call types among calls dated in ``year``."""
-    return types(in_year(raw, year))
+    typed = raw.where(F.col("CallType").isNotNull())
+    return dated_counts(typed, year, "CallType").select("CallType").distinct()
 
 
 def by_month(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rows per month of ``year``, busiest first."""
-    counts = frequency(in_year(raw, year), F.month(incident_date()).alias("month"))
+    counts = _total(dated_counts(raw, year), F.month("date").alias("month"))
     return counts.orderBy(F.desc("count"))
 
 
@@ -165,21 +192,31 @@ def by_week(raw: DataFrame, year: int = DEFAULT_YEAR, k: int = 20) -> DataFrame:
     The filter uses the calendar year and the grouping the ISO week, so a
     late-December call can count in week 1.
     """
-    counts = frequency(in_year(raw, year), F.weekofyear(incident_date()).alias("week"))
+    counts = _total(dated_counts(raw, year), F.weekofyear("date").alias("week"))
     return top_k(counts, k, F.desc("count"))
 
 
 def top_neighborhoods(raw: DataFrame, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
     """The ``k`` neighborhoods (NULL included) with most rows in ``year``."""
-    return top_k(frequency(in_year(raw, year), "Neighborhood"), k, F.desc("count"))
+    return top_k(_total(dated_counts(raw, year, "Neighborhood"), "Neighborhood"), k, F.desc("count"))
 
 
 def worst_response(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Neighborhood and delay of one slowest row dated in ``year``; no row if
-    none has a delay."""
-    rows = in_year(raw, year).where(F.col("Delay").isNotNull())
-    slowest = top_k(rows, 1, F.desc("Delay"))
-    return slowest.select("Neighborhood", F.col("Delay").alias("ResponseDelayedinMins"))
+    none has a delay.
+
+    The slowest row of each date text is found first (one partial maximum
+    per text and executor), so only the few distinct texts are parsed.
+    """
+    rows = raw.where(_year_text(year) & F.col("Delay").isNotNull())
+    per_text = rows.groupBy("CallDate").agg(
+        F.max(F.struct("Delay", "Neighborhood")).alias("worst"), F.count(F.lit(1)).alias("n")
+    )
+    dated = per_text.where(F.year(F.when(F.col("n") > 0, incident_date())) == year)
+    slowest = top_k(dated, 1, F.desc("worst.Delay"))
+    return slowest.select(
+        F.col("worst.Neighborhood").alias("Neighborhood"), F.col("worst.Delay").alias("ResponseDelayedinMins")
+    )
 
 
 # ---------------------------------------------------------------- stored forms
