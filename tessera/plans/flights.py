@@ -29,6 +29,7 @@ from tessera.plans.tables import load
 from tessera.sources.catalog import (
     create_external_table,
     create_managed_table,
+    create_table_as,
     drop_table,
     drop_view,
     publish_view,
@@ -336,7 +337,7 @@ def external_table(spark: SparkSession, csv_path: str, table: str, header: bool
 def stored_route_totals(spark: SparkSession, flights: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` with the route totals and read it back by name."""
     drop_table(spark, table)
-    save_table(route_totals(flights), table, mode="errorifexists")
+    create_table_as(spark, table, route_totals(flights))
     return read_table(spark, table)
 
 

@@ -10,6 +10,7 @@ from tessera.sources.catalog import (
     create_table_as,
     drop_table,
     drop_view,
+    drop_view_sql,
     publish_view,
     publish_view_sql,
     using_database,
@@ -40,6 +41,7 @@ __all__ = [
     "create_table_as",
     "drop_table",
     "drop_view",
+    "drop_view_sql",
     "inferred_schema",
     "publish_view",
     "publish_view_sql",

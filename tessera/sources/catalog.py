@@ -129,6 +129,23 @@ def drop_view(spark: SparkSession, name: str, scope: str = "session") -> bool:
     raise ValueError(f"unknown view scope {scope!r}")
 
 
+def drop_view_sql(spark: SparkSession, name: str, scope: str = "session") -> bool:
+    """Drop a view with SQL ``DROP VIEW IF EXISTS`` and report whether one
+    was removed. A global view is named through its namespace, since a bare
+    name only reaches session views."""
+    _checked(name)
+    if scope == "session":
+        existed = any(t.name == name and t.isTemporary for t in spark.catalog.listTables())
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+        return existed
+    if scope == "global":
+        namespace = global_namespace(spark)
+        existed = spark.catalog.tableExists(f"{namespace}.{name}")
+        spark.sql(f"DROP VIEW IF EXISTS {namespace}.{name}")
+        return existed
+    raise ValueError(f"unknown view scope {scope!r}")
+
+
 def global_namespace(spark: SparkSession) -> str:
     """The database that holds global views (``global_temp`` by default)."""
     return spark.conf.get("spark.sql.globalTempDatabase", "global_temp")

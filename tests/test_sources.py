@@ -13,6 +13,7 @@ from tessera.sources import (
     create_external_table,
     drop_table,
     drop_view,
+    drop_view_sql,
     inferred_schema,
     publish_view,
     publish_view_sql,
@@ -148,6 +149,12 @@ def test_view_scopes(spark):
     assert not other.catalog.tableExists("local_view")
     assert drop_view(spark, "shared_view", "global") is True
     assert drop_view(spark, "local_view") is True
+    publish_view(df, "sql_dropped", scope="global")
+    publish_view(df, "sql_dropped")
+    assert drop_view_sql(spark, "sql_dropped", "global") is True
+    assert drop_view_sql(spark, "sql_dropped", "global") is False
+    assert drop_view_sql(spark, "sql_dropped") is True
+    assert drop_view_sql(spark, "sql_dropped") is False
 
 
 def test_inferred_schema_report(spark, scratch):
