@@ -27,7 +27,7 @@ def per_state_color(candy: DataFrame, total: Column | None = None) -> DataFrame:
         grouped = count_present(candy, ["State", "Color"], "Count", "Total")
     else:
         grouped = candy.groupBy("State", "Color").agg(total.alias("Total"))
-    return grouped.orderBy(F.desc("Total"))
+    return grouped.orderBy(F.desc("Total"), F.asc_nulls_first("State"), F.asc_nulls_first("Color"))
 
 
 def group_count(candy: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def top_groups(candy: DataFrame, states: tuple[str, ...], k: int = 10) -> DataFr
     """The ``k`` (State, Color) groups with most bags with a count, among
     rows whose state is exactly one of ``states``."""
     rows = candy.where(F.col("State").isin(list(states)))
-    return top_k(count_present(rows, ["State", "Color"], "Count", "Total"), k, F.desc("Total"))
+    totals = count_present(rows, ["State", "Color"], "Count", "Total")
+    return top_k(totals, k, F.desc("Total"), F.asc("State"), F.asc_nulls_first("Color"))
 
 
 def mean_count(candy: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def mean_count(candy: DataFrame) -> DataFrame:
 
 def rows_by_state(candy: DataFrame) -> DataFrame:
     """Rows per state, largest first."""
-    return frequency(candy, "State").orderBy(F.desc("count"))
+    return frequency(candy, "State").orderBy(F.desc("count"), F.asc_nulls_first("State"))
 
 
 def count_summary(candy: DataFrame) -> DataFrame:
@@ -126,14 +127,14 @@ def candy_state_color_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 STATE_COLOR_SQL = """
 SELECT State, Color, count(Count) AS Total FROM candy_counts GROUP BY State, Color
-ORDER BY Total DESC
+ORDER BY Total DESC, State NULLS FIRST, Color NULLS FIRST
 """
 
 GROUP_COUNT_SQL = "SELECT count(*) AS count FROM (SELECT DISTINCT State, Color FROM candy_counts)"
 
 ONE_STATE_SQL = """
 SELECT State, Color, count(Count) AS Total FROM candy_counts WHERE State = 'CA'
-GROUP BY State, Color ORDER BY Total DESC, Color NULLS FIRST LIMIT 10
+GROUP BY State, Color ORDER BY Total DESC, State, Color NULLS FIRST LIMIT 10
 """
 
 SOME_STATES_SQL = """
@@ -143,7 +144,7 @@ GROUP BY State, Color ORDER BY Total DESC, State, Color NULLS FIRST LIMIT 10
 
 MEAN_SQL = "SELECT avg(Count) AS avg_count FROM candy_counts"
 
-ROWS_BY_STATE_SQL = "SELECT State, count(*) AS count FROM candy_counts GROUP BY State ORDER BY count DESC"
+ROWS_BY_STATE_SQL = "SELECT State, count(*) AS count FROM candy_counts GROUP BY State ORDER BY count DESC, State NULLS FIRST"
 
 SUMMARY_SQL = """
 SELECT CAST(sum(Count) AS BIGINT) AS sum_count, max(Count) AS max_count, min(Count) AS min_count,

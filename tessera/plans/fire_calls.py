@@ -145,13 +145,13 @@ def years(raw: DataFrame) -> DataFrame:
 def top_types(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` commonest non-NULL call types with their row counts."""
     counts = frequency(raw.where(F.col("CallType").isNotNull()), "CallType")
-    return top_k(counts, k, F.desc("count"))
+    return top_k(counts, k, F.desc("count"), F.asc("CallType"))
 
 
 def top_type_zip(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` commonest (call type, ZIP code) pairs among rows with a type."""
     counts = frequency(raw.where(F.col("CallType").isNotNull()), "CallType", "Zipcode")
-    return top_k(counts, k, F.desc("count"))
+    return top_k(counts, k, F.desc("count"), F.asc("CallType"), F.asc_nulls_first("Zipcode"))
 
 
 def zip_neighborhoods(raw: DataFrame, zipcodes: tuple[int, ...] = (94102, 94103)) -> DataFrame:
@@ -183,7 +183,7 @@ def types_in_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 def by_month(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rows per month of ``year``, busiest first."""
     counts = _total(dated_counts(raw, year), F.month("date").alias("month"))
-    return counts.orderBy(F.desc("count"))
+    return counts.orderBy(F.desc("count"), F.asc("month"))
 
 
 def by_week(raw: DataFrame, year: int = DEFAULT_YEAR, k: int = 20) -> DataFrame:
@@ -193,29 +193,33 @@ def by_week(raw: DataFrame, year: int = DEFAULT_YEAR, k: int = 20) -> DataFrame:
     late-December call can count in week 1.
     """
     counts = _total(dated_counts(raw, year), F.weekofyear("date").alias("week"))
-    return top_k(counts, k, F.desc("count"))
+    return top_k(counts, k, F.desc("count"), F.asc("week"))
 
 
 def top_neighborhoods(raw: DataFrame, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
     """The ``k`` neighborhoods (NULL included) with most rows in ``year``."""
-    return top_k(_total(dated_counts(raw, year, "Neighborhood"), "Neighborhood"), k, F.desc("count"))
+    counts = _total(dated_counts(raw, year, "Neighborhood"), "Neighborhood")
+    return top_k(counts, k, F.desc("count"), F.asc_nulls_first("Neighborhood"))
 
 
 def worst_response(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Neighborhood and delay of one slowest row dated in ``year``; no row if
-    none has a delay.
+    none has a delay. Among equally slow rows the first neighborhood in name
+    order (NULL first) is taken.
 
-    The slowest row of each date text is found first (one partial maximum
-    per text and executor), so only the few distinct texts are parsed.
+    The slowest row of each date text is found first (one partial minimum of
+    (negated delay, neighborhood) per text and executor), so only the few
+    distinct texts are parsed.
     """
     rows = raw.where(_year_text(year) & F.col("Delay").isNotNull())
     per_text = rows.groupBy("CallDate").agg(
-        F.max(F.struct("Delay", "Neighborhood")).alias("worst"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct(F.negative("Delay").alias("lag"), F.col("Neighborhood"))).alias("worst"),
+        F.count(F.lit(1)).alias("n"),
     )
     dated = per_text.where(F.year(F.when(F.col("n") > 0, incident_date())) == year)
-    slowest = top_k(dated, 1, F.desc("worst.Delay"))
+    slowest = top_k(dated, 1, F.asc("worst"))
     return slowest.select(
-        F.col("worst.Neighborhood").alias("Neighborhood"), F.col("worst.Delay").alias("ResponseDelayedinMins")
+        F.col("worst.Neighborhood").alias("Neighborhood"), F.negative("worst.lag").alias("ResponseDelayedinMins")
     )
 
 
@@ -389,7 +393,7 @@ GROUP BY CallType ORDER BY count DESC, CallType LIMIT 10
 
 TOP_TYPE_ZIP_SQL = """
 SELECT CallType, Zipcode, count(*) AS count FROM fire_calls WHERE CallType IS NOT NULL
-GROUP BY CallType, Zipcode ORDER BY count DESC, CallType, Zipcode LIMIT 10
+GROUP BY CallType, Zipcode ORDER BY count DESC, CallType, Zipcode NULLS FIRST LIMIT 10
 """
 
 ZIP_NEIGHBORHOODS_SQL = """

@@ -89,7 +89,7 @@ def with_readable_date(flights: DataFrame) -> DataFrame:
 def long_haul(flights: DataFrame, miles: int = 1000, k: int = 10) -> DataFrame:
     """The ``k`` longest departures over ``miles``."""
     longer = flights.where(F.col("distance") > miles).select("distance", "origin", "destination")
-    return top_k(longer, k, F.desc("distance"))
+    return top_k(longer, k, F.desc("distance"), F.asc_nulls_first("origin"), F.asc_nulls_first("destination"))
 
 
 def route_delays(
@@ -99,8 +99,8 @@ def route_delays(
     rows = flights.where(
         (F.col("origin") == origin) & (F.col("destination") == destination) & (F.col("delay") > minutes)
     )
-    worst = top_k(rows, k, F.desc("delay"))
-    return worst.select(compact_date_text("date").alias("date_fm"), "delay", "origin", "destination")
+    labelled = rows.select(compact_date_text("date").alias("date_fm"), "delay", "origin", "destination")
+    return top_k(labelled, k, F.desc("delay"), F.asc_nulls_first("date_fm"))
 
 
 def delay_labels(flights: DataFrame, close_gaps: bool = False) -> DataFrame:
@@ -110,7 +110,10 @@ def delay_labels(flights: DataFrame, close_gaps: bool = False) -> DataFrame:
 
 def delay_classes(flights: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` labelled departures by origin, then delay descending."""
-    return top_k(delay_labels(flights), k, F.asc_nulls_first("origin"), F.desc_nulls_last("delay"))
+    return top_k(
+        delay_labels(flights), k,
+        F.asc_nulls_first("origin"), F.desc_nulls_last("delay"), F.asc_nulls_first("destination"),
+    )
 
 
 def status(flights: DataFrame, on_time_minutes: int = 10) -> DataFrame:
@@ -472,7 +475,7 @@ FROM flight_delays WHERE {_SLICE_SQL}
 
 LONG_HAUL_SQL = """
 SELECT distance, origin, destination FROM flight_delays WHERE distance > 1000
-ORDER BY distance DESC, origin, destination LIMIT 10
+ORDER BY distance DESC, origin NULLS FIRST, destination NULLS FIRST LIMIT 10
 """
 
 _DATE_FM_SQL = """CASE WHEN length(date) >= 8 THEN substr(date, 1, 2) || '/' || substr(date, 3, 2)
@@ -481,7 +484,7 @@ _DATE_FM_SQL = """CASE WHEN length(date) >= 8 THEN substr(date, 1, 2) || '/' ||
 ROUTE_DELAYS_SQL = f"""
 SELECT {_DATE_FM_SQL} AS date_fm, delay, origin, destination FROM flight_delays
 WHERE origin = 'SFO' AND destination = 'ORD' AND delay > 120
-ORDER BY delay DESC, date_fm LIMIT 20
+ORDER BY delay DESC, date_fm NULLS FIRST LIMIT 20
 """
 
 _DELAY_CLASS_SQL = """CASE
@@ -495,7 +498,7 @@ DELAY_LABELS_SQL = f"SELECT delay, origin, destination, {_DELAY_CLASS_SQL} AS Fl
 
 DELAY_CLASSES_SQL = f"""
 SELECT delay, origin, destination, {_DELAY_CLASS_SQL} AS Flight_Delays FROM flight_delays
-ORDER BY origin ASC NULLS FIRST, delay DESC NULLS LAST, destination LIMIT 10
+ORDER BY origin ASC NULLS FIRST, delay DESC NULLS LAST, destination NULLS FIRST LIMIT 10
 """
 
 _MONTH_SQL = "CASE WHEN regexp_full_match(substr(date, 1, 2), '[+-]?[0-9]+') THEN TRY_CAST(substr(date, 1, 2) AS INTEGER) END"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import candy, fire_calls, flights, temperatures
-from tests.compare import assert_same_rows, assert_top_k
+from tests.compare import assert_same_rows, assert_top_k, bag
 from tests.conftest import duck_over
 
 EXACT = [
@@ -98,11 +98,22 @@ def test_top_k(spark, folder, query, sql, key, k):
     assert_top_k(result, full, key, k)
 
 
-def test_delay_classes_order(spark, folder):
-    """First ten by origin (NULL first) then delay descending (NULL last)."""
-    result = flights.flights_delay_classes(spark, folder).collect()
-    expected = duck_over(folder).execute(flights.DELAY_CLASSES_SQL).fetchall()
-    assert [(r[0], r[1]) for r in result] == [(e[0], e[1]) for e in expected]
+# Ordered queries: with ties broken the same way, the rows come in the same order.
+ORDERED = [(q, sql) for q, sql, _, _ in TOP_K] + [
+    (fire_calls.fire_by_month, fire_calls.BY_MONTH_SQL),
+    (fire_calls.fire_years, fire_calls.YEARS_SQL),
+    (flights.flights_delay_classes, flights.DELAY_CLASSES_SQL),
+    (flights.flights_month_pivot, flights.MONTH_PIVOT_SQL),
+    (candy.candy_state_color, candy.STATE_COLOR_SQL),
+    (candy.candy_rows_by_state, candy.ROWS_BY_STATE_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", ORDERED, ids=[q.__name__ for q, _ in ORDERED])
+def test_order(spark, folder, query, sql):
+    result = [tuple(bag([r]))[0] for r in query(spark, folder).collect()]
+    expected = [tuple(bag([e]))[0] for e in duck_over(folder).execute(sql).fetchall()]
+    assert result == expected
 
 
 def test_ordered_outputs_are_ordered(spark, folder):
