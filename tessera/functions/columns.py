@@ -66,7 +66,7 @@ def cubed(c: ColumnOrName) -> Column:
 def delay_class(delay: ColumnOrName, close_gaps: bool = False) -> Column:
     """Label a departure delay in minutes.
 
-    As published, the bounds are strict on both sides, so delays of exactly
+    The bounds are strict on both sides, so delays of exactly
     60, 120 and 360 minutes fall through to ``No Delays`` together with
     zero, negative and NULL delays, and the long class carries a trailing
     space. ``close_gaps=True`` gives each boundary to the lower class and

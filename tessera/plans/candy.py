@@ -122,7 +122,7 @@ def candy_state_color_grid(spark: SparkSession, folder: str) -> DataFrame:
     return state_color_grid(load(spark, folder, TABLE))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over a view named candy_counts.
 
 STATE_COLOR_SQL = """

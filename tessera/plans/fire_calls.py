@@ -363,7 +363,7 @@ def read_prepared_table(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over a view named fire_calls, stating what each query returns.
 
 _INCIDENT_DATE_SQL = "try_strptime(CallDate, '%m/%d/%Y')"

@@ -434,7 +434,7 @@ def flights_readable_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_distance_cubed(spark: SparkSession, folder: str) -> DataFrame:
-    return distance_cubed(spark, _flights(spark, folder), "udf_test")
+    return distance_cubed(spark, _flights(spark, folder), "departure_distances")
 
 
 def flights_from_origin(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,10 +449,10 @@ def flights_from_origin_temp(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "flights_catalog")
-    return catalog_tables(spark, _flights(spark, folder), fresh_name("learn_spark_db"), f"{work}/warehouse")
+    return catalog_tables(spark, _flights(spark, folder), fresh_name("flights_db"), f"{work}/warehouse")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over views named flight_delays and airport_codes.
 
 _SLICE_SQL = "origin = 'SEA' AND destination = 'SFO' AND date LIKE '01010%' AND delay > 0"

@@ -59,7 +59,7 @@ def mean_fahrenheit(series: DataFrame, offset: int = 32) -> DataFrame:
 # ---------------------------------------------------------------- named queries
 
 def temps_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fahrenheit with the offset 31 that the published conversion uses."""
+    """Fahrenheit with the offset 31 that this report has always added."""
     return fahrenheit(load(spark, folder, TABLE), offset=31)
 
 
@@ -83,7 +83,7 @@ def temps_mean_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
     return mean_fahrenheit(load(spark, folder, TABLE))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over a view named temperature_series. Integer division truncating
 # toward zero is written with trunc on an exact rational quotient.
 

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference results as multisets of rows."""
+"""Comparing Spark results with expected results as multisets of rows."""
 
 from __future__ import annotations
 

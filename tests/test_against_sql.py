@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the rows that SQL states, on the
+"""Every query with expected-result SQL gives the rows that SQL states, on the
 sf0.01 tables and on the small copy with NULLs and repeated rows and keys."""
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def folder(request, sf001, odd):
 def test_exact(spark, folder, query, sql):
     result = query(spark, folder).collect()
     expected = duck_over(folder).execute(sql).fetchall()
-    assert expected, "the reference result is empty, which would match trivially"
+    assert expected, "the expected result is empty, which would match trivially"
     assert_same_rows(result, expected)
 
 

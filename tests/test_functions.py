@@ -93,7 +93,7 @@ def test_int_div_truncates_toward_zero(spark):
     assert [r["q"] for r in df.select(columns.int_div("a", "b").alias("q")).collect()] == [-3, 3, -17998]
 
 
-def test_array_helpers_on_published_series(spark):
+def test_array_helpers_on_two_short_series(spark):
     df = spark.createDataFrame(
         [([35, 36, 32, 30, 40, 42, 38],), ([31, 32, 34, 55, 56],)], "c ARRAY<INT>"
     )

@@ -114,7 +114,7 @@ def test_using_database_restores_current(spark, scratch):
 
 def test_catalog_tables_job(spark, scratch):
     df = spark.createDataFrame(ODD_FLIGHTS, flights.FLIGHTS_DDL)
-    db = fresh_name("learn")
+    db = fresh_name("flights_db")
     back = flights.catalog_tables(spark, df, db, f"{scratch}/wh")
     assert_same_rows(back.collect(), ODD_FLIGHTS)
     assert not spark.catalog.tableExists(f"{db}.us_delay_flights_empty")
