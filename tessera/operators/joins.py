@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.guards import row_count_at_most
 
-# A lookup table of up to this many rows is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# A lookup table of up to this many rows is broadcast to every executor; at a
+# few hundred bytes per row that stays within tens of megabytes per executor.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 _ALIASES = {
     "inner": "inner",

@@ -22,7 +22,7 @@ from tessera.functions.columns import (
     register_sql_function,
 )
 from tessera.operators.guards import ensure_at_most
-from tessera.operators.joins import broadcast_if_small, lookup_join, lookup_outer_join
+from tessera.operators.joins import lookup_join, lookup_outer_join
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
 from tessera.plans.tables import load
@@ -230,7 +230,7 @@ def unserved_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     codes = airports.where(F.col("IATA").isNotNull()).select("IATA").distinct()
     ensure_at_most(codes, MAX_AIRPORT_CODES, "the airport code list")
     all_codes = codes.agg(F.collect_list("IATA")).scalar()
-    listed = broadcast_if_small(codes.withColumnRenamed("IATA", "destination"), MAX_AIRPORT_CODES)
+    listed = F.broadcast(codes.withColumnRenamed("IATA", "destination"))
     routes = flights.select("origin", "destination").distinct()
     served = (
         routes.join(listed, "destination", "left_semi")
@@ -317,10 +317,9 @@ def catalog_tables(spark: SparkSession, flights: DataFrame, database: str, locat
     """Create ``database`` and make it current, declare an empty managed table
     by DDL, save the departures as a second managed table (default format),
     drop the empty one with its data, and restore the current database.
-    Returns the saved rows read back by name."""
+    Both tables are created new: the job fails rather than touch tables that
+    already exist. Returns the saved rows read back by name."""
     with using_database(spark, database, location):
-        drop_table(spark, "us_delay_flights_empty")
-        drop_table(spark, "us_delay_flights")
         create_managed_table(spark, "us_delay_flights_empty", FLIGHTS_DDL)
         save_table(flights, "us_delay_flights", mode="errorifexists", fmt=None)
         drop_table(spark, "us_delay_flights_empty")
@@ -329,8 +328,8 @@ def catalog_tables(spark: SparkSession, flights: DataFrame, database: str, locat
 
 def external_table(spark: SparkSession, csv_path: str, table: str, header: bool = True) -> DataFrame:
     """Declare ``table`` over existing departure CSV files, read it by name,
-    then drop the table; the files stay where they are, and so do the rows."""
-    drop_table(spark, table)
+    then drop the table; the files stay where they are, and so do the rows.
+    Fails if a table of that name exists."""
     create_external_table(spark, table, FLIGHTS_DDL, csv_path, fmt="csv", header=header)
     rows = read_table(spark, table)
     drop_table(spark, table)
@@ -338,7 +337,9 @@ def external_table(spark: SparkSession, csv_path: str, table: str, header: bool
 
 
 def stored_route_totals(spark: SparkSession, flights: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` with the route totals and read it back by name."""
+    """Replace ``table`` with the route totals and read it back by name: an
+    earlier table of that name is dropped (with its data, if managed) and the
+    totals are materialised with create-table-as-select."""
     drop_table(spark, table)
     create_table_as(spark, table, route_totals(flights))
     return read_table(spark, table)

@@ -21,6 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.plans.fire_calls import FIRE_CALLS_DDL, prepare
 from tessera.sources.readers import read_parquet
 
+# Files per micro-batch: a backlog is taken in bounded batches, so a restart
+# repeats at most one batch of work.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def _arriving_calls(spark: SparkSession, incoming: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(FIRE_CALLS_DDL).option("header", True)
@@ -40,7 +44,7 @@ def ingest_prepared(
     checkpoint: str,
     once: bool = True,
     interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start appending prepared rows of the CSV files arriving in ``incoming``
     to the Parquet table at ``table_path``.
@@ -65,7 +69,7 @@ def type_counts(
     checkpoint: str,
     once: bool = True,
     interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start keeping the number of rows per non-NULL call type of the CSV
     files arriving in ``incoming``; each micro-batch replaces the Parquet
