@@ -4,6 +4,7 @@ restart after every wave."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,21 @@ def test_prepared_timestamps_are_wall_clock(spark):
     row = fire_calls.prepare(raw).first()
     assert row["IncidentDate"] == dt.datetime(2018, 1, 2) and row["OnWatchDate"] == dt.datetime(2018, 1, 1)
     assert row["AvailableDtTS"] == dt.datetime(2018, 1, 2, 0, 30) and row["ResponseDelayedinMins"] == 1.5
+
+
+def test_ingest_stopped_mid_backlog_resumes_exactly_once(spark, scratch, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/fire_calls.parquet")
+    incoming, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    for wave in _waves(raw):
+        write_csv(wave.coalesce(2), incoming, mode="append", header=True, keep_spaces=True)
+    # One file per micro-batch, stopped as soon as the first batch is committed.
+    query = ingest_prepared(spark, incoming, table, checkpoint, once=False, interval="1 second", max_files_per_trigger=1)
+    deadline = time.time() + 300
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    assert query.recentProgress, "the first micro-batch never finished"
+    partial = spark.read.parquet(table).count()
+    assert 0 < partial < raw.count() or raw.count() == partial
+    run_until_caught_up(ingest_prepared(spark, incoming, table, checkpoint), 600)
+    assert_same_rows(spark.read.parquet(table).collect(), fire_calls.prepare(raw).collect())
