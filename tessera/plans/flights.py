@@ -10,7 +10,7 @@ after a row-count check and never shuffle the departures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
@@ -133,7 +133,7 @@ def month_delays(flights: DataFrame, origin: str = "SEA") -> DataFrame:
     )
 
 
-def _rounded_mean(total: str, count: str, precision: int = 4, scale: int = 2):
+def _rounded_mean(total: str, count: str, precision: int = 4, scale: int = 2) -> Column:
     """Mean ``total / count`` rounded half away from zero to ``scale`` decimals,
     exactly, from the integer sum and count; NULL if it does not fit
     DECIMAL(precision, scale) or there are no values."""
