@@ -17,8 +17,10 @@ from tessera.operators.display import preview
 from tessera.operators.guards import ensure_at_most
 from tessera.operators.joins import (
     broadcast_if_small,
+    hot_keys,
     lookup_join,
     lookup_outer_join,
+    salted_join,
 )
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot, pair_grid
@@ -30,11 +32,13 @@ __all__ = [
     "distinct_rows",
     "ensure_at_most",
     "frequency",
+    "hot_keys",
     "labelled_pivot",
     "lookup_join",
     "lookup_outer_join",
     "pair_grid",
     "preview",
+    "salted_join",
     "summary",
     "top_k",
     "top_n_per_group",

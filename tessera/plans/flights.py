@@ -184,15 +184,19 @@ def worst_routes(totals: DataFrame, n: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- airports
 
+# Departures match an airport row when the origin equals the code exactly.
+_ON_CODE = {"fact_key": "origin", "lookup_key": "IATA"}
+
+
 def with_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Slice departures with their origin's city and state (inner join)."""
-    joined = lookup_join(route_slice(flights), airports, F.col("origin") == F.col("IATA"), "inner")
+    joined = lookup_join(route_slice(flights), airports, F.col("origin") == F.col("IATA"), "inner", **_ON_CODE)
     return joined.select("City", "State", "date", "delay", "distance", "destination")
 
 
 def airport_left(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Every departure with its origin's city and state, or NULLs."""
-    joined = lookup_join(flights, airports, F.col("origin") == F.col("IATA"), "left")
+    joined = lookup_join(flights, airports, F.col("origin") == F.col("IATA"), "left", **_ON_CODE)
     return joined.select("date", "delay", "distance", "origin", "destination", "City", "State")
 
 
@@ -210,12 +214,12 @@ def airport_full(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def known_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures whose origin is a listed code (each departure once)."""
-    return lookup_join(flights, airports.select("IATA"), F.col("origin") == F.col("IATA"), "semi")
+    return lookup_join(flights, airports.select("IATA"), F.col("origin") == F.col("IATA"), "semi", **_ON_CODE)
 
 
 def unknown_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures whose origin is not a listed code (NULL included)."""
-    return lookup_join(flights, airports.select("IATA"), F.col("origin") == F.col("IATA"), "anti")
+    return lookup_join(flights, airports.select("IATA"), F.col("origin") == F.col("IATA"), "anti", **_ON_CODE)
 
 
 def unserved_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tessera.operators import (
     frequency,
+    hot_keys,
     labelled_pivot,
     lookup_join,
     lookup_outer_join,
     pair_grid,
     preview,
+    salted_join,
     top_k,
     top_n_per_group,
 )
@@ -132,3 +134,48 @@ def test_preview_shortens_strings_only(spark):
     df = spark.createDataFrame([("x" * 30, 12345678901234567890 % 1000)], "s STRING, n INT")
     row = preview(df, 5, 20).first()
     assert row["s"] == "x" * 17 + "..." and row["n"] == 12345678901234567890 % 1000
+
+
+def _skewed(spark):
+    # A third of the fact rows carry one key; NULL keys and unmatched keys too.
+    rows = [("hot", i) for i in range(300)] + [(f"k{i % 40}", i) for i in range(560)] + [(None, i) for i in range(40)]
+    rows += [("nowhere", 1)] * 5
+    facts = spark.createDataFrame(rows, "k STRING, v INT")
+    lookup = spark.createDataFrame(
+        [("hot", "H1"), ("hot", "H2")] + [(f"k{i}", f"K{i}") for i in range(0, 40, 2)] + [("zz", "Z"), (None, "N")],
+        "key STRING, name STRING",
+    )
+    return facts, lookup
+
+
+def test_hot_keys_finds_the_hot_key(spark):
+    facts, _ = _skewed(spark)
+    assert "hot" in hot_keys(facts, "k", share=0.2, fraction=1.0)
+    assert "k3" not in hot_keys(facts, "k", share=0.2, fraction=1.0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    facts, lookup = _skewed(spark)
+    plain = facts.join(lookup, facts["k"] == lookup["key"], {"semi": "left_semi", "anti": "left_anti"}.get(how, how))
+    salted = salted_join(facts, lookup, "k", "key", how, hot=["hot"], buckets=8)
+    assert salted.columns == plain.columns
+    assert_same_rows(salted.collect(), plain.collect())
+
+
+@pytest.mark.parametrize("how", ["right", "full"])
+def test_outer_join_beyond_broadcast_bound_equals_plain_join(spark, how):
+    facts, lookup = _skewed(spark)
+    plain = facts.join(lookup, facts["k"] == lookup["key"], how)
+    got = lookup_outer_join(facts, lookup, "k", "key", how, max_lookup_rows=1)
+    assert_same_rows(got.collect(), plain.collect())
+
+
+def test_lookup_join_beyond_bound_salts_hot_keys(spark):
+    facts, lookup = _skewed(spark)
+    got = lookup_join(facts, lookup, F.col("k") == F.col("key"), "left", max_lookup_rows=1, fact_key="k", lookup_key="key")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain()
+    assert "__salt" in out.getvalue()
+    assert_same_rows(got.collect(), facts.join(lookup, facts["k"] == lookup["key"], "left").collect())
