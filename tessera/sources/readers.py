@@ -59,21 +59,20 @@ def read_csv_strings(
 
 
 def read_csv_sampled(
-    spark: SparkSession, path: str | list[str], ratio: float, header: bool = True
+    spark: SparkSession, path: str | list[str], ratio: float, header: bool = True, empty_text: bool = True
 ) -> DataFrame:
     """CSV whose column types are inferred from a sampled fraction of the rows.
 
     A sampling ratio only means something with inference on, so it is turned
     on here. The inference pass reads ``ratio`` of the rows instead of all.
+    ``empty_text`` is as in :func:`read_csv`.
     """
     if not 0.0 < ratio <= 1.0:
         raise ValueError(f"sampling ratio must lie in (0, 1], got {ratio}")
-    return (
-        spark.read.option("header", header)
-        .option("inferSchema", True)
-        .option("samplingRatio", ratio)
-        .csv(path)
-    )
+    reader = spark.read.option("header", header).option("inferSchema", True).option("samplingRatio", ratio)
+    if empty_text:
+        reader = reader.option("nullValue", NULL_MARKER)
+    return reader.csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.fire_calls import FIRE_CALLS_DDL, prepare
-from tessera.sources.readers import read_parquet
+from tessera.sources.readers import NULL_MARKER, read_parquet
 
 # Files per micro-batch: a backlog is taken in bounded batches, so a restart
 # repeats at most one batch of work.
@@ -27,7 +27,7 @@ DEFAULT_FILES_PER_BATCH = 1000
 
 
 def _arriving_calls(spark: SparkSession, incoming: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(FIRE_CALLS_DDL).option("header", True)
+    reader = spark.readStream.schema(FIRE_CALLS_DDL).option("header", True).option("nullValue", NULL_MARKER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(incoming)

@@ -68,3 +68,15 @@ def test_ingest_stopped_mid_backlog_resumes_exactly_once(spark, scratch, sf0001)
     assert 0 < partial < raw.count() or raw.count() == partial
     run_until_caught_up(ingest_prepared(spark, incoming, table, checkpoint), 600)
     assert_same_rows(spark.read.parquet(table).collect(), fire_calls.prepare(raw).collect())
+
+
+def test_ingest_keeps_empty_text_apart_from_null(spark, scratch):
+    # Made-up call rows: one with an empty call type, one with none.
+    names = [f.split(" ")[0] for f in fire_calls.FIRE_CALLS_DDL.split(", ")]
+    base = dict.fromkeys(names)
+    rows = [dict(base, CallNumber=1, CallType="", CallDate="01/02/2018"), dict(base, CallNumber=2, CallType=None)]
+    df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], fire_calls.FIRE_CALLS_DDL)
+    write_csv(df, f"{scratch}/in", mode="append", header=True, keep_spaces=True)
+    run_until_caught_up(ingest_prepared(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c"), 600)
+    got = {r["CallNumber"]: r["CallType"] for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert got == {1: "", 2: None}
