@@ -91,34 +91,42 @@ def csv_schema_report(spark: SparkSession, csv_path: str, view: str) -> DataFram
 # ---------------------------------------------------------------- named queries
 
 def candy_state_color(spark: SparkSession, folder: str) -> DataFrame:
+    """Bags with a count per (State, Color), largest first."""
     return per_state_color(load(spark, folder, TABLE))
 
 
 def candy_group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct (State, Color) pairs, NULL included."""
     return group_count(load(spark, folder, TABLE))
 
 
 def candy_one_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten colors of California with most bags with a count."""
     return top_groups(load(spark, folder, TABLE), ("CA",))
 
 
 def candy_some_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (State, Color) groups of CA, NV and CO with most bags with a count."""
     return top_groups(load(spark, folder, TABLE), ("CA", "NV", "CO"))
 
 
 def candy_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean candy count per bag."""
     return mean_count(load(spark, folder, TABLE))
 
 
 def candy_rows_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per state, largest first."""
     return rows_by_state(load(spark, folder, TABLE))
 
 
 def candy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum, largest, smallest and mean count, and bags with a count."""
     return count_summary(load(spark, folder, TABLE))
 
 
 def candy_state_color_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seen state with every seen color, and its bags with a count (0 if none)."""
     return state_color_grid(load(spark, folder, TABLE))
 
 

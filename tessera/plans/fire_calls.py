@@ -276,62 +276,77 @@ def sampled_read(spark: SparkSession, csv_path: str, ratio: float = 0.1) -> Data
 # ---------------------------------------------------------------- named queries
 
 def fire_call_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of call rows (unit dispatches), repeats included."""
     return call_count(load(spark, folder, TABLE))
 
 
 def fire_non_medical(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident number, raw unit-free time and call type of rows whose type is present and not exactly 'Medical Incident'."""
     return non_medical(load(spark, folder, TABLE))
 
 
 def fire_type_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct non-NULL call types, compared exactly."""
     return type_count(load(spark, folder, TABLE))
 
 
 def fire_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct non-NULL call types, compared exactly."""
     return types(load(spark, folder, TABLE))
 
 
 def fire_slow_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Response delay of every row whose delay exceeds five minutes."""
     return slow_responses(load(spark, folder, TABLE))
 
 
 def fire_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct incident years, ascending, NULL (unparseable date) first."""
     return years(load(spark, folder, TABLE))
 
 
 def fire_top_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten commonest call types with their row counts."""
     return top_types(load(spark, folder, TABLE))
 
 
 def fire_top_type_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten commonest (call type, ZIP code) pairs with their row counts."""
     return top_type_zip(load(spark, folder, TABLE))
 
 
 def fire_zip_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (neighborhood, ZIP code) pairs in ZIP codes 94102 and 94103."""
     return zip_neighborhoods(load(spark, folder, TABLE))
 
 
 def fire_response_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Total alarms and mean, least and greatest response delay over all rows."""
     return response_stats(load(spark, folder, TABLE))
 
 
 def fire_types_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct call types of calls dated in 2018."""
     return types_in_year(load(spark, folder, TABLE))
 
 
 def fire_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per month of 2018, busiest first."""
     return by_month(load(spark, folder, TABLE))
 
 
 def fire_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty ISO weeks with most rows among calls dated in 2018."""
     return by_week(load(spark, folder, TABLE))
 
 
 def fire_top_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten neighborhoods with most rows in 2018 (NULL is a neighborhood)."""
     return top_neighborhoods(load(spark, folder, TABLE))
 
 
 def fire_worst_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighborhood and delay of the slowest row dated in 2018."""
     return worst_response(load(spark, folder, TABLE))
 
 
@@ -344,16 +359,19 @@ def fire_calls_prepare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fire_calls_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared calls written as JSON Lines and read back with an inferred schema."""
     prepared = prepare(load(spark, folder, TABLE))
     return json_roundtrip(spark, prepared, f"{run_folder(spark, 'fire_calls_json')}/json")
 
 
 def fire_calls_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared calls written as header-less CSV and read back with no options."""
     prepared = prepare(load(spark, folder, TABLE))
     return csv_roundtrip(spark, prepared, f"{run_folder(spark, 'fire_calls_csv')}/csv")
 
 
 def fire_calls_avro_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared calls written as Avro and read back unchanged."""
     prepared = prepare(load(spark, folder, TABLE))
     return avro_roundtrip(spark, prepared, f"{run_folder(spark, 'fire_calls_avro')}/avro")
 

@@ -360,38 +360,47 @@ def _airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_route_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """SEA to SFO departures on 1 January before 10 am with a positive delay."""
     return route_slice(_flights(spark, folder))
 
 
 def flights_union_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """All departures plus that slice, filtered again: each slice row twice."""
     return union_with_slice(_flights(spark, folder))
 
 
 def flights_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The slice labelled On-time or Delayed, without the delay."""
     return status(_flights(spark, folder))
 
 
 def flights_long_haul(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten longest departures over 1,000 miles."""
     return long_haul(_flights(spark, folder))
 
 
 def flights_route_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most delayed SFO to ORD departures over two hours, with readable dates."""
     return route_delays(_flights(spark, folder))
 
 
 def flights_delay_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every departure with its delay class."""
     return delay_labels(_flights(spark, folder))
 
 
 def flights_delay_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten labelled departures by origin, then delay descending."""
     return delay_classes(_flights(spark, folder))
 
 
 def flights_month_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination, month number and delay of every SEA departure."""
     return month_delays(_flights(spark, folder))
 
 
 def flights_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per destination from SEA, January and February mean and largest delay as columns."""
     return month_pivot(_flights(spark, folder))
 
 
@@ -403,56 +412,69 @@ def flights_route_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_worst_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """For SEA, SFO and JFK, the destinations ranked one to three by total delay."""
     return worst_routes(route_totals(_flights(spark, folder)))
 
 
 def flights_with_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Slice departures with their origin's city and state."""
     return with_airport(_flights(spark, folder), _airports(spark, folder))
 
 
 def flights_airport_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Every departure with its origin's city and state, or NULLs."""
     return airport_left(_flights(spark, folder), _airports(spark, folder))
 
 
 def flights_airport_right(spark: SparkSession, folder: str) -> DataFrame:
+    """Every airport row with each departure from it, or NULL flight columns."""
     return airport_right(_flights(spark, folder), _airports(spark, folder))
 
 
 def flights_airport_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and airport rows matched on origin code, unmatched rows of both kept."""
     return airport_full(_flights(spark, folder), _airports(spark, folder))
 
 
 def flights_known_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures whose origin code is in the airport list."""
     return known_airport(_flights(spark, folder), _airports(spark, folder))
 
 
 def flights_unknown_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures whose origin code is not in the airport list."""
     return unknown_airport(_flights(spark, folder), _airports(spark, folder))
 
 
 def airport_unserved_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered pairs of listed airport codes with no departure between them."""
     return unserved_routes(_flights(spark, folder), _airports(spark, folder))
 
 
 def flights_readable_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every departure with date_fm, made by a SQL-callable function."""
     return readable_dates_view(spark, _flights(spark, folder), "us_delay_flights_tbl")
 
 
 def flights_distance_cubed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every departure's distance and its cube, by a SQL-callable function."""
     return distance_cubed(spark, _flights(spark, folder), "departure_distances")
 
 
 def flights_from_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """SFO departures read through an application-wide view, dropped afterwards."""
     rows, _ = origin_view(spark, _flights(spark, folder), "SFO", "us_origin_airport_SFO_global_tmp_view", "global")
     return rows
 
 
 def flights_from_origin_temp(spark: SparkSession, folder: str) -> DataFrame:
+    """JFK departures read through a session view defined in SQL, dropped afterwards."""
     rows, _ = origin_view(spark, _flights(spark, folder), "JFK", "us_origin_airport_JFK_tmp_view", "session")
     return rows
 
 
 def flights_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures saved as a managed table in a new database and read back by name."""
     work = run_folder(spark, "flights_catalog")
     return catalog_tables(spark, _flights(spark, folder), fresh_name("flights_db"), f"{work}/warehouse")
 

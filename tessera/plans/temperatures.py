@@ -64,22 +64,27 @@ def temps_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temps_high(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' readings above 38 degrees."""
     return high(load(spark, folder, TABLE))
 
 
 def temps_has_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each series has a reading of exactly 38 degrees."""
     return has_value(load(spark, folder, TABLE))
 
 
 def temps_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sum of each series' readings."""
     return total(load(spark, folder, TABLE))
 
 
 def temps_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer mean of each series' readings."""
     return mean(load(spark, folder, TABLE))
 
 
 def temps_mean_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer mean of each series in Fahrenheit (offset 32)."""
     return mean_fahrenheit(load(spark, folder, TABLE))
 
 
