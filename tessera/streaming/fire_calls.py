@@ -7,9 +7,10 @@ files of each batch in the checkpoint, so after a restart neither a file nor
 a batch is counted twice; readers of the table see committed batches only.
 
 ``type_counts`` keeps a running count of rows per call type. Counts live in
-the query's state store (checkpointed with it), and every micro-batch
-replaces the stored snapshot of all counts; replaying a batch after a
-failure rewrites the same snapshot, so the result stays exact.
+the query's state store (checkpointed with it). Every micro-batch writes a
+snapshot of all counts into its own folder ``batch_id=<n>``; replaying a
+batch after a failure rewrites that folder with the same rows, and readers
+take the newest committed snapshot, so they never see a half-written one.
 """
 
 from __future__ import annotations
@@ -72,18 +73,18 @@ def type_counts(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start keeping the number of rows per non-NULL call type of the CSV
-    files arriving in ``incoming``; each micro-batch replaces the Parquet
-    snapshot at ``counts_path`` with all current counts."""
+    files arriving in ``incoming``; each micro-batch writes a Parquet
+    snapshot of all current counts to ``<counts_path>/batch_id=<n>``."""
     calls = _arriving_calls(spark, incoming, max_files_per_trigger)
     counts = calls.where(F.col("CallType").isNotNull()).groupBy("CallType").agg(F.count(F.lit(1)).alias("count"))
 
-    def replace_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_snapshot)
+        .foreachBatch(write_snapshot)
     )
     return _trigger(writer, once, interval).start()
 
@@ -101,5 +102,11 @@ def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = N
 
 
 def stored_type_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The latest stored snapshot of counts per call type."""
-    return read_parquet(spark, counts_path)
+    """The newest committed snapshot of counts per call type.
+
+    Snapshots are partitions ``batch_id=<n>``; the newest is found by a
+    scalar subquery, which also prunes the scan to that one partition.
+    """
+    snapshots = read_parquet(spark, counts_path)
+    newest = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
