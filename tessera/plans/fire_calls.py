@@ -27,7 +27,6 @@ from tessera.sources.readers import (
     read_csv_sampled,
     read_json,
     read_parquet,
-    read_table,
 )
 from tessera.sources.writers import save_table, write_avro, write_csv, write_json, write_parquet
 from tessera.storage import fresh_name, run_folder
@@ -376,11 +375,6 @@ def fire_calls_avro_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return avro_roundtrip(spark, prepared, f"{run_folder(spark, 'fire_calls_avro')}/avro")
 
 
-def read_prepared_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored prepared calls by table name."""
-    return read_table(spark, table)
-
-
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over a view named fire_calls, stating what each query returns.
 

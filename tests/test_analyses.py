@@ -128,3 +128,11 @@ def test_wall_clock_timestamps_at_noon_and_midnight(spark):
     df = spark.createDataFrame([("03/04/2018 12:00:00 PM",), ("03/04/2018 12:59:59 AM",)], "t STRING")
     got = [r["p"] for r in df.select(columns.parse_timestamp("t").alias("p")).collect()]
     assert got == [dt.datetime(2018, 3, 4, 12), dt.datetime(2018, 3, 4, 0, 59, 59)]
+
+
+def test_in_year_keeps_only_parsed_dates_of_that_year(spark):
+    raw = spark.createDataFrame(
+        [("12/31/2018",), ("01/01/2019",), ("2018-03-04",), ("13/45/2018",), (None,), ("06/01/2018",)], "CallDate STRING"
+    )
+    got = sorted(r["CallDate"] for r in fire_calls.in_year(raw, 2018).collect())
+    assert got == ["06/01/2018", "12/31/2018"]

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import (
+    broadcast_if_small,
+    distinct_rows,
     frequency,
     hot_keys,
     labelled_pivot,
@@ -179,3 +181,18 @@ def test_lookup_join_beyond_bound_salts_hot_keys(spark):
         got.explain()
     assert "__salt" in out.getvalue()
     assert_same_rows(got.collect(), facts.join(lookup, facts["k"] == lookup["key"], "left").collect())
+
+
+def test_broadcast_if_small_marks_only_small_sides(spark):
+    small, large = spark.range(5), spark.range(50)
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    for side, expected in ((broadcast_if_small(small, 10), True), (broadcast_if_small(large, 10), False)):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            facts.join(side, facts["k"] == side["id"]).explain(mode="extended")
+        assert ("broadcast" in out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]) is expected
+
+
+def test_distinct_rows_keeps_null_as_a_value(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("a", None)], "k STRING, v INT")
+    assert_same_rows(distinct_rows(df, "k", "v").collect(), [("a", 1), (None, 1), ("a", None)])
