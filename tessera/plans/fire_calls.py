@@ -48,6 +48,9 @@ FIRE_CALLS_DDL = (
 MEDICAL_INCIDENT = "Medical Incident"
 DEFAULT_YEAR = 2018
 
+# Partition column of a prepared store partitioned by incident year.
+YEAR_PARTITION = "IncidentYear"
+
 
 # ---------------------------------------------------------------- preparation
 
@@ -78,9 +81,22 @@ def incident_date() -> Column:
     return parse_date("CallDate")
 
 
-def in_year(raw: DataFrame, year: int) -> DataFrame:
-    """Raw rows whose incident date lies in calendar ``year``."""
-    return raw.where(_year_text(year) & (F.year(incident_date()) == year))
+def is_prepared(calls: DataFrame) -> bool:
+    """Whether ``calls`` is in the prepared form (timestamps, renamed delay)
+    rather than raw (date text)."""
+    return "IncidentDate" in calls.columns
+
+
+def delay_column(calls: DataFrame) -> str:
+    """The response-delay column of raw or prepared calls."""
+    return "ResponseDelayedinMins" if is_prepared(calls) else "Delay"
+
+
+def in_year(calls: DataFrame, year: int) -> DataFrame:
+    """Calls whose incident date lies in calendar ``year``, raw or prepared."""
+    if is_prepared(calls):
+        return calls.where(_year_range(calls, year))
+    return calls.where(_year_text(year) & (F.year(incident_date()) == year))
 
 
 def _year_text(year: int) -> Column:
@@ -90,18 +106,35 @@ def _year_text(year: int) -> Column:
     return F.col("CallDate").endswith(f"{year:04d}")
 
 
-def dated_counts(raw: DataFrame, year: int | None, *keys: str) -> DataFrame:
-    """Rows per distinct ``CallDate`` text and ``keys``, as ``n``, with the
-    parsed incident date of each text as ``date``; with ``year``, only texts
-    whose date lies in that calendar year.
-
-    Counting per text first means each distinct text is parsed once, not
-    once per row, and the partial count collapses a busy date on each
-    executor before the shuffle. The parse refers to ``n`` so that the
-    optimizer keeps it above the aggregation instead of pushing it back down
-    to every row.
+def _year_range(prepared: DataFrame, year: int) -> Column:
+    """``IncidentDate`` within ``year`` as a half-open range of constants,
+    which Parquet compares with each row group's minimum and maximum; with a
+    year partition column, the folder of that year alone is listed."""
+    if year < 0:
+        raise ValueError("year must not be negative")
+    start = F.to_timestamp(F.lit(f"{year:04d}-01-01 00:00:00"))
+    end = F.to_timestamp(F.lit(f"{year + 1:04d}-01-01 00:00:00"))
+    test = (F.col("IncidentDate") >= start) & (F.col("IncidentDate") < end)
+    if YEAR_PARTITION in prepared.columns:
+        test = (F.col(YEAR_PARTITION) == year) & test
+    return test
+
+
+def dated_counts(calls: DataFrame, year: int | None, *keys: str) -> DataFrame:
+    """Rows per incident date and ``keys``, as ``n``, with the incident date
+    as ``date``; with ``year``, only dates in that calendar year.
+
+    On raw calls rows are counted per distinct ``CallDate`` text first, so
+    each distinct text is parsed once, not once per row, and the partial
+    count collapses a busy date on each executor before the shuffle. The
+    parse refers to ``n`` so that the optimizer keeps it above the
+    aggregation instead of pushing it back down to every row. Prepared calls
+    carry the date already and are filtered by a range on it.
     """
-    rows = raw if year is None else raw.where(_year_text(year))
+    if is_prepared(calls):
+        rows = calls if year is None else calls.where(_year_range(calls, year))
+        return rows.groupBy(F.col("IncidentDate").alias("date"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    rows = calls if year is None else calls.where(_year_text(year))
     counts = rows.groupBy("CallDate", *keys).agg(F.count(F.lit(1)).alias("n"))
     dated = counts.withColumn("date", F.when(F.col("n") > 0, incident_date()))
     return dated if year is None else dated.where(F.year("date") == year)
@@ -132,7 +165,8 @@ def types(raw: DataFrame) -> DataFrame:
 
 def slow_responses(raw: DataFrame, minutes: float = 5.0) -> DataFrame:
     """The response delay of rows whose delay exceeds ``minutes``."""
-    return raw.where(F.col("Delay") > minutes).select(F.col("Delay").alias("ResponseDelayedinMins"))
+    delay = delay_column(raw)
+    return raw.where(F.col(delay) > minutes).select(F.col(delay).alias("ResponseDelayedinMins"))
 
 
 def years(raw: DataFrame) -> DataFrame:
@@ -160,12 +194,13 @@ def zip_neighborhoods(raw: DataFrame, zipcodes: tuple[int, ...] = (94102, 94103)
 
 def response_stats(raw: DataFrame) -> DataFrame:
     """One row: total alarms, and mean, least and greatest response delay."""
+    delay = delay_column(raw)
     return summary(
         raw,
         total_alarms=F.sum("NumAlarms"),
-        avg_delay=F.avg("Delay"),
-        min_delay=F.min("Delay"),
-        max_delay=F.max("Delay"),
+        avg_delay=F.avg(delay),
+        min_delay=F.min(delay),
+        max_delay=F.max(delay),
     )
 
 
@@ -206,10 +241,15 @@ def worst_response(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     none has a delay. Among equally slow rows the first neighborhood in name
     order (NULL first) is taken.
 
-    The slowest row of each date text is found first (one partial minimum of
-    (negated delay, neighborhood) per text and executor), so only the few
-    distinct texts are parsed.
+    On raw calls the slowest row of each date text is found first (one
+    partial minimum of (negated delay, neighborhood) per text and executor),
+    so only the few distinct texts are parsed.
     """
+    if is_prepared(raw):
+        delay = F.col("ResponseDelayedinMins")
+        rows = raw.where(_year_range(raw, year) & delay.isNotNull())
+        slowest = top_k(rows, 1, F.desc("ResponseDelayedinMins"), F.asc_nulls_first("Neighborhood"))
+        return slowest.select("Neighborhood", "ResponseDelayedinMins")
     rows = raw.where(_year_text(year) & F.col("Delay").isNotNull())
     per_text = rows.groupBy("CallDate").agg(
         F.min(F.struct(F.negative("Delay").alias("lag"), F.col("Neighborhood"))).alias("worst"),
@@ -238,10 +278,25 @@ def load_csv(spark: SparkSession, csv_path: str, parquet_path: str, table: str)
     return stored
 
 
-def store_prepared(spark: SparkSession, raw: DataFrame, parquet_path: str, table: str) -> DataFrame:
+def store_prepared(
+    spark: SparkSession, raw: DataFrame, parquet_path: str, table: str, by_year: bool = False
+) -> DataFrame:
     """Prepare raw calls and store them as a Parquet folder and a managed
-    Parquet table, each replacing an earlier one. Returns the folder's rows."""
-    write_parquet(prepare(raw), parquet_path, mode="overwrite")
+    Parquet table, each replacing an earlier one. Returns the folder's rows.
+
+    With ``by_year`` both are partitioned by an added ``IncidentYear``
+    column (NULL dates in their own folder), so the year analyses, given the
+    stored rows, list one year's folder only. Calls arrive roughly in time
+    order, so each write task holds few years and writes few files.
+    """
+    prepared = prepare(raw)
+    if by_year:
+        prepared = prepared.withColumn(YEAR_PARTITION, F.year("IncidentDate"))
+        prepared.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(parquet_path)
+        stored = read_parquet(spark, parquet_path)
+        stored.write.mode("overwrite").format("parquet").partitionBy(YEAR_PARTITION).saveAsTable(table)
+        return stored
+    write_parquet(prepared, parquet_path, mode="overwrite")
     stored = read_parquet(spark, parquet_path)
     save_table(stored, table, mode="overwrite")
     return stored
@@ -357,6 +412,16 @@ def fire_calls_prepare(spark: SparkSession, folder: str) -> DataFrame:
         return store_prepared(spark, load(spark, folder, TABLE), f"{work}/prepared", "fire_calls_prepared")
 
 
+def fire_calls_prepare_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared calls stored as a Parquet folder and a managed table, both
+    partitioned by incident year (an added IncidentYear column), so the year
+    analyses given the stored rows read one year's folder."""
+    work = run_folder(spark, "fire_calls_prepare_by_year")
+    with using_database(spark, fresh_name("fire_calls"), location=f"{work}/warehouse"):
+        raw = load(spark, folder, TABLE)
+        return store_prepared(spark, raw, f"{work}/prepared", "fire_calls_prepared_by_year", by_year=True)
+
+
 def fire_calls_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared calls written as JSON Lines and read back with an inferred schema."""
     prepared = prepare(load(spark, folder, TABLE))
@@ -458,3 +523,7 @@ SELECT CallNumber, UnitID, IncidentNumber, CallType, CallFinalDisposition, Addre
        try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') AS AvailableDtTS
 FROM fire_calls
 """
+
+PREPARED_BY_YEAR_SQL = f"""
+SELECT *, CAST(year(IncidentDate) AS INTEGER) AS IncidentYear FROM ({PREPARED_SQL})
+"""

@@ -22,6 +22,7 @@ EXACT = [
     (fire_calls.fire_types_in_year, fire_calls.TYPES_IN_YEAR_SQL),
     (fire_calls.fire_by_month, fire_calls.BY_MONTH_SQL),
     (fire_calls.fire_calls_prepare, fire_calls.PREPARED_SQL),
+    (fire_calls.fire_calls_prepare_by_year, fire_calls.PREPARED_BY_YEAR_SQL),
     (fire_calls.fire_calls_avro_roundtrip, fire_calls.PREPARED_SQL),
     (flights.flights_route_slice, flights.ROUTE_SLICE_SQL),
     (flights.flights_union_slice, flights.UNION_SLICE_SQL),
