@@ -7,10 +7,11 @@ resumes where it stopped without reading a file twice.
 """
 
 from tessera.streaming.fire_calls import (
+    daily_counts,
     ingest_prepared,
     run_until_caught_up,
     stored_type_counts,
     type_counts,
 )
 
-__all__ = ["ingest_prepared", "run_until_caught_up", "stored_type_counts", "type_counts"]
+__all__ = ["daily_counts", "ingest_prepared", "run_until_caught_up", "stored_type_counts", "type_counts"]

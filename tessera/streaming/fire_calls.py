@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.fire_calls import FIRE_CALLS_DDL, prepare
+from tessera.plans.fire_calls import FIRE_CALLS_DDL, incident_date, prepare
 from tessera.sources.readers import NULL_MARKER, read_parquet
 
 # Files per micro-batch: a backlog is taken in bounded batches, so a restart
@@ -89,6 +89,42 @@ def type_counts(
     return _trigger(writer, once, interval).start()
 
 
+def daily_counts(
+    spark: SparkSession,
+    incoming: str,
+    table_path: str,
+    checkpoint: str,
+    lateness: str = "2 days",
+    once: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Start appending, per incident day, the number of call rows of the CSV
+    files arriving in ``incoming`` to the Parquet table at ``table_path``.
+
+    The incident date is event time with a watermark ``lateness`` behind the
+    latest date seen: a row up to ``lateness`` older than that still counts
+    for its day; an older one is dropped. A day's row is appended once, when
+    the watermark passes the end of the day, and its state is then freed, so
+    state holds only the days still open. Rows without a parseable date
+    belong to no day.
+    """
+    calls = _arriving_calls(spark, incoming, max_files_per_trigger)
+    dated = calls.select(incident_date().alias("IncidentDate")).where(F.col("IncidentDate").isNotNull())
+    counts = (
+        dated.withWatermark("IncidentDate", lateness)
+        .groupBy(F.window("IncidentDate", "1 day").alias("day"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("day.start").alias("day"), "count")
+    )
+    writer = (
+        counts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, once, interval).start(table_path)
+
+
 def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for a query started with ``once=True`` to finish, raising its
     error if it failed."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import fire_calls
 from tessera.sources.writers import write_csv
-from tessera.streaming import ingest_prepared, run_until_caught_up, stored_type_counts, type_counts
+from tessera.streaming import daily_counts, ingest_prepared, run_until_caught_up, stored_type_counts, type_counts
 from tests.compare import assert_same_rows
 
 
@@ -78,3 +78,29 @@ def test_ingest_keeps_empty_text_apart_from_null(spark, scratch):
     run_until_caught_up(ingest_prepared(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c"), 600)
     got = {r["CallNumber"]: r["CallType"] for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert got == {1: "", 2: None}
+
+
+def test_daily_counts_keep_rows_within_lateness_and_drop_older(spark, scratch):
+    names = [f.split(" ")[0] for f in fire_calls.FIRE_CALLS_DDL.split(", ")]
+
+    def calls(dates):
+        # Made-up call rows that carry only a number and a call date.
+        rows = [tuple({**dict.fromkeys(names), "CallNumber": i, "CallDate": d}[n] for n in names) for i, d in enumerate(dates)]
+        return spark.createDataFrame(rows, fire_calls.FIRE_CALLS_DDL).coalesce(1)
+
+    incoming, table, checkpoint = f"{scratch}/in", f"{scratch}/t", f"{scratch}/c"
+    write_csv(calls(["01/01/2018", "01/01/2018", "01/02/2018", "01/03/2018", "01/05/2018", "2018-01-04"]),
+              incoming, mode="append", header=True, keep_spaces=True)
+    run_until_caught_up(daily_counts(spark, incoming, table, checkpoint, lateness="2 days"), 600)
+    def day(d):
+        return dt.datetime(2018, 1, d)
+
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [(day(1), 2), (day(2), 1)]
+    # 1 January is now older than the watermark (3 January) and is dropped;
+    # 4 January is within the lateness and counts; 10 January moves the
+    # watermark to 8 January, which closes 3, 4 and 5 January.
+    write_csv(calls(["01/01/2018", "01/04/2018", "01/10/2018"]), incoming, mode="append", header=True, keep_spaces=True)
+    run_until_caught_up(daily_counts(spark, incoming, table, checkpoint, lateness="2 days"), 600)
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [
+        (day(1), 2), (day(2), 1), (day(3), 1), (day(4), 1), (day(5), 1)
+    ]
