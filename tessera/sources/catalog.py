@@ -108,7 +108,12 @@ def publish_view(df: DataFrame, name: str, scope: str = "session") -> str:
 
 
 def publish_view_sql(spark: SparkSession, name: str, query: str, scope: str = "session") -> str:
-    """Create or replace a view from SQL text and return the name to read it by."""
+    """Create or replace a view from SQL text and return the name to read it by.
+
+    A view made from SQL keeps its text and is resolved again where it is
+    read, so a global view's text may name only tables and global views; a
+    session view it names would be missing in other sessions.
+    """
     _checked(name)
     if scope == "session":
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {query}")

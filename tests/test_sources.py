@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from tessera.plans import candy, fire_calls, flights, text
 from tessera.sources import (
     create_external_table,
+    create_table_as,
     drop_table,
     drop_view,
     drop_view_sql,
@@ -188,3 +189,21 @@ def test_fire_calls_load_fails_if_present(spark, scratch, sf0001):
             fire_calls.load_csv(spark, f"{scratch}/csv", f"{scratch}/pq", "loaded_again")
         with pytest.raises(AnalysisException):
             fire_calls.load_csv(spark, f"{scratch}/csv", f"{scratch}/pq2", "loaded")
+
+
+def test_global_view_from_sql_is_read_through_its_namespace(spark):
+    df = spark.createDataFrame(ODD_FLIGHTS, flights.FLIGHTS_DDL)
+    source = publish_view(df, "all_departures_for_sql", scope="global")
+    name = publish_view_sql(spark, "sea_departures_sql", f"SELECT * FROM {source} WHERE origin = 'SEA'", "global")
+    assert name.endswith(".sea_departures_sql") and not name.startswith("sea")
+    assert spark.newSession().table(name).count() == 2
+    assert drop_view_sql(spark, "sea_departures_sql", "global") is True
+    assert drop_view(spark, "all_departures_for_sql", "global") is True
+
+
+def test_create_table_as_fails_when_present(spark, scratch):
+    with using_database(spark, fresh_name("ctas"), location=f"{scratch}/wh"):
+        create_table_as(spark, "totals", spark.range(3))
+        with pytest.raises(AnalysisException):
+            create_table_as(spark, "totals", spark.range(5))
+        assert read_table(spark, "totals").count() == 3
