@@ -294,18 +294,25 @@ def distance_cubed(spark: SparkSession, flights: DataFrame, view: str) -> DataFr
 def origin_view(
     spark: SparkSession, flights: DataFrame, origin: str, view: str, scope: str
 ) -> tuple[DataFrame, bool]:
-    """Publish the departures from ``origin`` as a view of ``scope``
-    (``session`` via SQL text, ``global`` via the DataFrame API), read them
-    through it, then drop the view. Returns the rows and whether the drop
-    removed a view."""
+    """Publish the departures from ``origin`` as a view of ``scope``, read
+    them through it, then drop the view. Returns the rows and whether the
+    drop removed a view.
+
+    A session view is defined by SQL text over the departures. A global
+    view is published from the DataFrame, which keeps its resolved plan, so
+    every session of the application can read it without the session
+    objects it was built from.
+    """
+    if scope == "global":
+        columns = ["date", "delay", "origin", "destination"]
+        name = publish_view(flights.where(F.col("origin") == origin).select(*columns), view, scope="global")
+        rows = read_table(spark, name)
+        return rows, drop_view(spark, view, scope)
     source = fresh_name("departures")
     publish_view(flights, source)
     try:
         query = f"SELECT date, delay, origin, destination FROM {source} WHERE origin = '{_sql_text(origin)}'"
-        if scope == "session":
-            name = publish_view_sql(spark, view, query)
-        else:
-            name = publish_view(spark.sql(query), view, scope="global")
+        name = publish_view_sql(spark, view, query, scope)
         rows = read_table(spark, name)
         dropped = drop_view(spark, view, scope)
     finally:

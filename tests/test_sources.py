@@ -140,6 +140,9 @@ def test_view_scopes(spark):
     df = spark.createDataFrame(ODD_FLIGHTS, flights.FLIGHTS_DDL)
     rows, dropped = flights.origin_view(spark, df, "SEA", "v_sea_global", "global")
     assert dropped is True and rows.count() == 2
+    name = publish_view(df.where("origin = 'SEA'"), "v_sea_shared", scope="global")
+    assert spark.newSession().table(name).count() == 2
+    drop_view(spark, "v_sea_shared", "global")
     rows, dropped = flights.origin_view(spark, df, "SEA", "v_sea_session", "session")
     assert dropped is True and rows.count() == 2
     assert drop_view(spark, "v_sea_session") is False
