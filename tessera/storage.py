@@ -16,8 +16,14 @@ PACKAGE_FOLDER = "tessera"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or else the
+    checkpoint folder set on the session's SparkContext."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder that every "

@@ -210,3 +210,11 @@ def test_create_table_as_fails_when_present(spark, scratch):
         with pytest.raises(AnalysisException):
             create_table_as(spark, "totals", spark.range(5))
         assert read_table(spark, "totals").count() == 3
+
+
+def test_run_folders_are_fresh_and_inside_the_shared_folder(spark):
+    from tessera.storage import run_folder, shared_folder
+
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second
+    assert first.startswith(shared_folder(spark) + "/")
