@@ -48,7 +48,13 @@ def using_database(
 
 def create_managed_table(spark: SparkSession, name: str, columns: str, fmt: str = "parquet") -> None:
     """Create an empty managed table from a column list such as ``a INT, b STRING``."""
-    spark.sql(f"CREATE TABLE {_checked(name)} ({columns}) USING {fmt}")
+    spark.sql(f"CREATE TABLE {_checked(name)} ({columns}) USING {_format(fmt)}")
+
+
+def _format(fmt: str) -> str:
+    if not re.match(r"^[A-Za-z][A-Za-z0-9_.]*$", fmt):
+        raise ValueError(f"not a data source format name: {fmt!r}")
+    return fmt
 
 
 def create_external_table(
@@ -72,7 +78,7 @@ def create_external_table(
         options += f", header {_quoted(str(header).lower())}"
         if empty_text:
             options += ", nullValue '\\u0000'"
-    spark.sql(f"CREATE TABLE {_checked(name)} ({columns}) USING {fmt} OPTIONS ({options})")
+    spark.sql(f"CREATE TABLE {_checked(name)} ({columns}) USING {_format(fmt)} OPTIONS ({options})")
 
 
 def create_table_as(spark: SparkSession, name: str, query: DataFrame, fmt: str = "parquet") -> None:
