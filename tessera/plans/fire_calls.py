@@ -5,9 +5,12 @@ unit dispatches; repeated rows count each time. Dates arrive as text: the
 incident date is ``CallDate`` read as ``MM/dd/yyyy``, and text that does not
 match gives NULL instead of failing the job.
 
-Year filters are written as a cheap text test that Parquet can push down
-(the date text must end with the year) followed by the exact parsed test, so
-at scale most row groups are never decoded and few rows are ever parsed.
+On raw calls a year filter is a cheap text test that the Parquet reader
+applies (the date text must end with the year); the surviving rows are then
+counted per distinct date text, and only those few texts are parsed and
+tested exactly. The year analyses also accept prepared calls, where a year
+is a range on the stored timestamp that row-group statistics can skip by,
+and a store partitioned by year lists only that year's folder.
 """
 
 from __future__ import annotations
