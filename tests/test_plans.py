@@ -5,6 +5,7 @@ and no Python runs in any query."""
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 import pytest
@@ -56,12 +57,18 @@ def test_airport_joins_broadcast_the_code_list(spark, sf001):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, query.__name__
 
 
-@pytest.mark.parametrize(
-    "query",
-    [fire_calls.fire_years, fire_calls.fire_calls_prepare, flights.flights_readable_date, flights.flights_month_pivot,
-     candy.candy_state_color_grid, temperatures.temps_mean_fahrenheit, flights.airport_unserved_routes],
-)
-def test_no_python_in_plans(spark, sf001, query):
-    plan = _plan(query(spark, sf001))
+def _named_queries():
+    found = []
+    for module in (fire_calls, flights, candy, temperatures):
+        for name, value in sorted(vars(module).items()):
+            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == module.__name__:
+                if list(inspect.signature(value).parameters) == ["spark", "folder"]:
+                    found.append(value)
+    return found
+
+
+@pytest.mark.parametrize("query", _named_queries(), ids=lambda q: q.__name__)
+def test_no_python_or_cartesian_products_in_any_query(spark, sf0001, query):
+    plan = _plan(query(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
