@@ -125,7 +125,8 @@ def test_ordered_outputs_are_ordered(spark, folder):
     years = [r["year"] for r in fire_calls.fire_years(spark, folder).collect()]
     assert years[0] is None and years[1:] == sorted(years[1:])
     dests = [r["destination"] for r in flights.flights_month_pivot(spark, folder).collect()]
-    assert dests[1:] == sorted(d for d in dests[1:] if d is not None) or dests == sorted(dests)
+    named = [d for d in dests if d is not None]
+    assert dests == [None] * (len(dests) - len(named)) + sorted(named)
 
 
 def test_json_roundtrip_types(spark, folder):
