@@ -22,7 +22,7 @@ from tessera.functions.columns import parse_date, parse_timestamp
 from tessera.operators.aggregates import count_distinct_values, frequency, summary
 from tessera.operators.ranking import top_k
 from tessera.plans.tables import load
-from tessera.sources.catalog import using_database
+from tessera.sources.catalog import create_database
 from tessera.sources.readers import (
     read_avro,
     read_csv,
@@ -411,8 +411,8 @@ def fire_calls_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the call log and store it as a Parquet folder and a managed
     table in a new run folder of shared storage; return the stored rows."""
     work = run_folder(spark, "fire_calls_prepare")
-    with using_database(spark, fresh_name("fire_calls"), location=f"{work}/warehouse"):
-        return store_prepared(spark, load(spark, folder, TABLE), f"{work}/prepared", "fire_calls_prepared")
+    db = create_database(spark, fresh_name("fire_calls"), location=f"{work}/warehouse")
+    return store_prepared(spark, load(spark, folder, TABLE), f"{work}/prepared", f"{db}.fire_calls_prepared")
 
 
 def fire_calls_prepare_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,9 +420,9 @@ def fire_calls_prepare_by_year(spark: SparkSession, folder: str) -> DataFrame:
     partitioned by incident year (an added IncidentYear column), so the year
     analyses given the stored rows read one year's folder."""
     work = run_folder(spark, "fire_calls_prepare_by_year")
-    with using_database(spark, fresh_name("fire_calls"), location=f"{work}/warehouse"):
-        raw = load(spark, folder, TABLE)
-        return store_prepared(spark, raw, f"{work}/prepared", "fire_calls_prepared_by_year", by_year=True)
+    db = create_database(spark, fresh_name("fire_calls"), location=f"{work}/warehouse")
+    raw = load(spark, folder, TABLE)
+    return store_prepared(spark, raw, f"{work}/prepared", f"{db}.fire_calls_prepared_by_year", by_year=True)
 
 
 def fire_calls_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
 from tessera.plans.tables import load
 from tessera.sources.catalog import (
+    create_database,
     create_external_table,
     create_managed_table,
     create_table_as,
@@ -414,8 +415,8 @@ def flights_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def flights_route_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Route totals stored as a managed table in a new database of shared storage."""
     work = run_folder(spark, "flights_route_totals")
-    with using_database(spark, fresh_name("flights"), location=f"{work}/warehouse") as db:
-        return stored_route_totals(spark, _flights(spark, folder), f"{db}.route_delay_totals")
+    db = create_database(spark, fresh_name("flights"), location=f"{work}/warehouse")
+    return stored_route_totals(spark, _flights(spark, folder), f"{db}.route_delay_totals")
 
 
 def flights_worst_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ catalog helpers manage databases, tables and views by name.
 """
 
 from tessera.sources.catalog import (
+    create_database,
     create_external_table,
     create_managed_table,
     create_table_as,
@@ -36,6 +37,7 @@ from tessera.sources.writers import (
 )
 
 __all__ = [
+    "create_database",
     "create_external_table",
     "create_managed_table",
     "create_table_as",

@@ -25,6 +25,16 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Create database ``name`` if absent, with its managed tables in
+    ``location`` when given, and return the name. The session's current
+    database is left as it is; address tables as ``<name>.<table>``."""
+    _checked(name)
+    where = f" LOCATION {_quoted(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+    return name
+
+
 @contextlib.contextmanager
 def using_database(
     spark: SparkSession, name: str, location: str | None = None
@@ -35,10 +45,8 @@ def using_database(
     ``location`` places the database's managed tables in a chosen folder,
     such as a run folder in shared storage.
     """
-    _checked(name)
     earlier = spark.catalog.currentDatabase()
-    where = f" LOCATION {_quoted(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+    create_database(spark, name, location)
     spark.catalog.setCurrentDatabase(name)
     try:
         yield name
