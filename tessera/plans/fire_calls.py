@@ -305,16 +305,28 @@ def store_prepared(
     return stored
 
 
-def json_roundtrip(spark: SparkSession, prepared: DataFrame, path: str) -> DataFrame:
-    """Write JSON Lines (replacing ``path``) and read them back, inferring the
-    schema: columns come back sorted by name and timestamps as text."""
+def json_roundtrip(spark: SparkSession, prepared: DataFrame, path: str, keep_schema: bool = False) -> DataFrame:
+    """Write JSON Lines (replacing ``path``) and read them back.
+
+    By default the schema is inferred: columns come back sorted by name,
+    integers as BIGINT and timestamps as text. ``keep_schema=True`` reads
+    with the written schema instead, which gives the rows back unchanged.
+    """
     write_json(prepared, path, mode="overwrite")
-    return read_json(spark, path)
+    return read_json(spark, path, schema=prepared.schema if keep_schema else None)
 
 
-def csv_roundtrip(spark: SparkSession, prepared: DataFrame, path: str) -> DataFrame:
-    """Write header-less CSV (replacing ``path``) and read it back with no
-    options: STRING columns ``_c0`` ... and trimmed strings."""
+def csv_roundtrip(spark: SparkSession, prepared: DataFrame, path: str, keep_schema: bool = False) -> DataFrame:
+    """Write CSV (replacing ``path``) and read it back.
+
+    By default no header is written and the files are read with no options:
+    STRING columns ``_c0`` ... and strings trimmed of edge white space.
+    ``keep_schema=True`` writes a header and every string as it is, and
+    reads with the written schema, which gives the rows back unchanged.
+    """
+    if keep_schema:
+        write_csv(prepared, path, mode="overwrite", header=True, keep_spaces=True)
+        return read_csv(spark, path, prepared.schema)
     write_csv(prepared, path, mode="overwrite", header=False)
     return read_csv_headerless(spark, path)
 

@@ -60,3 +60,11 @@ def test_avro_round_trip_is_exact(spark, odd):
     back = fire_calls.fire_calls_avro_roundtrip(spark, odd)
     assert back.schema == prepared.schema
     _same_multiset(back, prepared)
+
+
+def test_round_trips_keeping_the_schema_are_lossless(spark, odd, scratch):
+    prepared = _prepared(spark, odd)
+    for round_trip in (fire_calls.json_roundtrip, fire_calls.csv_roundtrip):
+        back = round_trip(spark, prepared, f"{scratch}/{round_trip.__name__}", keep_schema=True)
+        assert back.schema.simpleString() == prepared.schema.simpleString()
+        _same_multiset(back, prepared)
