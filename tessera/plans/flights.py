@@ -147,10 +147,17 @@ def _rounded_mean(total: str, count: str, precision: int = 4, scale: int = 2) ->
     return F.when((n > 0) & (magnitude < limit), value)
 
 
-def month_pivot(flights: DataFrame, origin: str = "SEA", months: dict[int, str] | None = None) -> DataFrame:
+def month_pivot(
+    flights: DataFrame,
+    origin: str = "SEA",
+    months: dict[int, str] | None = None,
+    precision: int = 4,
+    scale: int = 2,
+) -> DataFrame:
     """Per destination from ``origin``: mean and largest delay of each listed
-    month as columns ``<label>_AvgDelay`` (DECIMAL(4,2), rounded half away
-    from zero) and ``<label>_MaxDelay``, ordered by destination."""
+    month as columns ``<label>_AvgDelay`` (DECIMAL(precision, scale), rounded
+    half away from zero, NULL when it does not fit) and ``<label>_MaxDelay``,
+    ordered by destination."""
     months = months or {1: "JAN", 2: "FEB"}
     pivoted = labelled_pivot(
         month_delays(flights, origin),
@@ -161,7 +168,7 @@ def month_pivot(flights: DataFrame, origin: str = "SEA", months: dict[int, str]
     )
     columns = ["destination"]
     for label in months.values():
-        columns.append(_rounded_mean(f"{label}_sum", f"{label}_n").alias(f"{label}_AvgDelay"))
+        columns.append(_rounded_mean(f"{label}_sum", f"{label}_n", precision, scale).alias(f"{label}_AvgDelay"))
         columns.append(F.col(f"{label}_MaxDelay"))
     return pivoted.select(*columns).orderBy(F.asc_nulls_first("destination"))
 

@@ -136,3 +136,9 @@ def test_in_year_keeps_only_parsed_dates_of_that_year(spark):
     )
     got = sorted(r["CallDate"] for r in fire_calls.in_year(raw, 2018).collect())
     assert got == ["06/01/2018", "12/31/2018"]
+
+
+def test_month_pivot_wider_decimal_keeps_large_means(spark):
+    rows = [("0101", 150, 1, "SEA", "CCC"), ("0101", 151, 1, "SEA", "CCC")]
+    got = flights.month_pivot(_flights(spark, rows), precision=6, scale=3).first()
+    assert got["JAN_AvgDelay"] == decimal.Decimal("150.500") and got["FEB_AvgDelay"] is None
