@@ -10,7 +10,11 @@ a batch is counted twice; readers of the table see committed batches only.
 the query's state store (checkpointed with it). Every micro-batch writes a
 snapshot of all counts into its own folder ``batch_id=<n>``; replaying a
 batch after a failure rewrites that folder with the same rows, and readers
-take the newest committed snapshot, so they never see a half-written one.
+take the newest snapshot, so an earlier one is never overwritten under them.
+
+``daily_counts`` counts rows per incident day with an event-time watermark:
+rows later than the allowed lateness are dropped, each day is appended once
+it closes, and closed days leave the state store.
 """
 
 from __future__ import annotations
