@@ -143,14 +143,18 @@ def lookup_outer_join(
     """Right or full outer join of ``facts`` with a lookup table on
     ``facts[fact_key] == lookup[lookup_key]``.
 
-    The result has the facts' columns followed by the lookup's. ``right``
-    keeps every lookup row (with NULL fact columns where nothing matches);
+    The result has the facts' columns followed by the lookup's, whose names
+    must differ from the facts'. ``right`` keeps every lookup row (with NULL
+    fact columns where nothing matches);
     ``full`` also keeps unmatched facts. The matched part is a broadcast join
     when the lookup is small and a salted join otherwise.
     """
     kind = _ALIASES.get(how.lower())
     if kind not in {"right", "full"}:
         raise ValueError(f"lookup_outer_join handles right and full joins, not {how!r}")
+    shared = set(facts.columns) & set(lookup.columns)
+    if shared:
+        raise ValueError(f"rename the lookup columns that the facts also have: {sorted(shared)}")
     inner_kind = "inner" if kind == "right" else "left"
     if row_count_at_most(lookup, max_lookup_rows):
         matched = facts.join(F.broadcast(lookup), facts[fact_key] == lookup[lookup_key], inner_kind)
