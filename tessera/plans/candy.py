@@ -152,7 +152,9 @@ GROUP BY State, Color ORDER BY Total DESC, State, Color NULLS FIRST LIMIT 10
 
 MEAN_SQL = "SELECT avg(Count) AS avg_count FROM candy_counts"
 
-ROWS_BY_STATE_SQL = "SELECT State, count(*) AS count FROM candy_counts GROUP BY State ORDER BY count DESC, State NULLS FIRST"
+ROWS_BY_STATE_SQL = """
+SELECT State, count(*) AS count FROM candy_counts GROUP BY State ORDER BY count DESC, State NULLS FIRST
+"""
 
 SUMMARY_SQL = """
 SELECT CAST(sum(Count) AS BIGINT) AS sum_count, max(Count) AS max_count, min(Count) AS min_count,

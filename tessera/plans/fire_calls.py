@@ -350,7 +350,8 @@ def fire_call_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fire_non_medical(spark: SparkSession, folder: str) -> DataFrame:
-    """Incident number, raw unit-free time and call type of rows whose type is present and not exactly 'Medical Incident'."""
+    """Incident number, raw unit-free time and call type of rows whose type
+    is present and not exactly 'Medical Incident'."""
     return non_medical(load(spark, folder, TABLE))
 
 

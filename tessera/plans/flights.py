@@ -543,7 +543,10 @@ SELECT delay, origin, destination, {_DELAY_CLASS_SQL} AS Flight_Delays FROM flig
 ORDER BY origin ASC NULLS FIRST, delay DESC NULLS LAST, destination NULLS FIRST LIMIT 10
 """
 
-_MONTH_SQL = "CASE WHEN regexp_full_match(substr(date, 1, 2), '[+-]?[0-9]+') THEN TRY_CAST(substr(date, 1, 2) AS INTEGER) END"
+_MONTH_SQL = (
+    "CASE WHEN regexp_full_match(substr(date, 1, 2), '[+-]?[0-9]+') "
+    "THEN TRY_CAST(substr(date, 1, 2) AS INTEGER) END"
+)
 
 MONTH_DELAYS_SQL = f"SELECT destination, {_MONTH_SQL} AS month, delay FROM flight_delays WHERE origin = 'SEA'"
 
