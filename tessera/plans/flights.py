@@ -140,7 +140,7 @@ def _rounded_mean(total: str, count: str, precision: int = 4, scale: int = 2) ->
     DECIMAL(precision, scale) or there are no values."""
     t, n = F.col(total), F.col(count)
     factor = 10**scale
-    magnitude = F.call_function("div", F.abs(t) * (2 * factor) + n, n * 2)
+    magnitude = F.when(n > 0, F.call_function("div", F.abs(t) * (2 * factor) + n, n * 2))
     signed = F.when(t < 0, -magnitude).otherwise(magnitude)
     limit = 10 ** (precision - scale) * factor
     value = (signed.cast("decimal(38,0)") / F.lit(factor)).try_cast(f"decimal({precision},{scale})")
