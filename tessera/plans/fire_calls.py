@@ -254,14 +254,17 @@ def worst_response(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         slowest = top_k(rows, 1, F.desc("ResponseDelayedinMins"), F.asc_nulls_first("Neighborhood"))
         return slowest.select("Neighborhood", "ResponseDelayedinMins")
     rows = raw.where(_year_text(year) & F.col("Delay").isNotNull())
+    # Ascending order of the key is descending delay; NaN, which sorts above
+    # every number, is mapped below every key so it still comes first.
+    key = F.when(F.isnan("Delay"), F.lit(float("-inf"))).otherwise(F.negative("Delay"))
     per_text = rows.groupBy("CallDate").agg(
-        F.min(F.struct(F.negative("Delay").alias("lag"), F.col("Neighborhood"))).alias("worst"),
+        F.min(F.struct(key.alias("key"), F.col("Neighborhood"), F.col("Delay"))).alias("worst"),
         F.count(F.lit(1)).alias("n"),
     )
     dated = per_text.where(F.year(F.when(F.col("n") > 0, incident_date())) == year)
     slowest = top_k(dated, 1, F.asc("worst"))
     return slowest.select(
-        F.col("worst.Neighborhood").alias("Neighborhood"), F.negative("worst.lag").alias("ResponseDelayedinMins")
+        F.col("worst.Neighborhood").alias("Neighborhood"), F.col("worst.Delay").alias("ResponseDelayedinMins")
     )
 
 

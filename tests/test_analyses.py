@@ -142,3 +142,15 @@ def test_month_pivot_wider_decimal_keeps_large_means(spark):
     rows = [("0101", 150, 1, "SEA", "CCC"), ("0101", 151, 1, "SEA", "CCC")]
     got = flights.month_pivot(_flights(spark, rows), precision=6, scale=3).first()
     assert got["JAN_AvgDelay"] == decimal.Decimal("150.500") and got["FEB_AvgDelay"] is None
+
+
+def test_worst_response_agrees_on_raw_and_prepared_rows_with_nan(spark):
+    # Made-up call rows: a NaN delay, which sorts above every number, and a tie.
+    ddl = "CallDate STRING, WatchDate STRING, AvailableDtTm STRING, Neighborhood STRING, Delay FLOAT"
+    rows = [("01/02/2018", None, None, "B", 5.0), ("01/03/2018", None, None, "A", 5.0), ("01/04/2017", None, None, "C", 9.0)]
+    raw = spark.createDataFrame(rows, ddl)
+    assert [tuple(r) for r in fire_calls.worst_response(raw).collect()] == [("A", 5.0)]
+    with_nan = raw.union(spark.createDataFrame([("01/05/2018", None, None, "N", float("nan"))], ddl))
+    for calls in (with_nan, fire_calls.prepare(with_nan)):
+        (row,) = fire_calls.worst_response(calls).collect()
+        assert row["Neighborhood"] == "N" and row["ResponseDelayedinMins"] != row["ResponseDelayedinMins"]
