@@ -12,7 +12,7 @@ from tessera.storage import run_folder, table_path
 
 # Rows handed to a Python function at once. Texts can be megabytes long, so
 # batches are cut by size as well; see ``slices``.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
