@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +94,7 @@ COMMONS = {
 }
 COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What separates words: all ASCII but digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -239,12 +241,17 @@ def find_licenses(
     """
     rules = signatures() if rules is None else rules
     stems = sorted({rule.keyword for rule in rules})
-    holds_keyword = F.col("text").rlike(f"(?i)(^|{GAP})({'|'.join(stems)})")
-    plain = F.trim(F.regexp_replace(F.translate("text", UPPER, LOWER), GAP, " "))
-    rows = id_and_text(docs, id_col, text_col).select(
+    plain = id_and_text(docs, id_col, text_col).select(
+        "id", F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), GAP, " ")).alias("plain")
+    )
+    lower = F.lower("plain")
+    holds_keyword = reduce(or_, [lower.contains(stem) for stem in stems])
+    rows = plain.select(
         "id",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
-        F.when(holds_keyword, F.split(plain, " ")).otherwise(F.array().cast("array<string>")).alias("words"),
+        F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("bigint").alias("n_words"),
+        F.when(holds_keyword, F.split(F.translate("plain", UPPER, LOWER), " "))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("words"),
     )
     found = rows.select("id", "n_words", _finds(rules, "words").alias("finds"))
     fixed = F.transform(
