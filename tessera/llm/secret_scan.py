@@ -176,38 +176,72 @@ def _matches(rule: Rule, expression: re.Pattern, text: str) -> Iterator[tuple[st
             yield rule.kind, match.start(), match.end()
 
 
+class Scanner:
+    """Applies rules to batches of texts."""
+
+    def __init__(self, rules: tuple[Rule, ...]):
+        self.rules = rules
+        self.queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
+        self.wanted = sorted({t for query in self.queries for condition in query for option in condition for t in option})
+
+    def spans(self, texts: list[bytes]) -> list[list[tuple[str, int, int]]]:
+        """Kind, start and end of the secrets in each text, ordered by start and
+        then by the order of the rules."""
+        index = postings(texts, self.wanted)
+        found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+        for rule, query in zip(self.rules, self.queries, strict=True):
+            expression = re.compile(rule.pattern, rule.flags)
+            for number in candidates(query, index, len(texts)).tolist():
+                found[number] += _matches(rule, expression, texts[number].decode())
+        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``text`` and ``secrets`` of every document: an array of ``kind``,
-    ``start`` and ``end`` (characters, end exclusive), ordered by start and then
-    by the order of the rules.
+    """``id`` and ``secrets`` of every document: an array of ``kind``, ``start``
+    and ``end`` (characters, end exclusive), ordered by start and then by the
+    order of the rules.
 
     Per kind, matches are taken from the left without overlap. NULL and empty
     texts hold no secrets. Repeated rows each get their own result row.
     """
-    queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
-    wanted = sorted({t for query in queries for condition in query for option in condition for t in option})
+    scanner = Scanner(rules)
     secret = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def scan(batch: pa.RecordBatch) -> pa.Table:
-        texts = text_bytes(batch["text"])
-        index = postings(texts, wanted)
-        found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        for rule, query in zip(rules, queries, strict=True):
-            expression = re.compile(rule.pattern, rule.flags)
-            for number in candidates(query, index, len(texts)).tolist():
-                found[number] += _matches(rule, expression, texts[number].decode())
         rows = [
-            [{"kind": kind, "start": start, "end": end} for kind, start, end in sorted(spans, key=lambda s: s[1])]
-            for spans in found
+            [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
+            for spans in scanner.spans(text_bytes(batch["text"]))
         ]
-        return pa.table([batch["id"], batch["text"], pa.array(rows, pa.list_(secret))], ["id", "text", "secrets"])
+        return pa.table([batch["id"], pa.array(rows, pa.list_(secret))], ["id", "secrets"])
 
     rows = id_and_text(docs, id_col, text_col)
-    schema = (
-        f"id {rows.schema['id'].dataType.simpleString()}, text string, "
-        "secrets array<struct<kind: string, start: int, end: int>>"
-    )
-    return map_rows(rows, scan, schema)
+    kind = rows.schema["id"].dataType.simpleString()
+    return map_rows(rows, scan, f"id {kind}, secrets array<struct<kind: string, start: int, end: int>>")
+
+
+def mask(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with each secret, or run of overlapping ones, replaced by MASK."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], MASK]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """``docs`` with the secrets in their texts masked; all else is unchanged."""
+    scanner = Scanner(rules)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column = batch[text_col]
+        found = scanner.spans(text_bytes(column))
+        if not any(found):
+            return batch
+        texts = [mask(t, spans) if spans else t for t, spans in zip(column.to_pylist(), found, strict=True)]
+        return batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(texts, column.type))
+
+    return map_rows(docs, run, docs.schema)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
