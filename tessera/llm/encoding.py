@@ -129,8 +129,9 @@ def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", te
 
 def decode(encoded: DataFrame, model: str | None = None, id_col: str = "id", tokens_col: str = "tokens") -> DataFrame:
     """``id`` and ``text`` for rows of token ids; the exact inverse of
-    :func:`encode`. NULL tokens give a NULL text. Bytes that form no character
-    become the replacement character."""
+    :func:`encode`, but for the character "▁": the format writes spaces as it, so
+    it comes back as a space. NULL tokens give a NULL text. Bytes that form no
+    character become the replacement character."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_path(model))["pieces"])
 
     def run(batch: pa.RecordBatch) -> pa.Table:

@@ -19,6 +19,10 @@ from tessera.storage import run_folder
 
 SLOTS = 4096
 
+# Editing a map stops once the largest and smallest shard differ by no more than
+# this share of an average shard, so that no records move for little.
+TOLERANCE = 0.01
+
 
 def slot_records(docs: DataFrame, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per record: ``id``, ``size`` (UTF-8 bytes of the text plus one;
@@ -48,7 +52,7 @@ def balance(sizes: dict[int, int], shards: int, slots: int = SLOTS, current: lis
 
     Without a ``current`` map the largest slots are placed first, each on the
     lightest shard. With one, slots move only off the heaviest shard onto the
-    lightest, and only while that brings the two closer together.
+    lightest, and only until the two are nearly equal.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
@@ -74,7 +78,7 @@ def balance(sizes: dict[int, int], shards: int, slots: int = SLOTS, current: lis
         light = min(range(shards), key=lambda k: load_of[k])
         gap = load_of[heavy] - load_of[light]
         movable = [s for s, shard in enumerate(placed) if shard == heavy and 0 < sizes.get(s, 0) < gap]
-        if not movable:
+        if not movable or gap <= TOLERANCE * sum(load_of) / shards:
             return placed
         slot = min(movable, key=lambda s: (abs(gap - 2 * sizes[s]), s))
         placed[slot] = light
