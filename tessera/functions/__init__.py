@@ -11,7 +11,6 @@ from tessera.functions.arrays import (
 )
 from tessera.functions.columns import (
     compact_date_text,
-    cubed,
     delay_class,
     digits_to_int,
     int_div,
@@ -19,14 +18,11 @@ from tessera.functions.columns import (
     parse_timestamp,
     register_sql_function,
     shorten,
-    to_decimal,
-    to_int,
 )
 
 __all__ = [
     "compact_date_text",
     "contains_value",
-    "cubed",
     "delay_class",
     "digits_to_int",
     "elements_above",
@@ -38,7 +34,5 @@ __all__ = [
     "parse_timestamp",
     "register_sql_function",
     "shorten",
-    "to_decimal",
     "to_fahrenheit",
-    "to_int",
 ]

@@ -34,11 +34,6 @@ def parse_timestamp(c: ColumnOrName, fmt: str = TIMESTAMP_FORMAT) -> Column:
     return F.try_to_timestamp(_col(c), F.lit(fmt))
 
 
-def to_int(c: ColumnOrName) -> Column:
-    """Cast to INT, NULL where the value is not a whole number in range."""
-    return _col(c).try_cast("int")
-
-
 def digits_to_int(c: ColumnOrName) -> Column:
     """Text of an optionally signed whole number to INT; NULL for anything
     else, including empty text or text with a space in it."""
@@ -46,23 +41,12 @@ def digits_to_int(c: ColumnOrName) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
 
 
-def to_decimal(c: ColumnOrName, precision: int, scale: int) -> Column:
-    """Cast to DECIMAL(precision, scale), NULL where the value does not fit."""
-    return _col(c).try_cast(f"decimal({precision},{scale})")
-
-
 def int_div(a: ColumnOrName, b: ColumnOrName | int) -> Column:
     """Integer division truncating toward zero (SQL ``a div b``), as BIGINT."""
     b = F.lit(b) if isinstance(b, int) else _col(b)
     return F.call_function("div", _col(a), b)
 
 
-def cubed(c: ColumnOrName) -> Column:
-    """Third power of a BIGINT; NULL for NULL input or on overflow."""
-    c = _col(c).cast("bigint")
-    return F.try_multiply(F.try_multiply(c, c), c)
-
-
 def delay_class(delay: ColumnOrName, close_gaps: bool = False) -> Column:
     """Label a departure delay in minutes.
 

@@ -3,40 +3,35 @@
 Where one Spark call is the whole operator (``select``, ``where``, ``drop``,
 ``union``) callers use it directly; the operators here name the recurring
 multi-step shapes: frequency tables, top-k, top-n per group, labelled pivots,
-value grids, lookup joins with a size-checked broadcast, and previews.
+lookup joins with a size-checked broadcast, and previews.
 """
 
 from tessera.operators.aggregates import (
     count_distinct_values,
     count_present,
-    distinct_rows,
     frequency,
     summary,
 )
 from tessera.operators.display import preview
-from tessera.operators.guards import ensure_at_most
 from tessera.operators.joins import (
-    broadcast_if_small,
     hot_keys,
+    is_small,
     lookup_join,
     lookup_outer_join,
     salted_join,
 )
 from tessera.operators.ranking import top_k, top_n_per_group
-from tessera.operators.reshape import labelled_pivot, pair_grid
+from tessera.operators.reshape import labelled_pivot
 
 __all__ = [
-    "broadcast_if_small",
     "count_distinct_values",
     "count_present",
-    "distinct_rows",
-    "ensure_at_most",
     "frequency",
     "hot_keys",
+    "is_small",
     "labelled_pivot",
     "lookup_join",
     "lookup_outer_join",
-    "pair_grid",
     "preview",
     "salted_join",
     "summary",

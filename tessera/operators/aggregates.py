@@ -26,11 +26,6 @@ def count_distinct_values(df: DataFrame, column: str, name: str = "count") -> Da
     return df.agg(F.count_distinct(column).alias(name))
 
 
-def distinct_rows(df: DataFrame, *columns: str | Column) -> DataFrame:
-    """Distinct tuples of ``columns``; NULL is a value like any other."""
-    return df.select(*columns).distinct()
-
-
 def summary(df: DataFrame, **aggregates: Column) -> DataFrame:
     """One row of several global aggregates computed in a single pass."""
     return df.agg(*[agg.alias(name) for name, agg in aggregates.items()])

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class TooLarge(ValueError):
-    """A side that a plan needs to be small has more rows than allowed."""
-
-
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """Whether ``df`` has at most ``limit`` rows.
 
@@ -19,11 +15,3 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     and the driver receives at most ``limit + 1`` tiny rows.
     """
     return len(df.select(F.lit(1).alias("one")).take(limit + 1)) <= limit
-
-
-def ensure_at_most(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """Return ``df`` unchanged, or raise :class:`TooLarge` if it has more than
-    ``limit`` rows."""
-    if not row_count_at_most(df, limit):
-        raise TooLarge(f"{what} has more than {limit} rows")
-    return df

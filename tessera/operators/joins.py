@@ -15,14 +15,14 @@ any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.guards import row_count_at_most
 
-# A lookup table of up to this many rows is broadcast to every executor; at a
-# few hundred bytes per row that stays within tens of megabytes per executor.
+# A lookup table of up to this many rows and bytes is broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 100_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key is hot when it holds at least this share of the fact rows.
 HOT_SHARE = 0.01
@@ -43,10 +43,13 @@ _ALIASES = {
 }
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else
-    ``df`` unchanged so Spark shuffles it instead."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and, written as text, at most
+    ``max_bytes`` bytes. The size is only worked out if the rows are few."""
+    if not row_count_at_most(df, max_rows):
+        return False
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE) -> list:
@@ -71,7 +74,7 @@ def salted_join(
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Shuffled join on ``facts[fact_key] == lookup[lookup_key]`` that spreads
-    hot keys over ``buckets`` tasks.
+    hot keys, and rows without a key, over ``buckets`` tasks.
 
     ``how`` is inner, left, semi or anti (the fact side is kept). ``hot``
     defaults to :func:`hot_keys` of the facts. A fact row's bucket is a hash
@@ -81,11 +84,12 @@ def salted_join(
     if kind not in {"inner", "left", "left_semi", "left_anti"}:
         raise ValueError(f"salted_join keeps the fact side; {how!r} is not supported")
     hot = hot_keys(facts, fact_key) if hot is None else hot
-    if not hot:
+    if not hot and kind in ("inner", "left_semi"):  # which drop NULL keys before they move
         return facts.join(lookup, facts[fact_key] == lookup[lookup_key], kind)
-    is_hot = F.col(fact_key).isin(hot)
+    spread_out = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
     spread = facts.withColumn(
-        _SALT, F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))).otherwise(0)
+        _SALT,
+        F.when(spread_out, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))).otherwise(0),
     )
     copies = lookup.withColumn(
         _SALT,
@@ -108,28 +112,25 @@ def salted_join(
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    on: Column,
+    fact_key: str,
+    lookup_key: str,
     how: str = "inner",
     max_lookup_rows: int = DEFAULT_BROADCAST_ROWS,
-    fact_key: str | None = None,
-    lookup_key: str | None = None,
 ) -> DataFrame:
-    """Join ``facts`` with a lookup table, keeping facts' rows as ``how`` says.
+    """Join ``facts`` with a lookup table on ``facts[fact_key] ==
+    lookup[lookup_key]``, keeping facts' rows as ``how`` says.
 
     ``how`` is one of inner, left (left_outer), semi (left_semi) or anti
-    (left_anti); for right and full joins use :func:`lookup_outer_join`.
-    A lookup of at most ``max_lookup_rows`` rows is broadcast. A larger one
-    is shuffled; when the key columns are named (``fact_key``,
-    ``lookup_key``) hot keys are salted (:func:`salted_join`).
+    (left_anti); for right and full joins use :func:`lookup_outer_join`. A
+    small lookup (:func:`is_small`) is broadcast, a larger one shuffled with
+    hot keys salted (:func:`salted_join`); the rows are the same either way.
     """
     kind = _ALIASES.get(how.lower())
     if kind not in {"inner", "left", "left_semi", "left_anti"}:
         raise ValueError(f"lookup_join keeps the fact side; use lookup_outer_join for {how!r}")
-    if row_count_at_most(lookup, max_lookup_rows):
-        return facts.join(F.broadcast(lookup), on, kind)
-    if fact_key and lookup_key:
-        return salted_join(facts, lookup, fact_key, lookup_key, kind)
-    return facts.join(lookup, on, kind)
+    if is_small(lookup, max_lookup_rows):
+        return facts.join(F.broadcast(lookup), facts[fact_key] == lookup[lookup_key], kind)
+    return salted_join(facts, lookup, fact_key, lookup_key, kind)
 
 
 def lookup_outer_join(
@@ -156,7 +157,7 @@ def lookup_outer_join(
     if shared:
         raise ValueError(f"rename the lookup columns that the facts also have: {sorted(shared)}")
     inner_kind = "inner" if kind == "right" else "left"
-    if row_count_at_most(lookup, max_lookup_rows):
+    if is_small(lookup, max_lookup_rows):
         matched = facts.join(F.broadcast(lookup), facts[fact_key] == lookup[lookup_key], inner_kind)
     else:
         matched = salted_join(facts, lookup, fact_key, lookup_key, inner_kind)

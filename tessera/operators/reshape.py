@@ -1,4 +1,4 @@
-"""Pivots and grids."""
+"""Pivots."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.guards import ensure_at_most
-
 
 def labelled_pivot(
     df: DataFrame,
@@ -33,19 +31,3 @@ def labelled_pivot(
             source = f"{value}_{name}" if len(aggregates) > 1 else f"{value}"
             renames[source] = f"{label}_{name}"
     return pivoted.withColumnsRenamed(renames)
-
-
-def pair_grid(df: DataFrame, first: str, second: str, max_first: int = 10_000) -> DataFrame:
-    """Every pairing of a distinct non-NULL ``first`` value with a distinct
-    non-NULL ``second`` value, as columns ``first``, ``second``.
-
-    The distinct ``first`` values are gathered into one array, checked to hold
-    at most ``max_first`` values, and handed to every task as a scalar
-    subquery; each distinct ``second`` value is then expanded against it where
-    it lies. No pair of input rows is formed, only pairs of distinct values.
-    """
-    firsts = df.where(F.col(first).isNotNull()).select(first).distinct()
-    ensure_at_most(firsts, max_first, f"distinct values of {first}")
-    values = firsts.agg(F.collect_list(first)).scalar()
-    seconds = df.where(F.col(second).isNotNull()).select(second).distinct()
-    return seconds.select(F.explode(values).alias(first), F.col(second))

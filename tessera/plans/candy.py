@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import count_present, frequency, summary
 from tessera.operators.ranking import top_k
-from tessera.operators.reshape import pair_grid
 from tessera.plans.tables import load
 from tessera.sources.catalog import publish_view
 from tessera.sources.readers import inferred_schema, read_csv, read_table
 
 TABLE = "candy_counts"
 
+# The colors that candies come in.
+COLORS = ("Red", "Blue", "Green", "Yellow", "Orange", "Brown")
+
 
 def per_state_color(candy: DataFrame, total: Column | None = None) -> DataFrame:
     """Per (State, Color) group, ``Total`` (by default the bags with a count),
@@ -65,19 +67,14 @@ def count_summary(candy: DataFrame) -> DataFrame:
     )
 
 
-def state_color_grid(candy: DataFrame) -> DataFrame:
-    """Every pairing of a seen state with a seen color, with ``Total`` the bags
-    of exactly that pair with a count, 0 when none.
-
-    The bags are counted per (State, Color) in one scan and the totals, one
-    row per distinct pair, are checkpointed to the shared checkpoint folder;
-    the seen states and colors and the final join then read those few rows
-    instead of scanning the bags again.
-    """
-    totals = count_present(candy, ["State", "Color"], "Count", "Total").checkpoint(eager=True)
-    grid = pair_grid(totals, "State", "Color")
-    joined = grid.join(totals, ["State", "Color"], "left")
-    return joined.select("State", "Color", F.coalesce(F.col("Total"), F.lit(0).cast("bigint")).alias("Total"))
+def state_color_table(candy: DataFrame, colors: tuple[str, ...] = COLORS) -> DataFrame:
+    """One row per state (NULL is one) with its bags that have a count: a column
+    for each of ``colors``, compared exactly, and ``Other`` for all other
+    values, NULL included. A cell without bags is 0."""
+    known = F.coalesce(F.col("Color").isin(*colors), F.lit(False))
+    columns = {color: F.coalesce(F.col("Color") == color, F.lit(False)) for color in colors} | {"Other": ~known}
+    counted = F.col("Count").isNotNull()
+    return candy.groupBy("State").agg(*[F.count_if(test & counted).alias(name) for name, test in columns.items()])
 
 
 def csv_schema_report(spark: SparkSession, csv_path: str, view: str) -> DataFrame:
@@ -125,47 +122,6 @@ def candy_summary(spark: SparkSession, folder: str) -> DataFrame:
     return count_summary(load(spark, folder, TABLE))
 
 
-def candy_state_color_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Every seen state with every seen color, and its bags with a count (0 if none)."""
-    return state_color_grid(load(spark, folder, TABLE))
-
-
-# ---------------------------------------------------------------- expected-result SQL
-# DuckDB SQL over a view named candy_counts.
-
-STATE_COLOR_SQL = """
-SELECT State, Color, count(Count) AS Total FROM candy_counts GROUP BY State, Color
-ORDER BY Total DESC, State NULLS FIRST, Color NULLS FIRST
-"""
-
-GROUP_COUNT_SQL = "SELECT count(*) AS count FROM (SELECT DISTINCT State, Color FROM candy_counts)"
-
-ONE_STATE_SQL = """
-SELECT State, Color, count(Count) AS Total FROM candy_counts WHERE State = 'CA'
-GROUP BY State, Color ORDER BY Total DESC, State, Color NULLS FIRST LIMIT 10
-"""
-
-SOME_STATES_SQL = """
-SELECT State, Color, count(Count) AS Total FROM candy_counts WHERE State IN ('CA', 'NV', 'CO')
-GROUP BY State, Color ORDER BY Total DESC, State, Color NULLS FIRST LIMIT 10
-"""
-
-MEAN_SQL = "SELECT avg(Count) AS avg_count FROM candy_counts"
-
-ROWS_BY_STATE_SQL = """
-SELECT State, count(*) AS count FROM candy_counts GROUP BY State ORDER BY count DESC, State NULLS FIRST
-"""
-
-SUMMARY_SQL = """
-SELECT CAST(sum(Count) AS BIGINT) AS sum_count, max(Count) AS max_count, min(Count) AS min_count,
-       avg(Count) AS avg_count, count(Count) AS bags
-FROM candy_counts
-"""
-
-STATE_COLOR_GRID_SQL = """
-WITH s AS (SELECT DISTINCT State FROM candy_counts WHERE State IS NOT NULL),
-     c AS (SELECT DISTINCT Color FROM candy_counts WHERE Color IS NOT NULL),
-     t AS (SELECT State, Color, count(Count) AS n FROM candy_counts GROUP BY State, Color)
-SELECT s.State, c.Color, coalesce(t.n, 0) AS Total
-FROM s CROSS JOIN c LEFT JOIN t ON t.State = s.State AND t.Color = c.Color
-"""
+def candy_state_color_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per state with its bags by color."""
+    return state_color_table(load(spark, folder, TABLE))

@@ -15,11 +15,12 @@ and a store partitioned by year lists only that year's folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_date, parse_timestamp
 from tessera.operators.aggregates import count_distinct_values, frequency, summary
+from tessera.operators.joins import lookup_join
 from tessera.operators.ranking import top_k
 from tessera.plans.tables import load
 from tessera.sources.catalog import create_database
@@ -48,6 +49,9 @@ FIRE_CALLS_DDL = (
     "Delay FLOAT"
 )
 
+# Codes that look like numbers but may start with zeros.
+CODE_COLUMNS = ("StationArea", "Box", "FirePreventionDistrict", "SupervisorDistrict")
+
 MEDICAL_INCIDENT = "Medical Incident"
 DEFAULT_YEAR = 2018
 
@@ -239,33 +243,64 @@ def top_neighborhoods(raw: DataFrame, year: int = DEFAULT_YEAR, k: int = 10) ->
     return top_k(counts, k, F.desc("count"), F.asc_nulls_first("Neighborhood"))
 
 
-def worst_response(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def worst_response(calls: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Neighborhood and delay of one slowest row dated in ``year``; no row if
     none has a delay. Among equally slow rows the first neighborhood in name
-    order (NULL first) is taken.
+    order (NULL first) is taken."""
+    delay = delay_column(calls)
+    rows = in_year(calls.where(F.col(delay).isNotNull()), year)
+    slowest = top_k(rows, 1, F.desc(delay), F.asc_nulls_first("Neighborhood"))
+    return slowest.select("Neighborhood", F.col(delay).alias("ResponseDelayedinMins"))
+
 
-    On raw calls the slowest row of each date text is found first (one
-    partial minimum of (negated delay, neighborhood) per text and executor),
-    so only the few distinct texts are parsed.
+def neighborhood_response(raw: DataFrame, slow_minutes: float = 5.0) -> DataFrame:
+    """Per year and neighborhood: distinct calls, responses with a delay, their
+    mean and 90th-percentile delay and the share above ``slow_minutes``, ranked
+    within the year by the percentile, slowest first.
+
+    Rows equal in ``RowID`` are copies and count once. Rows without a readable
+    date are left out; a NaN delay is none.
     """
-    if is_prepared(raw):
-        delay = F.col("ResponseDelayedinMins")
-        rows = raw.where(_year_range(raw, year) & delay.isNotNull())
-        slowest = top_k(rows, 1, F.desc("ResponseDelayedinMins"), F.asc_nulls_first("Neighborhood"))
-        return slowest.select("Neighborhood", "ResponseDelayedinMins")
-    rows = raw.where(_year_text(year) & F.col("Delay").isNotNull())
-    # Ascending order of the key is descending delay; NaN, which sorts above
-    # every number, is mapped below every key so it still comes first.
-    key = F.when(F.isnan("Delay"), F.lit(float("-inf"))).otherwise(F.negative("Delay"))
-    per_text = rows.groupBy("CallDate").agg(
-        F.min(F.struct(key.alias("key"), F.col("Neighborhood"), F.col("Delay"))).alias("worst"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    dated = per_text.where(F.year(F.when(F.col("n") > 0, incident_date())) == year)
-    slowest = top_k(dated, 1, F.asc("worst"))
-    return slowest.select(
-        F.col("worst.Neighborhood").alias("Neighborhood"), F.col("worst.Delay").alias("ResponseDelayedinMins")
+    delay = F.when(~F.isnan("Delay"), F.col("Delay"))
+    year = F.year(incident_date())
+    rows = raw.withColumns({"year": year, "Delay": delay}).where("year is not null").dropDuplicates(["RowID"])
+    grouped = rows.groupBy("year", "Neighborhood").agg(
+        F.count_distinct("CallNumber").alias("calls"),
+        F.count("Delay").alias("responses"),
+        F.avg(F.col("Delay").cast("double")).alias("avg_delay"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY Delay)").cast("float").alias("p90_delay"),
+        F.avg((F.col("Delay") > slow_minutes).cast("int")).alias("slow_share"),
     )
+    order = Window.partitionBy("year").orderBy(F.desc_nulls_last("p90_delay"))
+    return grouped.withColumn("rank", F.dense_rank().over(order))
+
+
+def clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One trustworthy row per dispatched unit, and the raw rows set aside.
+
+    Rows equal in ``RowID`` are copies; one is kept. A row with a date or time
+    text that cannot be read is set aside unchanged. The others are prepared,
+    and their call types and cities made uniform (:func:`uniform_labels`).
+    """
+    once = raw.dropDuplicates(["RowID"])
+    texts = {"CallDate": parse_date, "WatchDate": parse_date, "AvailableDtTm": parse_timestamp}
+    unreadable = [F.col(c).isNotNull() & parse(c).isNull() for c, parse in texts.items()]
+    bad = unreadable[0] | unreadable[1] | unreadable[2]
+    return uniform_labels(uniform_labels(prepare(once.where(~bad)), "CallType"), "City"), once.where(bad)
+
+
+def uniform_labels(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the spaces around the text in ``column`` removed, and
+    spellings that then differ only in case replaced by the commonest of them
+    (the first in character order among equals)."""
+    trimmed = rows.withColumn(column, F.trim(column))
+    counts = frequency(trimmed.where(F.col(column).isNotNull()), column, name="n")
+    commonest = F.min(F.struct(F.negative("n"), F.col(column).alias("label"))).getField("label")
+    chosen = counts.groupBy(F.lower(column).alias("folded")).agg(commonest.alias("chosen"))
+    labels = counts.join(chosen, F.lower(column) == F.col("folded")).select(F.col(column).alias("spelling"), "chosen")
+    changed = labels.where("spelling <> chosen")
+    joined = lookup_join(trimmed, changed, column, "spelling", "left")
+    return joined.withColumn(column, F.coalesce("chosen", column)).select(*rows.columns)
 
 
 # ---------------------------------------------------------------- stored forms
@@ -292,15 +327,18 @@ def store_prepared(
 
     With ``by_year`` both are partitioned by an added ``IncidentYear``
     column (NULL dates in their own folder), so the year analyses, given the
-    stored rows, list one year's folder only. Calls arrive roughly in time
-    order, so each write task holds few years and writes few files.
+    stored rows, list one year's folder only. Rows are gathered by year
+    before each write, so a year is written in few files; Spark splits the
+    years that are too large for one.
     """
     prepared = prepare(raw)
     if by_year:
         prepared = prepared.withColumn(YEAR_PARTITION, F.year("IncidentDate"))
-        prepared.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(parquet_path)
+        by_folder = prepared.hint("rebalance", YEAR_PARTITION)
+        by_folder.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(parquet_path)
         stored = read_parquet(spark, parquet_path)
-        stored.write.mode("overwrite").format("parquet").partitionBy(YEAR_PARTITION).saveAsTable(table)
+        by_folder = stored.hint("rebalance", YEAR_PARTITION)
+        by_folder.write.mode("overwrite").format("parquet").partitionBy(YEAR_PARTITION).saveAsTable(table)
         return stored
     write_parquet(prepared, parquet_path, mode="overwrite")
     stored = read_parquet(spark, parquet_path)
@@ -308,15 +346,33 @@ def store_prepared(
     return stored
 
 
+# How JSON gives back a type when the schema is inferred; anything else is text.
+_JSON_TYPES = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "bigint": "bigint", "boolean": "boolean",
+               "float": "double", "double": "double"}
+
+
 def json_roundtrip(spark: SparkSession, prepared: DataFrame, path: str, keep_schema: bool = False) -> DataFrame:
     """Write JSON Lines (replacing ``path``) and read them back.
 
     By default the schema is inferred: columns come back sorted by name,
-    integers as BIGINT and timestamps as text. ``keep_schema=True`` reads
-    with the written schema instead, which gives the rows back unchanged.
+    integers as BIGINT, FLOAT as the equal DOUBLE and timestamps as text.
+    Inference does not see a column that is NULL in every row and takes NaN for
+    text; such columns are put right afterwards. ``keep_schema=True`` reads with
+    the written schema instead, which gives the rows back unchanged.
     """
-    write_json(prepared, path, mode="overwrite")
-    return read_json(spark, path, schema=prepared.schema if keep_schema else None)
+    if keep_schema:
+        write_json(prepared, path, mode="overwrite")
+        return read_json(spark, path, schema=prepared.schema)
+    wide = {name: F.col(name).cast("double") for name, kind in prepared.dtypes if kind == "float"}
+    write_json(prepared.withColumns(wide), path, mode="overwrite")
+    # A folder without any row has no schema to infer.
+    back = read_json(spark, path) if prepared.take(1) else prepared.limit(0)
+    return back.select(
+        *[
+            (F.col(name) if name in back.columns else F.lit(None)).cast(_JSON_TYPES.get(kind, "string")).alias(name)
+            for name, kind in sorted(prepared.dtypes)
+        ]
+    )
 
 
 def csv_roundtrip(spark: SparkSession, prepared: DataFrame, path: str, keep_schema: bool = False) -> DataFrame:
@@ -329,7 +385,7 @@ def csv_roundtrip(spark: SparkSession, prepared: DataFrame, path: str, keep_sche
     """
     if keep_schema:
         write_csv(prepared, path, mode="overwrite", header=True, keep_spaces=True)
-        return read_csv(spark, path, prepared.schema)
+        return read_csv(spark, path, prepared.schema, multi_line=True)
     write_csv(prepared, path, mode="overwrite", header=False)
     return read_csv_headerless(spark, path)
 
@@ -341,8 +397,9 @@ def avro_roundtrip(spark: SparkSession, prepared: DataFrame, path: str) -> DataF
 
 
 def sampled_read(spark: SparkSession, csv_path: str, ratio: float = 0.1) -> DataFrame:
-    """Call-log CSV with column types inferred from a ``ratio`` sample of rows."""
-    return read_csv_sampled(spark, csv_path, ratio)
+    """Call-log CSV with column types inferred from a ``ratio`` sample of rows.
+    Area codes stay text; lines that do not fit the types are in ``unparsed``."""
+    return read_csv_sampled(spark, csv_path, ratio, text_columns=CODE_COLUMNS)
 
 
 # ---------------------------------------------------------------- named queries
@@ -441,6 +498,26 @@ def fire_calls_prepare_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return store_prepared(spark, raw, f"{work}/prepared", f"{db}.fire_calls_prepared_by_year", by_year=True)
 
 
+def fire_by_month_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per month of 2018, answered from a store kept by incident year."""
+    return by_month(fire_calls_prepare_by_year(spark, folder))
+
+
+def fire_neighborhood_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How slowly units responded in each year and neighborhood."""
+    return neighborhood_response(load(spark, folder, TABLE))
+
+
+def fire_calls_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """One uniform row per dispatched unit; rows with unreadable dates go to a
+    quarantine table in the same new database."""
+    work = run_folder(spark, "fire_calls_clean")
+    db = create_database(spark, fresh_name("fire_calls"), location=f"{work}/warehouse")
+    good, unreadable = clean(load(spark, folder, TABLE))
+    save_table(unreadable, f"{db}.fire_calls_quarantine")
+    return good
+
+
 def fire_calls_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared calls written as JSON Lines and read back with an inferred schema."""
     prepared = prepare(load(spark, folder, TABLE))
@@ -457,92 +534,3 @@ def fire_calls_avro_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared calls written as Avro and read back unchanged."""
     prepared = prepare(load(spark, folder, TABLE))
     return avro_roundtrip(spark, prepared, f"{run_folder(spark, 'fire_calls_avro')}/avro")
-
-
-# ---------------------------------------------------------------- expected-result SQL
-# DuckDB SQL over a view named fire_calls, stating what each query returns.
-
-_INCIDENT_DATE_SQL = "try_strptime(CallDate, '%m/%d/%Y')"
-
-CALL_COUNT_SQL = "SELECT count(*) AS count FROM fire_calls"
-
-NON_MEDICAL_SQL = """
-SELECT IncidentNumber, AvailableDtTm, CallType FROM fire_calls
-WHERE CallType <> 'Medical Incident'
-"""
-
-TYPE_COUNT_SQL = "SELECT count(DISTINCT CallType) AS count FROM fire_calls"
-
-TYPES_SQL = "SELECT DISTINCT CallType FROM fire_calls WHERE CallType IS NOT NULL"
-
-SLOW_RESPONSES_SQL = "SELECT Delay AS ResponseDelayedinMins FROM fire_calls WHERE Delay > 5"
-
-YEARS_SQL = f"""
-SELECT DISTINCT CAST(year({_INCIDENT_DATE_SQL}) AS INTEGER) AS year FROM fire_calls
-ORDER BY year ASC NULLS FIRST
-"""
-
-TOP_TYPES_SQL = """
-SELECT CallType, count(*) AS count FROM fire_calls WHERE CallType IS NOT NULL
-GROUP BY CallType ORDER BY count DESC, CallType LIMIT 10
-"""
-
-TOP_TYPE_ZIP_SQL = """
-SELECT CallType, Zipcode, count(*) AS count FROM fire_calls WHERE CallType IS NOT NULL
-GROUP BY CallType, Zipcode ORDER BY count DESC, CallType, Zipcode NULLS FIRST LIMIT 10
-"""
-
-ZIP_NEIGHBORHOODS_SQL = """
-SELECT DISTINCT Neighborhood, Zipcode FROM fire_calls WHERE Zipcode IN (94102, 94103)
-"""
-
-RESPONSE_STATS_SQL = """
-SELECT sum(NumAlarms) AS total_alarms, avg(Delay) AS avg_delay,
-       min(Delay) AS min_delay, max(Delay) AS max_delay
-FROM fire_calls
-"""
-
-_IN_2018_SQL = f"year({_INCIDENT_DATE_SQL}) = 2018"
-
-TYPES_IN_YEAR_SQL = f"""
-SELECT DISTINCT CallType FROM fire_calls WHERE CallType IS NOT NULL AND {_IN_2018_SQL}
-"""
-
-BY_MONTH_SQL = f"""
-SELECT CAST(month({_INCIDENT_DATE_SQL}) AS INTEGER) AS month, count(*) AS count
-FROM fire_calls WHERE {_IN_2018_SQL}
-GROUP BY 1 ORDER BY count DESC, month
-"""
-
-BY_WEEK_SQL = f"""
-SELECT CAST(weekofyear({_INCIDENT_DATE_SQL}) AS INTEGER) AS week, count(*) AS count
-FROM fire_calls WHERE {_IN_2018_SQL}
-GROUP BY 1 ORDER BY count DESC, week LIMIT 20
-"""
-
-TOP_NEIGHBORHOODS_SQL = f"""
-SELECT Neighborhood, count(*) AS count FROM fire_calls WHERE {_IN_2018_SQL}
-GROUP BY Neighborhood ORDER BY count DESC, Neighborhood NULLS FIRST LIMIT 10
-"""
-
-WORST_RESPONSE_SQL = f"""
-SELECT Neighborhood, Delay AS ResponseDelayedinMins FROM fire_calls
-WHERE {_IN_2018_SQL} AND Delay IS NOT NULL
-ORDER BY Delay DESC, Neighborhood NULLS FIRST LIMIT 1
-"""
-
-PREPARED_SQL = """
-SELECT CallNumber, UnitID, IncidentNumber, CallType, CallFinalDisposition, Address, City,
-       Zipcode, Battalion, StationArea, Box, OriginalPriority, Priority, FinalPriority,
-       ALSUnit, CallTypeGroup, NumAlarms, UnitType, UnitSequenceInCallDispatch,
-       FirePreventionDistrict, SupervisorDistrict, Neighborhood, Location, RowID,
-       Delay AS ResponseDelayedinMins,
-       try_strptime(CallDate, '%m/%d/%Y') AS IncidentDate,
-       try_strptime(WatchDate, '%m/%d/%Y') AS OnWatchDate,
-       try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') AS AvailableDtTS
-FROM fire_calls
-"""
-
-PREPARED_BY_YEAR_SQL = f"""
-SELECT *, CAST(year(IncidentDate) AS INTEGER) AS IncidentYear FROM ({PREPARED_SQL})
-"""

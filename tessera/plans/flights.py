@@ -21,7 +21,7 @@ from tessera.functions.columns import (
     digits_to_int,
     register_sql_function,
 )
-from tessera.operators.guards import ensure_at_most
+from tessera.operators.aggregates import frequency
 from tessera.operators.joins import lookup_join, lookup_outer_join
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
@@ -33,6 +33,7 @@ from tessera.sources.catalog import (
     create_table_as,
     drop_table,
     drop_view,
+    drop_view_sql,
     publish_view,
     publish_view_sql,
     using_database,
@@ -55,9 +56,6 @@ CUBED_FUNCTION = "cubed"
 ROUTE_ORIGINS = ("SEA", "SFO", "JFK")
 ROUTE_DESTINATIONS = ("SEA", "SFO", "JFK", "DEN", "ORD", "LAX", "ATL")
 
-# Three-letter codes allow at most 26**3 airports; a longer list is not a code list.
-MAX_AIRPORT_CODES = 26**3
-
 
 # ---------------------------------------------------------------- slices and labels
 
@@ -192,19 +190,15 @@ def worst_routes(totals: DataFrame, n: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- airports
 
-# Departures match an airport row when the origin equals the code exactly.
-_ON_CODE = {"fact_key": "origin", "lookup_key": "IATA"}
-
-
 def with_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Slice departures with their origin's city and state (inner join)."""
-    joined = lookup_join(route_slice(flights), airports, F.col("origin") == F.col("IATA"), "inner", **_ON_CODE)
+    joined = lookup_join(route_slice(flights), airports, "origin", "IATA", "inner")
     return joined.select("City", "State", "date", "delay", "distance", "destination")
 
 
 def airport_left(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Every departure with its origin's city and state, or NULLs."""
-    joined = lookup_join(flights, airports, F.col("origin") == F.col("IATA"), "left", **_ON_CODE)
+    joined = lookup_join(flights, airports, "origin", "IATA", "left")
     return joined.select("date", "delay", "distance", "origin", "destination", "City", "State")
 
 
@@ -222,38 +216,55 @@ def airport_full(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def known_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures whose origin is a listed code (each departure once)."""
-    return lookup_join(flights, airports.select("IATA"), F.col("origin") == F.col("IATA"), "semi", **_ON_CODE)
+    return lookup_join(flights, airports.select("IATA"), "origin", "IATA", "semi")
 
 
 def unknown_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures whose origin is not a listed code (NULL included)."""
-    return lookup_join(flights, airports.select("IATA"), F.col("origin") == F.col("IATA"), "anti", **_ON_CODE)
+    return lookup_join(flights, airports.select("IATA"), "origin", "IATA", "anti")
 
 
-def unserved_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Ordered pairs of distinct listed codes with no departure between them.
+def one_way_routes(flights: DataFrame) -> DataFrame:
+    """Routes with departures but none the other way, and their number of
+    departures. Rows without an origin or destination belong to no route.
 
-    The distinct codes (checked to be a code list's size) become one array
-    handed to every task; per origin code the served destinations are
-    gathered as a set of codes, and the array minus that set is expanded.
-    Departures are reduced to distinct routes before any shuffle, so a busy
-    airport never concentrates rows in one task.
+    Departures are counted per route first, so the join handles routes only.
     """
-    codes = airports.where(F.col("IATA").isNotNull()).select("IATA").distinct()
-    ensure_at_most(codes, MAX_AIRPORT_CODES, "the airport code list")
-    all_codes = codes.agg(F.collect_list("IATA")).scalar()
-    listed = F.broadcast(codes.withColumnRenamed("IATA", "destination"))
-    routes = flights.select("origin", "destination").distinct()
-    served = (
-        routes.join(listed, "destination", "left_semi")
-        .groupBy("origin")
-        .agg(F.collect_set("destination").alias("served"))
+    routes = flights.select("origin", "destination").na.drop()
+    counts = frequency(routes, "origin", "destination", name="departures")
+    ways_back = routes.select(F.col("destination").alias("origin"), F.col("origin").alias("destination")).distinct()
+    return counts.join(ways_back, ["origin", "destination"], "left_anti")
+
+
+def airport_report(flights: DataFrame, airports: DataFrame, late_minutes: int = 10) -> DataFrame:
+    """Per origin: its city and state, departures, mean delay, the share of
+    delays above ``late_minutes``, and the destination with the largest total
+    delay (the first by name among equals).
+
+    Departures are summed per route in one pass; all else works on routes. If
+    several airport rows have a code, the first by city and state counts.
+    """
+    routes = flights.where(F.col("origin").isNotNull()).groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count("delay").alias("delays"),
+        F.sum("delay").alias("minutes"),
+        F.count_if(F.col("delay") > late_minutes).alias("late"),
     )
-    per_origin = codes.withColumnRenamed("IATA", "origin").join(served, "origin", "left")
-    unserved = F.array_except(
-        F.array_remove(all_codes, F.col("origin")), F.coalesce(F.col("served"), F.array().cast("array<string>"))
+    ranked = F.struct(F.negative("minutes").alias("rank"), F.col("destination").alias("name"))
+    worst = F.min(F.when(F.col("destination").isNotNull() & (F.col("delays") > 0), ranked))
+    delays = F.nullif(F.sum("delays"), F.lit(0))
+    report = routes.groupBy("origin").agg(
+        F.sum("departures").alias("departures"),
+        (F.sum("minutes") / delays).alias("avg_delay"),
+        (F.sum("late") / delays).alias("delayed_share"),
+        worst.getField("name").alias("worst_destination"),
+    )
+    place = F.struct(F.col("City").isNull(), F.col("City").alias("City"), F.col("State").isNull(), F.col("State").alias("State"))
+    places = airports.groupBy("IATA").agg(F.min(place).alias("place"))
+    joined = report.join(places, report["origin"] == places["IATA"], "left")
+    return joined.select(
+        "origin", "place.City", "place.State", "departures", "avg_delay", "delayed_share", "worst_destination"
     )
-    return per_origin.select("origin", F.explode(unserved).alias("destination"))
 
 
 # ---------------------------------------------------------------- views, tables, SQL
@@ -328,6 +339,20 @@ def origin_view(
     return rows, dropped
 
 
+def shared_sql_view(spark: SparkSession, flights: DataFrame, origin: str, table: str, view: str) -> DataFrame:
+    """Store the departures as ``table``, define an application-wide view of
+    those from ``origin`` by SQL text, read it from another session, and drop
+    the view by SQL text. The table stays. Returns the rows the other session
+    read."""
+    save_table(flights, table, mode="errorifexists")
+    query = f"SELECT date, delay, origin, destination FROM {table} WHERE origin = '{_sql_text(origin)}'"
+    name = publish_view_sql(spark, view, query, scope="global")
+    try:
+        return read_table(spark.newSession(), name)
+    finally:
+        drop_view_sql(spark, view, scope="global")
+
+
 def _sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -461,9 +486,21 @@ def flights_unknown_airport(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_airport(_flights(spark, folder), _airports(spark, folder))
 
 
-def airport_unserved_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordered pairs of listed airport codes with no departure between them."""
-    return unserved_routes(_flights(spark, folder), _airports(spark, folder))
+def flights_one_way_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes flown in one direction only, with their departures."""
+    return one_way_routes(_flights(spark, folder))
+
+
+def flights_airport_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Punctuality of every origin airport."""
+    return airport_report(_flights(spark, folder), _airports(spark, folder))
+
+
+def flights_shared_sql_view(spark: SparkSession, folder: str) -> DataFrame:
+    """SFO departures read by another session through a view defined in SQL."""
+    work = run_folder(spark, "flights_shared_view")
+    db = create_database(spark, fresh_name("flights_db"), location=f"{work}/warehouse")
+    return shared_sql_view(spark, _flights(spark, folder), "SFO", f"{db}.departures", fresh_name("sfo_departures"))
 
 
 def flights_readable_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,139 +529,3 @@ def flights_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Departures saved as a managed table in a new database and read back by name."""
     work = run_folder(spark, "flights_catalog")
     return catalog_tables(spark, _flights(spark, folder), fresh_name("flights_db"), f"{work}/warehouse")
-
-
-# ---------------------------------------------------------------- expected-result SQL
-# DuckDB SQL over views named flight_delays and airport_codes.
-
-_SLICE_SQL = "origin = 'SEA' AND destination = 'SFO' AND date LIKE '01010%' AND delay > 0"
-
-ROUTE_SLICE_SQL = f"SELECT * FROM flight_delays WHERE {_SLICE_SQL}"
-
-UNION_SLICE_SQL = f"""
-SELECT * FROM (
-  SELECT * FROM flight_delays
-  UNION ALL
-  SELECT * FROM flight_delays WHERE {_SLICE_SQL}
-) WHERE {_SLICE_SQL}
-"""
-
-STATUS_SQL = f"""
-SELECT date, distance, origin, destination,
-       CASE WHEN delay <= 10 THEN 'On-time' ELSE 'Delayed' END AS flight_status
-FROM flight_delays WHERE {_SLICE_SQL}
-"""
-
-LONG_HAUL_SQL = """
-SELECT distance, origin, destination FROM flight_delays WHERE distance > 1000
-ORDER BY distance DESC, origin NULLS FIRST, destination NULLS FIRST LIMIT 10
-"""
-
-_DATE_FM_SQL = """CASE WHEN length(date) >= 8 THEN substr(date, 1, 2) || '/' || substr(date, 3, 2)
-  || ' ' || substr(date, 5, 2) || ':' || substr(date, 7, 2) END"""
-
-ROUTE_DELAYS_SQL = f"""
-SELECT {_DATE_FM_SQL} AS date_fm, delay, origin, destination FROM flight_delays
-WHERE origin = 'SFO' AND destination = 'ORD' AND delay > 120
-ORDER BY delay DESC, date_fm NULLS FIRST LIMIT 20
-"""
-
-_DELAY_CLASS_SQL = """CASE
-  WHEN delay > 360 THEN 'Very Long Delays'
-  WHEN delay > 120 AND delay < 360 THEN 'Long Delays '
-  WHEN delay > 60 AND delay < 120 THEN 'Short Delays'
-  WHEN delay > 0 AND delay < 60 THEN 'Tolerable Delays'
-  ELSE 'No Delays' END"""
-
-DELAY_LABELS_SQL = f"SELECT delay, origin, destination, {_DELAY_CLASS_SQL} AS Flight_Delays FROM flight_delays"
-
-DELAY_CLASSES_SQL = f"""
-SELECT delay, origin, destination, {_DELAY_CLASS_SQL} AS Flight_Delays FROM flight_delays
-ORDER BY origin ASC NULLS FIRST, delay DESC NULLS LAST, destination NULLS FIRST LIMIT 10
-"""
-
-_MONTH_SQL = (
-    "CASE WHEN regexp_full_match(substr(date, 1, 2), '[+-]?[0-9]+') "
-    "THEN TRY_CAST(substr(date, 1, 2) AS INTEGER) END"
-)
-
-MONTH_DELAYS_SQL = f"SELECT destination, {_MONTH_SQL} AS month, delay FROM flight_delays WHERE origin = 'SEA'"
-
-
-def _avg_sql(m: int) -> str:
-    s = f"sum(delay) FILTER (WHERE month = {m})"
-    n = f"count(delay) FILTER (WHERE month = {m})"
-    mag = f"(abs({s}) * 200 + {n}) // ({n} * 2)"
-    return (
-        f"CASE WHEN {n} > 0 AND {mag} < 10000 THEN "
-        f"CAST(CAST(sign({s}) * {mag} AS DECIMAL(18,0)) / 100 AS DECIMAL(4,2)) END"
-    )
-
-
-MONTH_PIVOT_SQL = f"""
-SELECT destination,
-  {_avg_sql(1)} AS JAN_AvgDelay, max(delay) FILTER (WHERE month = 1) AS JAN_MaxDelay,
-  {_avg_sql(2)} AS FEB_AvgDelay, max(delay) FILTER (WHERE month = 2) AS FEB_MaxDelay
-FROM ({MONTH_DELAYS_SQL}) GROUP BY destination ORDER BY destination ASC NULLS FIRST
-"""
-
-ROUTE_TOTALS_SQL = """
-SELECT origin, destination, CAST(sum(delay) AS BIGINT) AS TotalDelays FROM flight_delays
-WHERE origin IN ('SEA', 'SFO', 'JFK') AND destination IN ('SEA', 'SFO', 'JFK', 'DEN', 'ORD', 'LAX', 'ATL')
-GROUP BY origin, destination
-"""
-
-WORST_ROUTES_SQL = f"""
-SELECT origin, destination, TotalDelays, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT *, dense_rank() OVER (PARTITION BY origin ORDER BY TotalDelays DESC NULLS LAST) AS rank
-  FROM ({ROUTE_TOTALS_SQL})
-) WHERE rank <= 3
-"""
-
-WITH_AIRPORT_SQL = f"""
-SELECT a.City, a.State, f.date, f.delay, f.distance, f.destination
-FROM flight_delays f JOIN airport_codes a ON f.origin = a.IATA
-WHERE {_SLICE_SQL.replace('origin', 'f.origin').replace('destination', 'f.destination')}
-"""
-
-AIRPORT_LEFT_SQL = """
-SELECT f.date, f.delay, f.distance, f.origin, f.destination, a.City, a.State
-FROM flight_delays f LEFT JOIN airport_codes a ON f.origin = a.IATA
-"""
-
-AIRPORT_RIGHT_SQL = """
-SELECT f.date, f.delay, f.distance, f.origin, f.destination, a.City, a.State, a.IATA
-FROM flight_delays f RIGHT JOIN airport_codes a ON f.origin = a.IATA
-"""
-
-AIRPORT_FULL_SQL = """
-SELECT f.date, f.delay, f.distance, f.origin, f.destination, a.City, a.State, a.IATA
-FROM flight_delays f FULL JOIN airport_codes a ON f.origin = a.IATA
-"""
-
-KNOWN_AIRPORT_SQL = """
-SELECT * FROM flight_delays f WHERE EXISTS (SELECT 1 FROM airport_codes a WHERE a.IATA = f.origin)
-"""
-
-UNKNOWN_AIRPORT_SQL = """
-SELECT * FROM flight_delays f WHERE NOT EXISTS (SELECT 1 FROM airport_codes a WHERE a.IATA = f.origin)
-"""
-
-UNSERVED_ROUTES_SQL = """
-WITH codes AS (SELECT DISTINCT IATA FROM airport_codes WHERE IATA IS NOT NULL)
-SELECT o.IATA AS origin, d.IATA AS destination FROM codes o, codes d
-WHERE o.IATA <> d.IATA AND NOT EXISTS (
-  SELECT 1 FROM flight_delays f WHERE f.origin = o.IATA AND f.destination = d.IATA)
-"""
-
-READABLE_DATE_SQL = f"SELECT *, {_DATE_FM_SQL} AS date_fm FROM flight_delays"
-
-DISTANCE_CUBED_SQL = """
-SELECT distance, CAST(distance AS BIGINT) * distance * distance AS distance_cubed FROM flight_delays
-"""
-
-FROM_ORIGIN_SQL = "SELECT date, delay, origin, destination FROM flight_delays WHERE origin = 'SFO'"
-
-FROM_ORIGIN_TEMP_SQL = "SELECT date, delay, origin, destination FROM flight_delays WHERE origin = 'JFK'"
-
-ALL_FLIGHTS_SQL = "SELECT date, delay, distance, origin, destination FROM flight_delays"

@@ -86,46 +86,3 @@ def temps_mean(spark: SparkSession, folder: str) -> DataFrame:
 def temps_mean_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
     """Integer mean of each series in Fahrenheit (offset 32)."""
     return mean_fahrenheit(load(spark, folder, TABLE))
-
-
-# ---------------------------------------------------------------- expected-result SQL
-# DuckDB SQL over a view named temperature_series. Integer division truncating
-# toward zero is written with trunc on an exact rational quotient.
-
-FAHRENHEIT_SQL = """
-SELECT series_id, celsius,
-  list_transform(celsius, lambda t: CASE WHEN t IS NULL THEN NULL
-      ELSE CAST(trunc((t::BIGINT * 9) / 5) AS BIGINT) + 31 END) AS Fahrenheit
-FROM temperature_series
-"""
-
-HIGH_SQL = """
-SELECT series_id, celsius, list_filter(celsius, lambda t: t > 38) AS High FROM temperature_series
-"""
-
-HAS_VALUE_SQL = """
-SELECT series_id, celsius,
-  CASE WHEN celsius IS NULL THEN NULL
-       WHEN list_contains(celsius, 38) THEN true
-       WHEN list_count(celsius) < len(celsius) THEN NULL
-       ELSE false END AS threshold
-FROM temperature_series
-"""
-
-SUM_SQL = """
-SELECT series_id, celsius,
-  CASE WHEN celsius IS NULL THEN NULL
-       WHEN list_count(celsius) < len(celsius) THEN NULL
-       ELSE coalesce(CAST(list_sum(celsius) AS BIGINT), 0) END AS Sum
-FROM temperature_series
-"""
-
-_MEAN = """CASE WHEN celsius IS NULL OR len(celsius) = 0 OR list_count(celsius) < len(celsius) THEN NULL
-  ELSE CAST(trunc(CAST(list_sum(celsius) AS HUGEINT) / len(celsius)) AS BIGINT) END"""
-
-MEAN_SQL = f"SELECT series_id, celsius, {_MEAN} AS avgCelsius FROM temperature_series"
-
-MEAN_FAHRENHEIT_SQL = f"""
-SELECT series_id, celsius, CAST(trunc(({_MEAN}) * 9 / 5) AS BIGINT) + 32 AS avgFhanrenheit
-FROM temperature_series
-"""

@@ -11,20 +11,13 @@ from pyspark.sql import SparkSession
 AVRO_SHORT_NAME = "avro"
 AVRO_CLASS_NAME = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_resolved: dict[int, str] = {}
-
 
 def avro_format(spark: SparkSession) -> str:
     """The format name under which this session can read and write Avro."""
-    key = id(spark)
-    if key not in _resolved:
-        name = AVRO_CLASS_NAME
-        try:
-            # Resolving the short name needs no files: an empty, schema-only read
-            # fails at once when the short name is not registered.
-            spark.read.format(AVRO_SHORT_NAME).schema("x INT").load([]).schema
-            name = AVRO_SHORT_NAME
-        except Exception:
-            name = AVRO_CLASS_NAME
-        _resolved[key] = name
-    return _resolved[key]
+    try:
+        # Resolving the short name needs no files: an empty, schema-only read
+        # fails at once when the short name is not registered.
+        spark.read.format(AVRO_SHORT_NAME).schema("x INT").load([]).schema
+    except Exception:
+        return AVRO_CLASS_NAME
+    return AVRO_SHORT_NAME

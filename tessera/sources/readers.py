@@ -7,7 +7,7 @@ inference costs an extra pass over the files (or over a sample of them).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.sources.formats import avro_format
 
@@ -30,6 +30,7 @@ def read_csv(
     sep: str = ",",
     infer: bool | None = None,
     empty_text: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """CSV files with a header line.
 
@@ -38,8 +39,10 @@ def read_csv(
     inferred from all rows (``infer`` defaults to True then).
     With ``empty_text`` an empty field is NULL but a quoted empty field is
     empty text, so files written from a table read back into equal rows.
+    ``multi_line`` reads line breaks inside quoted text; Spark then reads each
+    file in one task.
     """
-    reader = spark.read.option("header", header).option("sep", sep)
+    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", multi_line)
     if empty_text:
         reader = reader.option("nullValue", NULL_MARKER)
     if schema is not None:
@@ -59,20 +62,30 @@ def read_csv_strings(
 
 
 def read_csv_sampled(
-    spark: SparkSession, path: str | list[str], ratio: float, header: bool = True, empty_text: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    ratio: float,
+    header: bool = True,
+    empty_text: bool = True,
+    text_columns: tuple[str, ...] = (),
+    unparsed: str = "unparsed",
 ) -> DataFrame:
     """CSV whose column types are inferred from a sampled fraction of the rows.
 
-    A sampling ratio only means something with inference on, so it is turned
-    on here. The inference pass reads ``ratio`` of the rows instead of all.
+    A later line may hold a value that its column's sampled type cannot. Such a
+    line is kept whole in the extra column ``unparsed``, which is NULL for all
+    others. ``text_columns`` stay text, so codes keep their leading zeros.
     ``empty_text`` is as in :func:`read_csv`.
     """
     if not 0.0 < ratio <= 1.0:
         raise ValueError(f"sampling ratio must lie in (0, 1], got {ratio}")
-    reader = spark.read.option("header", header).option("inferSchema", True).option("samplingRatio", ratio)
+    reader = spark.read.option("header", header)
     if empty_text:
         reader = reader.option("nullValue", NULL_MARKER)
-    return reader.csv(path)
+    sampled = reader.option("inferSchema", True).option("samplingRatio", ratio).csv(path).schema
+    fields = [StructField(f.name, StringType() if f.name in text_columns else f.dataType) for f in sampled]
+    schema = StructType([*fields, StructField(unparsed, StringType())])
+    return reader.option("inferSchema", False).option("columnNameOfCorruptRecord", unparsed).schema(schema).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str | list[str]) -> DataFrame:

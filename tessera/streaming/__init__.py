@@ -10,8 +10,8 @@ from tessera.streaming.fire_calls import (
     daily_counts,
     ingest_prepared,
     run_until_caught_up,
-    stored_type_counts,
+    stored_counts,
     type_counts,
 )
 
-__all__ = ["daily_counts", "ingest_prepared", "run_until_caught_up", "stored_type_counts", "type_counts"]
+__all__ = ["daily_counts", "ingest_prepared", "run_until_caught_up", "stored_counts", "type_counts"]

@@ -6,15 +6,14 @@ micro-batch's files to a log in the table folder, and the source records the
 files of each batch in the checkpoint, so after a restart neither a file nor
 a batch is counted twice; readers of the table see committed batches only.
 
-``type_counts`` keeps a running count of rows per call type. Counts live in
-the query's state store (checkpointed with it). Every micro-batch writes a
-snapshot of all counts into its own folder ``batch_id=<n>``; replaying a
-batch after a failure rewrites that folder with the same rows, and readers
-take the newest snapshot, so an earlier one is never overwritten under them.
-
-``daily_counts`` counts rows per incident day with an event-time watermark:
-rows later than the allowed lateness are dropped, each day is appended once
-it closes, and closed days leave the state store.
+``type_counts`` and ``daily_counts`` keep running counts per call type and per
+incident day. Counts live in the query's state store, checkpointed with it, and
+a row counts however late it arrives. Every micro-batch writes all counts as one
+file that replaces the oldest of a few snapshots, so a reader of the newest one
+never sees it change or half written.
+
+Files are read whatever their age. Spark remembers the path of every file read,
+so the driver's memory grows with their number.
 """
 
 from __future__ import annotations
@@ -30,9 +29,14 @@ from tessera.sources.readers import NULL_MARKER, read_parquet
 # repeats at most one batch of work.
 DEFAULT_FILES_PER_BATCH = 1000
 
+# Snapshots of running counts that are kept.
+SNAPSHOTS = 3
+
 
 def _arriving_calls(spark: SparkSession, incoming: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(FIRE_CALLS_DDL).option("header", True).option("nullValue", NULL_MARKER)
+    # By default, files a week older than the newest one would be passed over.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(incoming)
@@ -67,6 +71,19 @@ def ingest_prepared(
     return _trigger(writer, once, interval).start(table_path)
 
 
+def _keep_counts(counts: DataFrame, counts_path: str, checkpoint: str, once: bool, interval: str) -> StreamingQuery:
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+        rows.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/snapshot={batch_id % SNAPSHOTS}")
+
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_snapshot)
+    )
+    return _trigger(writer, once, interval).start()
+
+
 def type_counts(
     spark: SparkSession,
     incoming: str,
@@ -76,57 +93,29 @@ def type_counts(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Start keeping the number of rows per non-NULL call type of the CSV
-    files arriving in ``incoming``; each micro-batch writes a Parquet
-    snapshot of all current counts to ``<counts_path>/batch_id=<n>``."""
+    """Start keeping the number of rows per non-NULL call type of the CSV files
+    arriving in ``incoming``; read it with :func:`stored_counts`."""
     calls = _arriving_calls(spark, incoming, max_files_per_trigger)
     counts = calls.where(F.col("CallType").isNotNull()).groupBy("CallType").agg(F.count(F.lit(1)).alias("count"))
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/batch_id={batch_id}")
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_snapshot)
-    )
-    return _trigger(writer, once, interval).start()
+    return _keep_counts(counts, counts_path, checkpoint, once, interval)
 
 
 def daily_counts(
     spark: SparkSession,
     incoming: str,
-    table_path: str,
+    counts_path: str,
     checkpoint: str,
-    lateness: str = "2 days",
     once: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Start appending, per incident day, the number of call rows of the CSV
-    files arriving in ``incoming`` to the Parquet table at ``table_path``.
-
-    The incident date is event time with a watermark ``lateness`` behind the
-    latest date seen: a row up to ``lateness`` older than that still counts
-    for its day; an older one is dropped. A day's row is appended once, when
-    the watermark passes the end of the day, and its state is then freed, so
-    state holds only the days still open. Rows without a parseable date
-    belong to no day.
-    """
+    """Start keeping the number of rows per incident day of the CSV files
+    arriving in ``incoming``; read it with :func:`stored_counts`. State is one
+    number per day. Rows without a readable date belong to no day."""
     calls = _arriving_calls(spark, incoming, max_files_per_trigger)
-    dated = calls.select(incident_date().alias("IncidentDate")).where(F.col("IncidentDate").isNotNull())
-    counts = (
-        dated.withWatermark("IncidentDate", lateness)
-        .groupBy(F.window("IncidentDate", "1 day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("day.start").alias("day"), "count")
-    )
-    writer = (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, once, interval).start(table_path)
+    days = calls.select(incident_date().cast("date").alias("day")).where(F.col("day").isNotNull())
+    counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("count"))
+    return _keep_counts(counts, counts_path, checkpoint, once, interval)
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
@@ -141,12 +130,8 @@ def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = N
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def stored_type_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The newest committed snapshot of counts per call type.
-
-    Snapshots are partitions ``batch_id=<n>``; the newest is found by a
-    scalar subquery, which also prunes the scan to that one partition.
-    """
+def stored_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The newest snapshot of running counts."""
     snapshots = read_parquet(spark, counts_path)
     newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id", "snapshot")

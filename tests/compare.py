@@ -39,11 +39,3 @@ def assert_same_rows(actual, expected) -> None:
         only_a = list((a - e).items())[:5]
         only_e = list((e - a).items())[:5]
         raise AssertionError(f"rows differ: only in result {only_a}; only expected {only_e}")
-
-
-def assert_top_k(actual, full, key_index: int, k: int) -> None:
-    """``actual`` is a valid top ``k`` of ``full`` by descending ``key_index``:
-    right size, right multiset of keys, and every row taken from ``full``."""
-    ranked = sorted((r[key_index] for r in full), reverse=True)[:k]
-    assert sorted((r[key_index] for r in actual), reverse=True) == ranked
-    assert not (bag(actual) - bag(full)), "a returned row is not in the full result"

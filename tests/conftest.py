@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the input tables, and DuckDB.
+"""Shared fixtures: one local Spark session and the input tables.
 
 The folder holding the input tables at each scale (``sf0.001``, ``sf0.01``,
 ``sf0.1``) and the small ``odd`` copy is named by the environment variable
@@ -10,20 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "fire_calls",
-    "flight_delays",
-    "airport_codes",
-    "candy_counts",
-    "temperature_series",
-    "novel_lines",
-)
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -66,14 +55,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch() -> str:
     """A new scratch folder for one test."""

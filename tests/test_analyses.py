@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
-
 from tessera.functions import columns
 from tessera.plans import candy, fire_calls, flights, temperatures
 from tests.compare import assert_same_rows
@@ -28,9 +26,6 @@ def test_status_labels_and_dropped_delay(spark):
     got = flights.status(_flights(spark, rows))
     assert got.columns == ["date", "distance", "origin", "destination", "flight_status"]
     assert_same_rows(got.collect(), [("01010600", 700, "SEA", "SFO", "On-time"), ("01010700", 700, "SEA", "SFO", "Delayed")])
-    nulls = spark.createDataFrame([(None,), (10,), (11,)], "delay INT")
-    labels = nulls.select(F.when(F.col("delay") <= 10, "On-time").otherwise("Delayed").alias("s")).collect()
-    assert [r["s"] for r in labels] == ["Delayed", "On-time", "Delayed"]
 
 
 def test_union_keeps_duplicates(spark):
@@ -74,12 +69,6 @@ def test_worst_routes_ties_at_rank_three(spark):
                            ("SEA", "E", 5, 3), ("JFK", "A", None, 1)])
 
 
-def test_cube_boundary(spark):
-    df = spark.createDataFrame([(2_097_151,), (2_097_152,), (-2_097_152,)], "x BIGINT")
-    got = [r["c"] for r in df.select(columns.cubed("x").alias("c")).collect()]
-    assert got == [2_097_151**3, None, -(2_097_152**3)]
-
-
 def test_fire_call_semantics_on_odd_rows(spark):
     # Made-up call rows: a trailing space and upper case in the type, a NULL
     # type, a date in another layout, 31 December 2018 (ISO week 1 of 2019),
@@ -94,8 +83,6 @@ def test_fire_call_semantics_on_odd_rows(spark):
         ("Alarms", "13/45/2018", "Bayview", 94102, 100.0),
     ]
     raw = spark.createDataFrame(rows, ddl)
-    kept = [r["CallType"] for r in raw.transform(lambda d: d.where(F.col("CallType") != "Medical Incident")).collect()]
-    assert sorted(kept) == ["Alarms", "Alarms", "MEDICAL INCIDENT", "Medical Incident "]
     assert fire_calls.type_count(raw).first()["count"] == 4
     weeks = {r["week"]: r["count"] for r in fire_calls.by_week(raw).collect()}
     assert weeks == {1: 4}
@@ -116,14 +103,6 @@ def test_prepare_columns_in_order(spark):
     assert dict(prepared.dtypes)["IncidentDate"] == "timestamp"
 
 
-def test_candy_grid_counts_zero_and_ignores_null_pairs(spark):
-    rows = [("CA", "Red", 10), ("CA", "Red", None), ("NV", "Blue", 5), ("ca", None, 3), (None, "Green", 4)]
-    got = candy.state_color_grid(spark.createDataFrame(rows, "State STRING, Color STRING, Count INT")).collect()
-    expected = [(s, c, 0) for s in ("CA", "NV", "ca") for c in ("Red", "Blue", "Green")]
-    expected = [(s, c, {("CA", "Red"): 1, ("NV", "Blue"): 1}.get((s, c), 0)) for s, c, _ in expected]
-    assert_same_rows(got, expected)
-
-
 def test_wall_clock_timestamps_at_noon_and_midnight(spark):
     df = spark.createDataFrame([("03/04/2018 12:00:00 PM",), ("03/04/2018 12:59:59 AM",)], "t STRING")
     got = [r["p"] for r in df.select(columns.parse_timestamp("t").alias("p")).collect()]

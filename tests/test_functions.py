@@ -72,12 +72,12 @@ def test_digits_to_int(spark):
 
 
 def test_cubed_is_null_on_overflow(spark):
-    df = spark.range(1, 9).union(spark.createDataFrame([(3_000_000,), (None,)], "id BIGINT"))
-    got = dict(df.select("id", columns.cubed("id").alias("c")).collect())
-    assert [got[i] for i in range(1, 9)] == [i**3 for i in range(1, 9)]
-    assert got[3_000_000] is None and got[None] is None
     columns.register_sql_function(spark, "cubed", "x BIGINT", "BIGINT", columns.CUBED_SQL)
-    assert spark.sql("SELECT cubed(4) AS r").first()["r"] == 64
+    values = [*range(1, 9), 2_097_151, 2_097_152, -2_097_152, 3_000_000, None]
+    df = spark.createDataFrame([(v,) for v in values], "id BIGINT")
+    got = dict(df.selectExpr("id", "cubed(id)").collect())
+    exact = {v: v**3 for v in values if v is not None and -(2**63) <= v**3 < 2**63}
+    assert got == {v: exact.get(v) for v in values}
 
 
 def test_shorten_counts_code_points(spark):

@@ -4,26 +4,22 @@ from __future__ import annotations
 
 import contextlib
 import io
-import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import (
-    broadcast_if_small,
-    distinct_rows,
     frequency,
     hot_keys,
+    is_small,
     labelled_pivot,
     lookup_join,
     lookup_outer_join,
-    pair_grid,
     preview,
     salted_join,
     top_k,
     top_n_per_group,
 )
-from tessera.operators.guards import TooLarge, ensure_at_most
 from tests.compare import assert_same_rows
 
 FACTS = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4), (" a", 5)]
@@ -57,7 +53,7 @@ def _brute(how):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_matches_brute_force(facts, lookup, how):
-    got = lookup_join(facts, lookup, F.col("k") == F.col("key"), how)
+    got = lookup_join(facts, lookup, "k", "key", how)
     assert_same_rows(got.collect(), _brute(how))
 
 
@@ -70,15 +66,14 @@ def test_lookup_outer_join_matches_brute_force(facts, lookup, how, max_rows):
 
 
 def test_semi_and_anti_split_the_facts(facts, lookup):
-    on = F.col("k") == F.col("key")
-    semi = lookup_join(facts, lookup, on, "semi").collect()
-    anti = lookup_join(facts, lookup, on, "anti").collect()
+    semi = lookup_join(facts, lookup, "k", "key", "semi").collect()
+    anti = lookup_join(facts, lookup, "k", "key", "anti").collect()
     assert_same_rows(semi, [("a", 1), ("a", 1), ("b", 2)])
     assert_same_rows(anti, [(None, 3), ("c", 4), (" a", 5)])
 
 
 def test_small_lookup_is_broadcast(facts, lookup):
-    plan = lookup_join(facts, lookup, F.col("k") == F.col("key"), "left")
+    plan = lookup_join(facts, lookup, "k", "key", "left")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         plan.explain()
@@ -86,12 +81,6 @@ def test_small_lookup_is_broadcast(facts, lookup):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-def test_guard_rejects_large_side(spark):
-    with pytest.raises(TooLarge):
-        ensure_at_most(spark.range(11), 10, "ids")
-    assert ensure_at_most(spark.range(10), 10, "ids").count() == 10
-
-
 def test_top_n_per_group_keeps_ties(spark):
     df = spark.createDataFrame(
         [("x", "p", 9), ("x", "q", 9), ("x", "r", 5), ("x", "s", 4), ("x", "t", 1), ("y", "p", None), ("y", "q", 3)],
@@ -118,15 +107,6 @@ def test_labelled_pivot_names_and_missing_cells(spark):
     assert rows == {"d1": (10, 1, 20, 1), "d2": (5, 1, None, None), "d3": (None, None, None, None), None: (1, 1, None, None)}
 
 
-def test_pair_grid_is_every_pairing_of_distinct_values(spark):
-    rows = [("CA", "Red"), ("CA", "Red"), ("ca", None), (None, "Blue"), ("NV", "Blue ")]
-    df = spark.createDataFrame(rows, "s STRING, c STRING")
-    got = pair_grid(df, "s", "c").collect()
-    states = {"CA", "ca", "NV"}
-    colors = {"Red", "Blue", "Blue "}
-    assert_same_rows(got, list(itertools.product(states, colors)))
-
-
 def test_frequency_counts_null_as_a_group(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,)], "k STRING")
     assert_same_rows(frequency(df, "k").collect(), [("a", 2), (None, 1)])
@@ -175,7 +155,7 @@ def test_outer_join_beyond_broadcast_bound_equals_plain_join(spark, how):
 
 def test_lookup_join_beyond_bound_salts_hot_keys(spark):
     facts, lookup = _skewed(spark)
-    got = lookup_join(facts, lookup, F.col("k") == F.col("key"), "left", max_lookup_rows=1, fact_key="k", lookup_key="key")
+    got = lookup_join(facts, lookup, "k", "key", "left", max_lookup_rows=1)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         got.explain()
@@ -183,16 +163,29 @@ def test_lookup_join_beyond_bound_salts_hot_keys(spark):
     assert_same_rows(got.collect(), facts.join(lookup, facts["k"] == lookup["key"], "left").collect())
 
 
-def test_broadcast_if_small_marks_only_small_sides(spark):
-    small, large = spark.range(5), spark.range(50)
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    for side, expected in ((broadcast_if_small(small, 10), True), (broadcast_if_small(large, 10), False)):
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            facts.join(side, facts["k"] == side["id"]).explain(mode="extended")
-        assert ("broadcast" in out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]) is expected
-
-
-def test_distinct_rows_keeps_null_as_a_value(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("a", None)], "k STRING, v INT")
-    assert_same_rows(distinct_rows(df, "k", "v").collect(), [("a", 1), (None, 1), ("a", None)])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_join_gives_the_same_rows_at_every_size(spark, how):
+    facts, lookup = _skewed(spark)
+    small = lookup_join(facts, lookup, "k", "key", how)
+    assert_same_rows(lookup_join(facts, lookup, "k", "key", how, max_lookup_rows=1).collect(), small.collect())
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_rows_without_a_key_are_spread_over_tasks(spark, how):
+    facts = spark.range(20_000).selectExpr("if(id % 10 = 0, cast(id as string), null) as k", "id as v")
+    lookup = spark.createDataFrame([("10", "x")], "key STRING, name STRING")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(facts, lookup, "k", "key", how, hot=[])
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_small_means_few_rows_and_few_bytes(spark):
+    wide = spark.range(20).selectExpr("repeat('x', 1000) as text")
+    assert is_small(wide, 20, 30_000) and not is_small(wide, 19, 30_000) and not is_small(wide, 20, 10_000)
+    assert is_small(wide.limit(0))

@@ -4,13 +4,14 @@ restart after every wave."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
 from pyspark.sql import functions as F
 
 from tessera.plans import fire_calls
 from tessera.sources.writers import write_csv
-from tessera.streaming import daily_counts, ingest_prepared, run_until_caught_up, stored_type_counts, type_counts
+from tessera.streaming import daily_counts, ingest_prepared, run_until_caught_up, stored_counts, type_counts
 from tests.compare import assert_same_rows
 
 
@@ -39,7 +40,7 @@ def test_type_counts_survive_restarts(spark, scratch, sf0001):
             write_csv(wave, incoming, mode="append", header=True, keep_spaces=True)
         run_until_caught_up(type_counts(spark, incoming, counts, checkpoint), 600)
     expected = raw.where(F.col("CallType").isNotNull()).groupBy("CallType").count()
-    assert_same_rows(stored_type_counts(spark, counts).collect(), expected.collect())
+    assert_same_rows(stored_counts(spark, counts).collect(), expected.collect())
 
 
 def test_prepared_timestamps_are_wall_clock(spark):
@@ -80,27 +81,35 @@ def test_ingest_keeps_empty_text_apart_from_null(spark, scratch):
     assert got == {1: "", 2: None}
 
 
-def test_daily_counts_keep_rows_within_lateness_and_drop_older(spark, scratch):
+def _calls(spark, rows):
+    """Made-up call rows that carry only a type and a call date."""
     names = [f.split(" ")[0] for f in fire_calls.FIRE_CALLS_DDL.split(", ")]
-
-    def calls(dates):
-        # Made-up call rows that carry only a number and a call date.
-        rows = [tuple({**dict.fromkeys(names), "CallNumber": i, "CallDate": d}[n] for n in names) for i, d in enumerate(dates)]
-        return spark.createDataFrame(rows, fire_calls.FIRE_CALLS_DDL).coalesce(1)
-
-    incoming, table, checkpoint = f"{scratch}/in", f"{scratch}/t", f"{scratch}/c"
-    write_csv(calls(["01/01/2018", "01/01/2018", "01/02/2018", "01/03/2018", "01/05/2018", "2018-01-04"]),
-              incoming, mode="append", header=True, keep_spaces=True)
-    run_until_caught_up(daily_counts(spark, incoming, table, checkpoint, lateness="2 days"), 600)
-    def day(d):
-        return dt.datetime(2018, 1, d)
-
-    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [(day(1), 2), (day(2), 1)]
-    # 1 January is now older than the watermark (3 January) and is dropped;
-    # 4 January is within the lateness and counts; 10 January moves the
-    # watermark to 8 January, which closes 3, 4 and 5 January.
-    write_csv(calls(["01/01/2018", "01/04/2018", "01/10/2018"]), incoming, mode="append", header=True, keep_spaces=True)
-    run_until_caught_up(daily_counts(spark, incoming, table, checkpoint, lateness="2 days"), 600)
-    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [
-        (day(1), 2), (day(2), 1), (day(3), 1), (day(4), 1), (day(5), 1)
-    ]
+    full = [tuple({**dict.fromkeys(names), "CallNumber": i, "CallType": t, "CallDate": d}[n] for n in names) for i, (t, d) in enumerate(rows)]
+    return spark.createDataFrame(full, fire_calls.FIRE_CALLS_DDL).coalesce(1)
+
+
+def test_files_with_old_dates_are_read(spark, scratch):
+    incoming = f"{scratch}/in"
+    jobs = {"ingest": ingest_prepared, "types": type_counts, "days": daily_counts}
+    for wave in range(2):
+        before = set(os.listdir(incoming)) if wave else set()
+        write_csv(_calls(spark, [("Alarms", "01/02/2018")] * 3), incoming, mode="append", header=True, keep_spaces=True)
+        if wave:
+            month_ago = time.time() - 30 * 86_400
+            for name in set(os.listdir(incoming)) - before:
+                os.utime(f"{incoming}/{name}", (month_ago, month_ago))
+        for name, job in jobs.items():
+            run_until_caught_up(job(spark, incoming, f"{scratch}/{name}", f"{scratch}/{name}-progress"))
+    assert spark.read.parquet(f"{scratch}/ingest").count() == 6
+    assert [tuple(r) for r in stored_counts(spark, f"{scratch}/types").collect()] == [("Alarms", 6)]
+    assert [tuple(r) for r in stored_counts(spark, f"{scratch}/days").collect()] == [(dt.date(2018, 1, 2), 6)]
+
+
+def test_daily_counts_are_exact_in_any_order_and_keep_few_snapshots(spark, scratch):
+    incoming, counts = f"{scratch}/in", f"{scratch}/counts"
+    for day in ("12/31/2018", "01/01/2001", "2018-03-04", "06/15/2010", "01/01/2001", "12/31/2018"):
+        write_csv(_calls(spark, [("x", day), (None, day)]), incoming, mode="append", header=True, keep_spaces=True)
+    run_until_caught_up(daily_counts(spark, incoming, counts, f"{scratch}/progress", max_files_per_trigger=1))
+    got = {r["day"]: r["count"] for r in stored_counts(spark, counts).collect()}
+    assert got == {dt.date(2018, 12, 31): 4, dt.date(2001, 1, 1): 4, dt.date(2010, 6, 15): 2}
+    assert len([f for f in os.listdir(counts) if f.startswith("snapshot=")]) == 3
