@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.filters import bloom_filter, may_hold
 from tessera.llm.tables import id_and_text, join_on, load, map_rows, stored, text_bytes
 from tessera.llm.words import run_hashes, word_hashes, words_of
 
@@ -28,9 +29,6 @@ WINDOW = 13
 GRAM = 5
 GROUP = WINDOW - GRAM + 1
 
-# Bits of the Bloom filter; 2**26 bits are 8 MB on the driver and in each worker.
-FILTER_BITS = 1 << 26
-
 # A document is contaminated when at least one in so many of its words is hit.
 CONTAMINATED_ONE_IN = 20
 
@@ -85,38 +83,19 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     return map_rows(rows, windows, schema).dropDuplicates(["item", "passage"])
 
 
-def bloom_filter(windows: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit array holding every hash of the windows. Spark merges hashes into
-    64-bit words first, so at most ``bits / 64`` rows reach the driver."""
-    hashes = windows.select(F.explode("hashes").alias("hash"))
-    cells = hashes.select(F.pmod("hash", F.lit(bits)).alias("bit")).select(
-        F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, int(bit & 63))").alias("value")
-    )
-    found = cells.groupBy("cell").agg(F.bit_or("value").alias("value")).toArrow()
-    table = np.zeros(bits // 64, np.uint64)
-    table[found["cell"].to_numpy()] = found["value"].to_numpy().view(np.uint64)
-    return table
-
-
-def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    # The same remainder as pmod gives for the signed value, as the size is a power of two.
-    bit = hashes & np.uint64(len(table) * 64 - 1)
-    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-
-
 def candidate_windows(words: list[bytes], table: np.ndarray, short: list[int]) -> Iterator[tuple[int, int]]:
     """Start and length of the document windows that may be in the benchmark."""
     hashes = word_hashes(words)
     grams = run_hashes(hashes, GRAM)
     hits = fingerprint_positions(grams)
-    hits = hits[_holds(table, grams[hits])]
+    hits = hits[may_hold(table, grams[hits])]
     if len(hits):
         starts = np.unique((hits[:, None] - np.arange(GROUP)).ravel())
         starts = starts[(starts >= 0) & (starts <= len(words) - WINDOW)]
-        for start in starts[_holds(table, run_hashes(hashes, WINDOW, starts))].tolist():
+        for start in starts[may_hold(table, run_hashes(hashes, WINDOW, starts))].tolist():
             yield start, WINDOW
     for length in short:
-        for start in np.flatnonzero(_holds(table, run_hashes(hashes, length))).tolist():
+        for start in np.flatnonzero(may_hold(table, run_hashes(hashes, length))).tolist():
             yield start, length
 
 
@@ -138,7 +117,7 @@ def contamination(
     windows = stored(benchmark_windows(benchmark, item_id_col, item_text_col), "benchmark-windows")
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]
     short = sorted(n for n in lengths if n < WINDOW)
-    table = docs.sparkSession.sparkContext.broadcast(bloom_filter(windows))
+    table = docs.sparkSession.sparkContext.broadcast(bloom_filter(windows.select(F.explode("hashes").alias("hash"))))
 
     def scan(batch: pa.RecordBatch) -> pa.Table:
         counts, found = [], []

@@ -4,6 +4,10 @@ A document is the set of its five-word shingles. Each of many random hash
 functions orders all shingles anew, and the fingerprint keeps which one comes
 first under each. Two fingerprints agree in about as many places as their
 documents have shingles in common, relative to all shingles of both.
+
+Near-duplicates are found from fingerprints: documents that agree on a whole
+band of neighbouring places are candidates. The shingles of candidates are then
+compared exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +21,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import id_and_text, load, map_rows, text_bytes
+from tessera.llm.components import connected_components
+from tessera.llm.filters import bloom_filter, may_hold
+from tessera.llm.tables import groups, id_and_text, join_on, load, map_rows, stored, text_bytes
 from tessera.llm.words import run_hashes, word_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -28,6 +34,15 @@ _RANDOM = np.random.default_rng(20240229)
 MULTIPLIERS = _RANDOM.integers(0, 1 << 31, (HASHES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = _RANDOM.integers(0, 1 << 32, (HASHES, 1), np.uint32)
 
+# Documents that share this part of all their shingles are near-duplicates.
+SIMILAR = 0.8
+
+# 16 bands of 4 places: of the pairs at that similarity 99.98 % share a band.
+BANDS, PLACES = 16, 4
+
+# Candidates are compared in cells of at most about twice this many documents.
+CELL_ROWS = 2_000
+
 # Documents in a block of neighbours, and the most blocks.
 BLOCK_ROWS = 4_000
 MOST_BLOCKS = 10_000
@@ -68,6 +83,107 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_rows(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint string")
 
 
+def candidate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents as ``id`` and ``text_hash``, and the distinct texts that share
+    bands, directly or through others, as ``text_hash``, ``first_id`` and
+    ``candidates`` (which group)."""
+
+    def run(batch: pa.RecordBatch) -> pa.Table:
+        marks = [minhash(shingles(text))[: BANDS * PLACES].tobytes() for text in text_bytes(batch["text"])]
+        bands = pa.ListArray.from_arrays(
+            pa.array(np.arange(0, (len(marks) + 1) * BANDS, BANDS, np.int32)),
+            pa.array(np.frombuffer(b"".join(marks), np.int64)),
+        )
+        return pa.table([batch["id"], batch["text_hash"], bands], ["id", "text_hash", "bands"])
+
+    rows = docs.select("id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    marked = stored(map_rows(rows, run, "id bigint, text_hash bigint, bands array<bigint>"), "minhash-bands")
+    texts = marked.groupBy("text_hash").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
+    banded = texts.select("text_hash", F.posexplode("bands").alias("band", "value"))
+    shared = banded.groupBy("band", "value").agg(F.min("text_hash").alias("b"), F.count("*").alias("n")).where("n > 1")
+    links = banded.join(shared.drop("n"), ["band", "value"]).where("text_hash <> b").select(F.col("text_hash").alias("a"), "b")
+    found = connected_components(links).select(F.col("node").alias("text_hash"), F.col("component").alias("candidates"))
+    firsts = marked.groupBy("text_hash").agg(F.min("id").alias("first_id"))
+    return marked.select("id", "text_hash"), stored(found.join(firsts, "text_hash"), "minhash-candidates")
+
+
+def _similar_within(members: list[np.ndarray], least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of similar shingle sets that connect whatever is connected, at most
+    one for each set: it leaves the search as soon as it has been reached."""
+    sizes = np.array([len(m) for m in members])
+    _, numbers = np.unique(np.concatenate(members), return_inverse=True)
+    parts = np.split(numbers, np.cumsum(sizes)[:-1])
+    owner = np.repeat(np.arange(len(members)), sizes)
+    left = np.ones(len(members), bool)
+    held = np.zeros(len(numbers) + 1, bool)
+    for first in range(len(members)):
+        if not left[first]:
+            continue
+        left[first], reached = False, [first]
+        while reached and left.any():
+            one = reached.pop()
+            held[:] = False
+            held[parts[one]] = True
+            common = np.bincount(owner[held[numbers]], minlength=len(members))
+            union = np.maximum(sizes + sizes[one] - common, 1)
+            near = np.flatnonzero(left & ((common / union >= least) | ((sizes == 0) & (sizes[one] == 0))))
+            for other in near.tolist():
+                yield one, other
+            reached += near.tolist()
+            left[near] = False
+            if len(near):
+                keep = left[owner]
+                owner, numbers = owner[keep], numbers[keep]
+
+
+def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``similar_id`` of every document: the smallest id that it
+    reaches over pairs of documents sharing at least ``least`` of their shingles,
+    itself included.
+
+    Copies are compared once. Only candidates' shingles are moved, and a large
+    group of candidates is cut into parts whose pairs are compared in separate
+    cells. Texts without words are alike. Ids are integers.
+    """
+    rows = id_and_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("bigint"))
+    marked, candidates = candidate_groups(rows)
+    keys = candidates.select(F.xxhash64("first_id").alias("hash"))
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom_filter(keys))
+
+    def cut(batch: pa.RecordBatch) -> pa.Table:
+        batch = batch.filter(pa.array(may_hold(wanted.value, batch["id_hash"].to_numpy().view(np.uint64))))
+        sets = [np.unique(shingles(text)).tobytes() for text in text_bytes(batch["text"])]
+        return pa.table([batch["id"], batch["text_hash"], pa.array(sets, pa.binary())], ["first_id", "text_hash", "shingles"])
+
+    hashed = rows.withColumns({"id_hash": F.xxhash64("id"), "text_hash": F.xxhash64(F.coalesce("text", F.lit("")))})
+    cells = ["candidates", "low", "high"]
+    sizes = candidates.groupBy("candidates").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
+    split = (
+        candidates.join(sizes, "candidates")
+        .withColumn("part", F.pmod("text_hash", "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("first_id", "text_hash", "candidates", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+    moved = map_rows(hashed, cut, "first_id bigint, text_hash bigint, shingles binary").dropDuplicates(["first_id", "text_hash"])
+    members = join_on(split, moved, ["first_id", "text_hash"]).select(*cells, "text_hash", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, cells):
+            names = group["text_hash"].to_numpy()
+            found = list(_similar_within([np.frombuffer(s, np.uint32) for s in group["shingles"].to_pylist()], least))
+            if found:
+                a, b = np.array(found).T
+                yield pa.record_batch([pa.array(names[a]), pa.array(names[b])], ["a", "b"])
+
+    together = members.repartition(*cells).sortWithinPartitions(*cells)
+    similar = connected_components(together.mapInArrow(compare, "a bigint, b bigint"))
+    named = marked.join(similar, marked["text_hash"] == similar["node"], "left").select(
+        "id", F.coalesce("component", "text_hash").alias("component")
+    )
+    smallest = named.groupBy("component").agg(F.min("id").alias("similar_id"))
+    return named.join(smallest, "component").select("id", "similar_id")
+
+
 def _blocks(ids: DataFrame) -> tuple[list[int], dict[int, list[int]]]:
     """Bounds that cut the ids into blocks of neighbours, and for the first id
     of each block the blocks that end just before it (the last block is followed
@@ -87,10 +203,12 @@ def _blocks(ids: DataFrame) -> tuple[list[int], dict[int, list[int]]]:
     return bounds, before
 
 
-def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def beside_next(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents arranged so that each is followed by the next one by id.
 
-    Rows have ``block``, ``borrowed``, ``id``, ``packed`` (the compressed text).
+    Rows have ``block``, ``borrowed``, ``id``, ``packed`` (the compressed text)
+    and ``label``. The rows of ``labels`` (``id``, ``label``) have no text and
+    stand before the documents with their id, which spares a join with the texts.
     Partitions hold whole blocks, in order. The row that follows a block's last
     one is added to it, marked as ``borrowed``. Texts are moved once, and no task
     receives more than its blocks. Ids are integers; NULL counts as the smallest.
@@ -99,6 +217,7 @@ def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     lowest = -(1 << 63)
     rows = rows.select(F.coalesce(F.col("id").cast("bigint"), F.lit(lowest)).alias("id"), "text")
     bounds, before = _blocks(rows.select("id"))
+    label_rows = labels.select(F.coalesce("id", F.lit(lowest)).alias("id"), "label").distinct()
 
     def pack(batch: pa.RecordBatch) -> pa.Table:
         ids = batch["id"].to_numpy()
@@ -113,8 +232,14 @@ def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
         return pa.table(columns, ["block", "borrowed", "id", "packed"])
 
+    def place(batch: pa.RecordBatch) -> pa.Table:
+        blocks = np.searchsorted(np.array(bounds, np.int64), batch["id"].to_numpy(), side="right")
+        return pa.table([pa.array(blocks, pa.int32()), batch["id"], batch["label"]], ["block", "id", "label"])
+
     packed = map_rows(rows, pack, "block int, borrowed boolean, id bigint, packed binary")
-    return packed.repartition("block").sortWithinPartitions("block", "borrowed", "id", "packed")
+    labelled = map_rows(label_rows, place, "block int, id bigint, label bigint").withColumn("borrowed", F.lit(False))
+    together = packed.unionByName(labelled, allowMissingColumns=True)
+    return together.repartition("block").sortWithinPartitions("block", "borrowed", "id", F.asc_nulls_first("packed"))
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,27 +248,31 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The edit replaces the last quarter of a text's characters with the first as
     many of the next document by id (the first one follows the last). Returns
     ``id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` (likeness of the two) and
-    ``near_next`` (likeness to the next document). NULL texts count as empty.
+    ``edited_fingerprint``, ``near_edited`` (likeness of the two), ``near_next``
+    (likeness to the next document) and ``similar_id`` (:func:`near_duplicates`).
+    NULL texts count as empty.
     """
-    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "similar_id"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        held = None
+        held = similar = None
         for batch in batches:
             out = []
-            for block, borrowed, row, packed in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for block, borrowed, row, packed, label in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if packed is None:
+                    similar = label
+                    continue
                 raw = unpack(packed)
                 text, mark = raw.decode(), minhash(shingles(raw))
                 if held and held[0] == block:
                     out.append(compared(*held[1:], text, mark))
-                held = None if borrowed else (block, row, text, mark)
+                held = None if borrowed else (block, row, similar, text, mark)
             columns = zip(*out, strict=True) if out else [[]] * len(names)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    def compared(row: int, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray) -> tuple:
+    def compared(row: int, similar: int, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray) -> tuple:
         cut = len(text) // 4
         edited = (text[: len(text) - cut] + following[:cut]).encode()
         edited_mark = minhash(shingles(edited))
@@ -155,13 +284,15 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             edited_mark.tobytes().hex(),
             likeness(mark, edited_mark),
             likeness(mark, next_mark),
+            similar,
         )
 
     schema = (
         "id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
+        "near_edited double, near_next double, similar_id bigint"
     )
-    return beside_next(docs, id_col, text_col).mapInArrow(run, schema)
+    labels = near_duplicates(docs, id_col=id_col, text_col=text_col).withColumnRenamed("similar_id", "label")
+    return beside_next(docs, labels, id_col, text_col).mapInArrow(run, schema)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import id_and_text, load, map_rows, stored, text_bytes
+from tessera.llm.tables import groups, id_and_text, load, map_rows, stored, text_bytes
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -131,20 +131,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     cell = ["mask", "value", "low", "high"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            rows = np.column_stack([batch[c].to_numpy().astype(np.int64) for c in [*cell, "fingerprint"]])
-            rows = rows if kept is None else np.concatenate([kept, rows])
-            cuts = np.flatnonzero((rows[1:, :4] != rows[:-1, :4]).any(axis=1)) + 1
-            yield linked(np.split(rows, cuts)[:-1])
-            kept = rows[cuts[-1] if len(cuts) else 0 :]
-        if kept is not None:
-            yield linked([kept])
-
-    def linked(groups: list[np.ndarray]) -> pa.RecordBatch:
-        found = [x for g in groups for x in _links_within(np.ascontiguousarray(g[:, 4]).view(np.uint64), max_bits)]
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        for group in groups(batches, cell):
+            found = list(_links_within(group["fingerprint"].to_numpy().view(np.uint64), max_bits))
+            if found:
+                a, b = zip(*found, strict=True)
+                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     together = cells.repartition(*cell).sortWithinPartitions(*cell)
     return pairs.unionByName(together.mapInArrow(link, "a bigint, b bigint")).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,22 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows with equal ``keys``, one table at a time, from batches sorted by
+    them. A group may continue over several batches. Keys are integers."""
+    kept = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if kept is None else pa.concat_tables([kept, table])
+        values = np.column_stack([table[k].to_numpy() for k in keys])
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]
+        for start, stop in zip(cuts, cuts[1:], strict=False):
+            yield table.slice(start, stop - start)
+        kept = table.slice(cuts[-1])
+    if kept is not None and kept.num_rows:
+        yield kept
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; NULL becomes the empty text."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

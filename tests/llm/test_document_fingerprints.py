@@ -37,3 +37,24 @@ def test_equal_texts_have_equal_fingerprints(spark):
     found = {r["id"]: r["fingerprint"] for r in prints.fingerprints(docs).collect()}
     assert found[1] == found[2] != found[3] == found[4]
     assert np.all(prints.minhash(prints.shingles(b"")) == 0xFFFF)
+
+
+@pytest.mark.parametrize("cell_rows", [2, 2_000])
+def test_near_duplicates_against_all_pairs(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(prints, "CELL_ROWS", cell_rows)
+    texts: list[str | None] = [None, "", "one two", "one two"]
+    for seed in range(8):
+        words = invented(seed, 200).split()
+        for copy in range(6):  # each copy changes a little more
+            texts.append(" ".join(words))
+            words[copy * 30] = f"changed{copy}"
+    docs = spark.createDataFrame([(i + 5, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sets = [set(prints.shingles((t or "").encode()).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if a == b or len(a & b) >= 0.8 * len(a | b):
+                    group[i] = min(group[i], group[j])
+    found = {r["id"]: r["similar_id"] for r in prints.near_duplicates(docs).collect()}
+    assert found == {i + 5: root + 5 for i, root in enumerate(group)}
