@@ -8,35 +8,54 @@ executor never sends the work back further than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, encoding, language, secret_scan, simhash
-from tessera.llm.tables import join_on, load, stored
+from tessera.llm.tables import load, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less those whose id is in ``ids``. The ids are stored first, so
-    Spark knows whether they are few enough to send to every task."""
-    return join_on(docs, stored(ids.select(F.col("id").alias("doc_id")).distinct(), "rejected"), ["doc_id"], "left_anti")
+def _key() -> Column:
+    """What a row is known by: its id and text, as ids may repeat."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key().alias("key"), "text")
+
+
+def _split(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose key is in ``keys.id``, and all others. The keys
+    are stored first, so Spark knows whether they are few enough to send to every
+    task."""
+    listed = stored(keys.select(F.col("id").alias("listed_key")).distinct(), "keys")
+    same = F.col("listed_key") == _key()
+    return docs.join(listed, same, "left_semi"), docs.join(listed, same, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language: those without text or letters."""
-    found = language.identify(docs, language.train(docs))
-    return _without(docs, found.where(F.col("language") == language.UNKNOWN))
+    found = language.identify(_keyed(docs), language.train(docs), "key")
+    _, kept = _split(docs, found.where(F.col("language") == language.UNKNOWN))
+    return kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return _without(docs, found.where(~F.col("id").eqNullSafe(F.col("component"))))
+    """Of each group of near-duplicates keep the document with the smallest id,
+    and of repeated rows one."""
+    found = stored(simhash.near_duplicates(_keyed(docs), id_col="key"), "near-duplicates")
+    first = F.col("id") == F.col("component")
+    _, kept = _split(docs, found.where(~first))
+    repeats = found.where(first).groupBy("id").count().where("count > 1")
+    repeated, single = _split(kept, repeats)
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    found = decontamination.contamination(docs, load(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    found = decontamination.contamination(_keyed(docs), load(spark, sf_dir, "benchmark"), "key")
+    _, kept = _split(docs, found.where("contaminated"))
+    return kept
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

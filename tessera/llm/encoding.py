@@ -147,6 +147,15 @@ def decode(encoded: DataFrame, model: str | None = None, id_col: str = "id", tok
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    found = encode(load(spark, folder, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "tokens", F.size("tokens").alias("n_tokens"))
+    """Token ids of every document, and whether they decode to its text:
+    ``restored`` is false only for texts that contain the character "▁"."""
+    docs = load(spark, folder, "documents")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    encoded = encode(docs.select(F.struct("doc_id", text_hash).alias("key"), "text"), id_col="key")
+    decoded = decode(encoded.select(F.struct("id", "tokens").alias("row"), "tokens"), id_col="row")
+    return decoded.select(
+        "id.id.doc_id",
+        "id.tokens",
+        F.size("id.tokens").alias("n_tokens"),
+        (F.xxhash64("text") == F.col("id.id.text_hash")).alias("restored"),
+    )

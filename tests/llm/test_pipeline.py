@@ -30,3 +30,16 @@ def test_each_stage_takes_effect(spark, scratch):
     assert masked["text"] == "my <redacted> and more words to read" and masked["n_chars"] == len(masked["text"])
     result = corpus_pipeline.run(spark, scratch)
     assert sorted(r["doc_id"] for r in result.collect()) == [1, 6]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, scratch):
+    one, other, passage = invented(3, 80), invented(4, 80), invented(5, 40)
+    texts = [(1, one), (1, one), (1, "..."), (1, passage), (None, other), (None, other), (None, None), (2, one)]
+    rows = [(i, text, "en", "a", 1, "x") for i, text in texts]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, text_hash string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch)
+    assert sorted((str(r["doc_id"]), r["text"]) for r in docs.collect()) == [("1", one), ("None", other)]
+    assert sorted(str(r["doc_id"]) for r in corpus_pipeline.run(spark, scratch).collect()) == ["1", "None"]
