@@ -20,6 +20,7 @@ from tessera.operators.joins import (
     lookup_outer_join,
     salted_join,
 )
+from tessera.operators.network import page_rank
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
 
@@ -32,6 +33,7 @@ __all__ = [
     "labelled_pivot",
     "lookup_join",
     "lookup_outer_join",
+    "page_rank",
     "preview",
     "salted_join",
     "summary",

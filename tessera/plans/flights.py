@@ -23,6 +23,7 @@ from tessera.functions.columns import (
 )
 from tessera.operators.aggregates import frequency
 from tessera.operators.joins import lookup_join, lookup_outer_join
+from tessera.operators.network import page_rank
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
 from tessera.plans.tables import load
@@ -236,6 +237,12 @@ def one_way_routes(flights: DataFrame) -> DataFrame:
     return counts.join(ways_back, ["origin", "destination"], "left_anti")
 
 
+def airport_rank(flights: DataFrame) -> DataFrame:
+    """Every airport's importance in the network of departures: its PageRank,
+    where a departure passes on importance from its origin to its destination."""
+    return page_rank(flights, "origin", "destination").withColumnRenamed("node", "airport")
+
+
 def airport_report(flights: DataFrame, airports: DataFrame, late_minutes: int = 10) -> DataFrame:
     """Per origin: its city and state, departures, mean delay, the share of
     delays above ``late_minutes``, and the destination with the largest total
@@ -496,6 +503,11 @@ def flights_airport_report(spark: SparkSession, folder: str) -> DataFrame:
     return airport_report(_flights(spark, folder), _airports(spark, folder))
 
 
+def flights_airport_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every airport over all departures."""
+    return airport_rank(_flights(spark, folder))
+
+
 def flights_shared_sql_view(spark: SparkSession, folder: str) -> DataFrame:
     """SFO departures read by another session through a view defined in SQL."""
     work = run_folder(spark, "flights_shared_view")
