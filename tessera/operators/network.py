@@ -38,10 +38,10 @@ def page_rank(links: DataFrame, source: str, target: str, damping: float = 0.85,
         counted.join(leaving, "source").select("source", "target", (damping * F.col("n") / F.col("leaving")).alias("share")),
         "link-shares",
     )
-    arrivals = counted.select(F.col("target").alias("node"), "n").unionByName(
-        counted.select(F.col("source").alias("node"), F.lit(0).cast("bigint").alias("n"))
+    arrivals = counted.select(F.col("target").alias("node"), "n", F.lit(True).alias("is_end")).unionByName(
+        leaving.select(F.col("source").alias("node"), F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("is_end"))
     )
-    nodes = _stored(arrivals.groupBy("node").agg(F.sum("n").alias("n")), "nodes")
+    nodes = _stored(arrivals.groupBy("node").agg(F.sum("n").alias("n"), F.min("is_end").alias("is_end")), "nodes")
     size, total = nodes.agg(F.count("*"), F.sum("n")).first()
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -50,22 +50,28 @@ def page_rank(links: DataFrame, source: str, target: str, damping: float = 0.85,
     weights = nodes.select("node", (1 + passed * F.col("n")).alias("weight"))
     gap = 1.0
     while gap > tolerance:
-        later = weights.withColumnRenamed("weight", "before")
+        earlier = weights.withColumnRenamed("weight", "before")
         for _ in range(STEPS):
             received = (
                 shares.join(weights.withColumnRenamed("node", "source"), "source")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("share") * F.col("weight")).alias("received"))
             )
-            weights = nodes.select("node").join(received, "node", "left").select(
-                "node", (1 + F.coalesce("received", F.lit(0.0))).alias("weight")
+            weights = nodes.join(received, "node", "left").select(
+                "node", "is_end", (1 + F.coalesce("received", F.lit(0.0))).alias("weight")
             )
-        both = _stored(weights.join(later, "node"), "weights")
-        moved, total_weight, least = both.agg(
-            F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight"), F.min("weight")
+        both = _stored(weights.join(earlier, "node"), "weights")
+        moved, total_weight, least, at_ends = both.agg(
+            F.sum(F.abs(F.col("weight") - F.col("before"))),
+            F.sum("weight"),
+            F.min("weight"),
+            F.sum(F.col("weight") * F.col("is_end").cast("int")),
         ).first()
         # All later steps together move no more than this, as a share of the least
         # weight; doubled, as scaling adds an error of its own.
         gap = 2 * moved * damping**STEPS / (1 - damping**STEPS) / least
-        weights = both.select("node", "weight")
+        # Scale the weights so that a step keeps their total; steps alone approach it slowly.
+        scale = size / ((1 - damping) * total_weight + damping * at_ends)
+        weights = both.select("node", (scale * F.col("weight")).alias("weight"))
+    total_weight *= scale
     return weights.select("node", (F.col("weight") / total_weight).alias("score"))
