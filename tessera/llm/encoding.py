@@ -19,6 +19,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,11 +136,12 @@ def decode(encoded: DataFrame, model: str | None = None, id_col: str = "id", tok
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_path(model))["pieces"])
 
     def run(batch: pa.RecordBatch) -> pa.Table:
-        piece = shared.value.__getitem__
-        texts = [
-            None if ids is None else b"".join(map(piece, ids)).decode(errors="replace")[1:]
-            for ids in batch["tokens"].to_pylist()
-        ]
+        tokens = batch["tokens"]
+        pieces = pa.array(shared.value, pa.binary()).take(tokens.flatten())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(), dtype=np.int32)
+        offsets = pa.array(np.concatenate([np.zeros(1, np.int32), ends]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=tokens.is_null()), b"")
+        texts = [raw if raw is None else raw.decode(errors="replace")[1:] for raw in joined.to_pylist()]
         return pa.table([batch["id"], pa.array(texts, pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens"))
