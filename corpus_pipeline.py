@@ -34,9 +34,10 @@ def _split(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or letters."""
+    """Drop documents that are in no language: those without text or letters.
+    All others stay, also when no document is labelled with its language."""
     found = language.identify(_keyed(docs), language.train(docs), "key")
-    _, kept = _split(docs, found.where(F.col("language") == language.UNKNOWN))
+    _, kept = _split(docs, found.where("letters = 0"))
     return kept
 
 

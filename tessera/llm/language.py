@@ -121,12 +121,13 @@ def train(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``language`` and ``score`` of every document.
+    """``id``, ``language``, ``score`` and ``letters`` of every document.
 
     The score is the share of the text's sequences that are typical of the
     language, from 0 to 1. Equal scores go to the first language by name. A
     NULL text, a text without letters, and every text under a model that knows
-    no language are ``und`` with score 0.
+    no language are ``und`` with score 0; ``letters``, how many letters the text
+    has, tells them apart.
     """
     shared = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
@@ -144,10 +145,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         best = np.where(total > 0, scores[: max(len(names) - 1, 1)].argmax(axis=0), len(names) - 1)
         score = np.clip(scores[best, np.arange(rows)], 0, 1)
         language = pa.array([names[k] for k in best], pa.string())
-        return pa.table([batch["id"], language, pa.array(score, pa.float64())], ["id", "language", "score"])
+        columns = [batch["id"], language, pa.array(score, pa.float64()), pa.array(total, pa.int64())]
+        return pa.table(columns, ["id", "language", "score", "letters"])
 
     rows = id_and_text(docs, id_col, text_col)
-    return map_rows(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
+    kind = rows.schema["id"].dataType.simpleString()
+    return map_rows(rows, run, f"id {kind}, language string, score double, letters bigint")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -43,3 +43,12 @@ def test_rows_that_share_an_id_are_judged_by_their_texts(spark, scratch):
         docs = stage(spark, docs, scratch)
     assert sorted((str(r["doc_id"]), r["text"]) for r in docs.collect()) == [("1", one), ("None", other)]
     assert sorted(str(r["doc_id"]) for r in corpus_pipeline.run(spark, scratch).collect()) == ["1", "None"]
+
+
+def test_documents_without_language_labels_are_kept(spark, scratch):
+    one, other = invented(6, 80), invented(7, 80)
+    rows = [(1, one, None, "a", len(one)), (2, other, None, "a", len(other)), (3, "12345 !!", None, "a", 8), (4, None, None, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, invented(8, 40))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()) == [1, 2]
