@@ -1,10 +1,11 @@
 """Telling the language of a text from its character n-grams.
 
 Each language has a Bloom filter of the four-character sequences typical of it.
-The filters are bit-sliced: one table holds, at each position, a mask with one
+The filters are bit-sliced: a table holds, at each position, a mask with one
 bit per language, so a single lookup returns every language that knows a
-sequence. A language's hits, less the hits expected by chance from how full its
-filter is, decide.
+sequence. Each table has room for 64 languages, and there are as many tables as
+the languages need. A language's hits, less the hits expected by chance from how
+full its filter is, decide.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ GRAMS_PER_LANGUAGE = 20_000
 TYPICAL_SHARE = 0.5
 
 CELLS = 1 << 19
+# Languages whose bits fit in one mask.
+MASK_BITS = 64
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -62,7 +65,8 @@ def grams(texts: list[str | None], alphabet: np.ndarray) -> Grams:
 
 @dataclass
 class LanguageModel:
-    """Bit-sliced Bloom filters: bit ``i`` of a cell belongs to ``languages[i]``."""
+    """Bit-sliced Bloom filters: ``languages[i]`` has bit ``i % 64`` of the cells
+    in row ``i // 64``."""
 
     languages: list[str]
     cells: np.ndarray
@@ -75,11 +79,16 @@ def _cells_of(codes: np.ndarray, size: int) -> list[np.ndarray]:
     return [(codes ^ codes >> np.uint64(31)) * np.uint64(f) >> shift for f in _FACTORS]
 
 
+def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+    """Whether each mask has the bit of a language, given by its number."""
+    return (masks >> np.uint64(language % MASK_BITS) & np.uint64(1)) == 1
+
+
 def train(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Learn a model from the texts whose language is given.
 
     Rows without a language or text teach nothing; without any labelled row the
-    model knows no language. At most 64 languages fit in a mask.
+    model knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     total = labelled.count()
@@ -109,14 +118,14 @@ def train(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_
         .select("lang", "gram")
         .toArrow()
     )
-    languages = sorted(set(kept["lang"].to_pylist()))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages do not fit in a 64-bit mask")
-    cells = np.zeros(CELLS, np.uint64)
-    bit = np.array([languages.index(x) for x in kept["lang"].to_pylist()], np.uint64)
+    names = kept["lang"].to_pylist()
+    languages = sorted(set(names))
+    places = {lang: k for k, lang in enumerate(languages)}
+    table, bit = np.divmod(np.array([places[x] for x in names], np.int64), MASK_BITS)
+    cells = np.zeros((-(-len(languages) // MASK_BITS), CELLS), np.uint64)
     for at in _cells_of(kept["gram"].to_numpy().view(np.uint64), CELLS):
-        np.bitwise_or.at(cells, at, np.uint64(1) << bit)
-    filled = [np.count_nonzero(cells >> np.uint64(k) & np.uint64(1)) / CELLS for k in range(len(languages))]
+        np.bitwise_or.at(cells, (table, at), np.uint64(1) << bit.astype(np.uint64))
+    filled = [np.count_nonzero(_bit(cells[k // MASK_BITS], k)) / CELLS for k in range(len(languages))]
     return LanguageModel(languages, cells, np.array(filled) ** len(_FACTORS), alphabet)
 
 
@@ -134,16 +143,20 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def run(batch: pa.RecordBatch) -> pa.Table:
         known = shared.value
         found = grams(batch["text"].to_pylist(), known["alphabet"])
-        first, second = _cells_of(found.codes, len(known["cells"]))
-        masks = known["cells"][first] & known["cells"][second]
+        first, second = _cells_of(found.codes, known["cells"].shape[1])
         rows, names = batch.num_rows, [*known["languages"], UNKNOWN]
         total = np.bincount(found.text, minlength=rows)
-        scores = np.zeros((len(names), rows))
+        best, score = np.zeros(rows, np.int64), np.zeros(rows)
         for k, chance in enumerate(known["chance"]):
-            hits = np.bincount(found.text[(masks >> np.uint64(k) & np.uint64(1)) == 1], minlength=rows)
-            scores[k] = np.clip((hits - total * chance) / (1 - chance), 0, None) / np.maximum(total, 1)
-        best = np.where(total > 0, scores[: max(len(names) - 1, 1)].argmax(axis=0), len(names) - 1)
-        score = np.clip(scores[best, np.arange(rows)], 0, 1)
+            if k % MASK_BITS == 0:
+                cells = known["cells"][k // MASK_BITS]
+                masks = cells[first] & cells[second]
+            hits = np.bincount(found.text[_bit(masks, k)], minlength=rows)
+            own = np.clip((hits - total * chance) / (1 - chance), 0, None) / np.maximum(total, 1)
+            better = own > score
+            best[better], score[better] = k, own[better]
+        best[total == 0] = len(names) - 1
+        score = np.clip(score, 0, 1)
         language = pa.array([names[k] for k in best], pa.string())
         columns = [batch["id"], language, pa.array(score, pa.float64()), pa.array(total, pa.int64())]
         return pa.table(columns, ["id", "language", "score", "letters"])
