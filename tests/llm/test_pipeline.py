@@ -52,3 +52,10 @@ def test_documents_without_language_labels_are_kept(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, invented(8, 40))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()) == [1, 2]
+
+
+def test_documents_in_a_language_without_labels_are_kept(spark, scratch):
+    rows = [(1, "the children walked home", "en"), (2, "дети шли домой", None), (3, "12345 !!", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
