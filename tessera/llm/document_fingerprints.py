@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -83,6 +83,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_rows(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint string")
 
 
+def hash_of(text: str) -> Column:
+    """What a text is known by; NULL counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def candidate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents as ``id`` and ``text_hash``, and the distinct texts that share
     bands, directly or through others, as ``text_hash``, ``first_id`` and
@@ -96,7 +101,7 @@ def candidate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         return pa.table([batch["id"], batch["text_hash"], bands], ["id", "text_hash", "bands"])
 
-    rows = docs.select("id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    rows = docs.select("id", "text", hash_of("text").alias("text_hash"))
     marked = stored(map_rows(rows, run, "id bigint, text_hash bigint, bands array<bigint>"), "minhash-bands")
     texts = marked.groupBy("text_hash").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
     banded = texts.select("text_hash", F.posexplode("bands").alias("band", "value"))
@@ -137,9 +142,10 @@ def _similar_within(members: list[np.ndarray], least: float) -> Iterator[tuple[i
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``similar_id`` of every document: the smallest id that it
-    reaches over pairs of documents sharing at least ``least`` of their shingles,
-    itself included.
+    """``id``, ``text_hash`` and ``similar_id`` of every document: the smallest id
+    that it reaches over pairs of documents sharing at least ``least`` of their
+    shingles, itself included. Where ids repeat, ``text_hash`` (:func:`hash_of`)
+    tells the documents apart.
 
     Copies are compared once. Only candidates' shingles are moved, and a large
     group of candidates is cut into parts whose pairs are compared in separate
@@ -155,7 +161,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
         sets = [np.unique(shingles(text)).tobytes() for text in text_bytes(batch["text"])]
         return pa.table([batch["id"], batch["text_hash"], pa.array(sets, pa.binary())], ["first_id", "text_hash", "shingles"])
 
-    hashed = rows.withColumns({"id_hash": F.xxhash64("id"), "text_hash": F.xxhash64(F.coalesce("text", F.lit("")))})
+    hashed = rows.withColumns({"id_hash": F.xxhash64("id"), "text_hash": hash_of("text")})
     cells = ["candidates", "low", "high"]
     sizes = candidates.groupBy("candidates").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
     split = (
@@ -178,10 +184,10 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
     together = members.repartition(*cells).sortWithinPartitions(*cells)
     similar = connected_components(together.mapInArrow(compare, "a bigint, b bigint"))
     named = marked.join(similar, marked["text_hash"] == similar["node"], "left").select(
-        "id", F.coalesce("component", "text_hash").alias("component")
+        "id", "text_hash", F.coalesce("component", "text_hash").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("id").alias("similar_id"))
-    return named.join(smallest, "component").select("id", "similar_id")
+    return named.join(smallest, "component").select("id", "text_hash", "similar_id")
 
 
 def _blocks(ids: DataFrame) -> tuple[list[int], dict[int, list[int]]]:
@@ -206,40 +212,44 @@ def _blocks(ids: DataFrame) -> tuple[list[int], dict[int, list[int]]]:
 def beside_next(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents arranged so that each is followed by the next one by id.
 
-    Rows have ``block``, ``borrowed``, ``id``, ``packed`` (the compressed text)
-    and ``label``. The rows of ``labels`` (``id``, ``label``) have no text and
-    stand before the documents with their id, which spares a join with the texts.
+    Rows have ``block``, ``borrowed``, ``id``, ``text_hash``, ``packed`` (the
+    compressed text) and ``label``. The rows of ``labels`` (``id``, ``text_hash``,
+    ``label``) have no text and stand right before the documents with their id and
+    hash, which spares a join with the texts.
     Partitions hold whole blocks, in order. The row that follows a block's last
     one is added to it, marked as ``borrowed``. Texts are moved once, and no task
     receives more than its blocks. Ids are integers; NULL counts as the smallest.
     """
     rows = id_and_text(docs, id_col, text_col)
     lowest = -(1 << 63)
-    rows = rows.select(F.coalesce(F.col("id").cast("bigint"), F.lit(lowest)).alias("id"), "text")
+    rows = rows.select(F.coalesce(F.col("id").cast("bigint"), F.lit(lowest)).alias("id"), "text", hash_of("text").alias("text_hash"))
     bounds, before = _blocks(rows.select("id"))
-    label_rows = labels.select(F.coalesce("id", F.lit(lowest)).alias("id"), "label").distinct()
+    label_rows = labels.select(F.coalesce("id", F.lit(lowest)).alias("id"), "text_hash", "label").distinct()
 
     def pack(batch: pa.RecordBatch) -> pa.Table:
         ids = batch["id"].to_numpy()
         blocks = np.searchsorted(np.array(bounds, np.int64), ids, side="right")
         compress = zstandard.ZstdCompressor(level=3).compress
         out = []
-        for row, block, text in zip(ids.tolist(), blocks.tolist(), text_bytes(batch["text"]), strict=True):
+        hashes = batch["text_hash"].to_pylist()
+        for row, block, known, text in zip(ids.tolist(), blocks.tolist(), hashes, text_bytes(batch["text"]), strict=True):
             packed = compress(text)
-            out.append((block, False, row, packed))
-            out += [(earlier, True, row, packed) for earlier in before.get(row, [])]
-        kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.binary())
+            out.append((block, False, row, known, packed))
+            out += [(earlier, True, row, known, packed) for earlier in before.get(row, [])]
+        kinds = (pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.binary())
         columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-        return pa.table(columns, ["block", "borrowed", "id", "packed"])
+        return pa.table(columns, ["block", "borrowed", "id", "text_hash", "packed"])
 
     def place(batch: pa.RecordBatch) -> pa.Table:
         blocks = np.searchsorted(np.array(bounds, np.int64), batch["id"].to_numpy(), side="right")
-        return pa.table([pa.array(blocks, pa.int32()), batch["id"], batch["label"]], ["block", "id", "label"])
+        columns = [pa.array(blocks, pa.int32()), batch["id"], batch["text_hash"], batch["label"]]
+        return pa.table(columns, ["block", "id", "text_hash", "label"])
 
-    packed = map_rows(rows, pack, "block int, borrowed boolean, id bigint, packed binary")
-    labelled = map_rows(label_rows, place, "block int, id bigint, label bigint").withColumn("borrowed", F.lit(False))
+    packed = map_rows(rows, pack, "block int, borrowed boolean, id bigint, text_hash bigint, packed binary")
+    placed = map_rows(label_rows, place, "block int, id bigint, text_hash bigint, label bigint")
+    labelled = placed.withColumn("borrowed", F.lit(False))
     together = packed.unionByName(labelled, allowMissingColumns=True)
-    return together.repartition("block").sortWithinPartitions("block", "borrowed", "id", F.asc_nulls_first("packed"))
+    return together.repartition("block").sortWithinPartitions("block", "borrowed", "id", "text_hash", F.asc_nulls_first("packed"))
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,7 +270,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         held = similar = None
         for batch in batches:
             out = []
-            for block, borrowed, row, packed, label in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for block, borrowed, row, _, packed, label in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if packed is None:
                     similar = label
                     continue

@@ -58,3 +58,12 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, cell_rows):
                     group[i] = min(group[i], group[j])
     found = {r["id"]: r["similar_id"] for r in prints.near_duplicates(docs).collect()}
     assert found == {i + 5: root + 5 for i, root in enumerate(group)}
+
+
+def test_documents_that_share_an_id_keep_their_own_groups(spark):
+    one, other = invented(1, 80), invented(2, 80)
+    rows = [(1, one), (2, other), (7, one), (7, other), (7, invented(3, 80)), (7, None)]
+    found = prints.edited_fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    marks = {prints.minhash(prints.shingles((t or "").encode())).tobytes().hex(): t for _, t in rows}
+    groups = {(r["id"], marks[r["fingerprint"]]): r["similar_id"] for r in found}
+    assert groups == {(1, one): 1, (2, other): 2, (7, one): 1, (7, other): 2, (7, rows[4][1]): 7, (7, None): 7}
