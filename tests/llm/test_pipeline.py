@@ -59,3 +59,44 @@ def test_documents_in_a_language_without_labels_are_kept(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def stored_tables(spark, folder, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, invented(8, 40))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def test_no_documents(spark, scratch):
+    stored_tables(spark, scratch, [], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_columns_named_like_those_of_the_stages(spark, scratch):
+    extra = ["id", "key", "cell", "value", "component", "is_first", "listed_key", "hash", "count"]
+    one, other = invented(11, 80), invented(12, 80)
+    rows = [(i, text, "en", len(text), *extra) for i, text in [(1, one), (2, one), (3, other), (3, other), (4, "12 !")]]
+    schema = "doc_id bigint, text string, lang string, n_chars int, " + ", ".join(f"{c} string" for c in extra)
+    stored_tables(spark, scratch, rows, schema)
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch)
+    assert [docs.select(c).distinct().collect() for c in extra] == [[(c,)] for c in extra]
+    assert sorted(r["doc_id"] for r in docs.collect()) == [1, 3]
+
+
+def test_texts_that_stay_are_not_moved(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)], "doc_id bigint, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    listed = docs.where("doc_id < 20").select(corpus_pipeline._key().alias("id"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many keys
+    try:
+        kept = corpus_pipeline._without(docs, listed)
+        others = kept._jdf.queryExecution().optimizedPlan().children().head()
+        moved = spark._jsparkSession.sessionState().executePlan(others, kept._jdf.queryExecution().mode())
+        left = [x for x in moved.executedPlan().toString().split("BroadcastExchange")[0].splitlines() if "Exchange" in x]
+        assert not left and "LeftAnti" in moved.executedPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(20, 500))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
