@@ -16,6 +16,7 @@ standing beside the piece before it.
 from __future__ import annotations
 
 import re
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,11 @@ from tessera.llm.tables import id_and_text, load, map_rows
 from tessera.llm.token_counts import joined_symbols
 from tessera.llm.vocabulary import BPE, marked_words, model_path, read_vocabulary
 
-# Words and pairs of pieces that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+# What a worker remembers before it starts afresh: pairs of pieces, and bytes of
+# words and their ids. A text without spaces is one word, so words are not counted.
+REMEMBERED_PAIRS = 600_000
+REMEMBERED_BYTES = 100 << 20
+WORD_BYTES = 200  # of every word, beside its letters
 
 # Cost of a character that no piece covers, above that of any piece.
 UNCOVERED = 1e6
@@ -45,6 +49,7 @@ class Encoder:
         self.merges = vocabulary["kind"] == BPE
         self.word = re.compile(vocabulary["word"])
         self.ids: dict[str, bytes] = {}
+        self.held = 0
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def stands(self, left: str, right: str) -> bool:
@@ -53,7 +58,7 @@ class Encoder:
         if known is None:
             ends = joined_symbols(left + right, self.costs)
             known = ends[len(left)] == len(left) + len(right) and (not left or ends[0] == len(left))
-            if len(self.pairs) >= REMEMBERED_WORDS:
+            if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
             self.pairs[left, right] = known
         return known
@@ -73,23 +78,26 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode ``words``, sharing the work on common prefixes."""
-        starts, totals, encoded, previous = [0], [0.0], [b""], ""
+        starts, totals, previous = [0], [0.0], ""
         for word in sorted(words):
-            shared = 0
-            for a, b in zip(previous, word, strict=False):
-                if a != b:
-                    break
-                shared += 1
-            del starts[shared + 1 :], totals[shared + 1 :], encoded[shared + 1 :]
+            shared = len(commonprefix([previous, word]))
+            del starts[shared + 1 :], totals[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 start, total = self.step(word, end, starts, totals)
-                piece = word[start:end]
                 starts.append(start)
                 totals.append(total)
-                encoded.append(encoded[start] + (self.tokens.get(piece) or self.spelled(piece)))
-            self.ids[word] = encoded[-1]
+            self.ids[word] = self.read_back(word, starts)
+            self.held += WORD_BYTES + len(word) + len(self.ids[word])
             previous = word
 
+    def read_back(self, word: str, starts: list[int]) -> bytes:
+        """The ids of a word, from where the last piece of each prefix starts."""
+        found, end = [], len(word)
+        while end:
+            piece, end = word[starts[end] : end], starts[end]
+            found.append(self.tokens.get(piece) or self.spelled(piece))
+        return b"".join(reversed(found))
+
     def spelled(self, character: str) -> bytes:
         """Ids of a character that is no piece: those of its bytes, if the model
         has them."""
@@ -99,8 +107,9 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as consecutive 32-bit numbers."""
         words = [marked_words(text or "", self.word) for text in texts]
-        if len(self.ids) >= REMEMBERED_WORDS:
+        if self.held >= REMEMBERED_BYTES:
             self.ids.clear()
+            self.held = 0
         self.learn(set().union(*words) - self.ids.keys())
         return [b"".join(map(self.ids.__getitem__, found)) for found in words]
 

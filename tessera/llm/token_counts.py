@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import id_and_text, load, map_rows
 from tessera.llm.vocabulary import BPE, marked_words, model_path, read_vocabulary
 
-# Words whose counts a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Bytes of words and counts that a worker remembers before it starts afresh. A text
+# without spaces is one word, so words are not counted.
+REMEMBERED_BYTES = 150 << 20
+WORD_BYTES = 150  # of every word, beside its letters
 
 
 def joined_symbols(word: str, costs: dict[str, float]) -> list[int]:
@@ -58,11 +60,13 @@ class Counts(dict):
 
     def __init__(self, costs: dict[str, float], has_bytes: bool):
         super().__init__()
-        self.costs, self.has_bytes = costs, has_bytes
+        self.costs, self.has_bytes, self.held = costs, has_bytes, 0
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
+        if self.held >= REMEMBERED_BYTES:
             self.clear()
+            self.held = 0
+        self.held += WORD_BYTES + len(word.encode())
         count = self[word] = count_word(word, self.costs, self.has_bytes)
         return count
 
