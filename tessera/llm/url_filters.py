@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.filters import split_by_filter
 from tessera.llm.tables import join_on, stored
 
 
@@ -67,7 +68,8 @@ def judge_captures(
     ``pattern`` and the time ``listed_since``.
 
     Captures without a URL, host or fetch time match nothing and are not
-    blocked. Columns of ``captures`` with one of the three names are replaced.
+    blocked. Columns of ``captures`` with one of the three names are replaced; all
+    others are kept, whatever their names.
     Verdicts are worked out once for each distinct URL and fetch time.
     """
     entries = stored(intervals(changes), "url-list")
@@ -78,13 +80,15 @@ def judge_captures(
         time = F.col("key_time")
         return (period["since"] <= time) & (period["until"].isNull() | (time < period["until"]))
 
+    # Very many captures ask for the same top-level domain, which no list has.
+    asked, _ = split_by_filter(asked, F.col("pattern"), entries, "pattern")
     hits = asked.join(entries, "pattern").withColumn("period", F.try_element_at(F.filter("periods", active), F.lit(1)))
     longest = F.max(F.struct(F.length("pattern").alias("length"), "pattern", F.col("period.since").alias("since")))
     verdicts = hits.where("period is not null").groupBy("key_url", "key_time").agg(longest.alias("found"))
-    kept = captures.drop("blocked", "pattern", "listed_since")
-    keyed = kept.withColumns({"key_url": F.col(url_col), "key_time": F.col(fetched_col)})
+    own = [F.col(f"`{c}`") for c in captures.columns if c not in ("blocked", "pattern", "listed_since")]
+    keyed = captures.select(F.struct(*own).alias("capture"), F.col(url_col).alias("key_url"), F.col(fetched_col).alias("key_time"))
     return join_on(keyed, verdicts, ["key_url", "key_time"], "left").select(
-        *kept.columns,
+        "capture.*",
         F.col("found").isNotNull().alias("blocked"),
         F.col("found.pattern").alias("pattern"),
         F.col("found.since").alias("listed_since"),
