@@ -215,8 +215,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         lambda sum_, x: (sum_ + x * x).cast("decimal(38,0)"),
     )
     shares = F.array(*[F.lit(float(v / whitening.variance)) for v in whitening.variances])
-    spread = whitened.select("id.id", distance.try_cast("bigint").alias("deviation"), F.posexplode("vector"))
-    return spread.select(
+    measured = whitened.select("id.id", distance.try_cast("bigint").alias("deviation"), "vector")
+    return measured.select("id", "deviation", F.posexplode("vector")).select(
         F.col("id").alias("vec_id"),
         (F.col("pos") + 1).alias("component"),
         F.lit(whitening.count).cast("bigint").alias("n"),
