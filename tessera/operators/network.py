@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.storage import run_folder
+from tessera.storage import stored
 
 # Steps between two stored tables of scores.
 STEPS = 4
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def page_rank(links: DataFrame, source: str, target: str, damping: float = 0.85, tolerance: float = 2e-5) -> DataFrame:
     """``node`` and ``score`` for every value of the columns ``source`` and
     ``target``: its PageRank. Scores are positive and add up to 1.
@@ -32,16 +26,16 @@ def page_rank(links: DataFrame, source: str, target: str, damping: float = 0.85,
     for it.
     """
     ends = links.select(F.col(source).alias("source"), F.col(target).alias("target")).na.drop()
-    counted = _stored(ends.groupBy("source", "target").agg(F.count("*").alias("n")), "links")
+    counted = stored(ends.groupBy("source", "target").agg(F.count("*").alias("n")), "links")
     leaving = counted.groupBy("source").agg(F.sum("n").alias("leaving"))
-    shares = _stored(
+    shares = stored(
         counted.join(leaving, "source").select("source", "target", (damping * F.col("n") / F.col("leaving")).alias("share")),
         "link-shares",
     )
     arrivals = counted.select(F.col("target").alias("node"), "n", F.lit(True).alias("is_end")).unionByName(
         leaving.select(F.col("source").alias("node"), F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("is_end"))
     )
-    nodes = _stored(arrivals.groupBy("node").agg(F.sum("n").alias("n"), F.min("is_end").alias("is_end")), "nodes")
+    nodes = stored(arrivals.groupBy("node").agg(F.sum("n").alias("n"), F.min("is_end").alias("is_end")), "nodes")
     size, total = nodes.agg(F.count("*"), F.sum("n")).first()
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -60,7 +54,7 @@ def page_rank(links: DataFrame, source: str, target: str, damping: float = 0.85,
             weights = nodes.join(received, "node", "left").select(
                 "node", "is_end", (1 + F.coalesce("received", F.lit(0.0))).alias("weight")
             )
-        both = _stored(weights.join(earlier, "node"), "weights")
+        both = stored(weights.join(earlier, "node"), "weights")
         moved, total_weight, least, at_ends = both.agg(
             F.sum(F.abs(F.col("weight") - F.col("before"))),
             F.sum("weight"),
