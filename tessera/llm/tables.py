@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.storage import run_folder, table_path
+from tessera.storage import stored, table_path
+
+__all__ = ["groups", "id_and_text", "join_on", "load", "map_rows", "slices", "stored", "text_bytes"]
 
 # Rows handed to a Python function at once. Texts can be megabytes long, so
 # batches are cut by size as well; see ``slices``.
@@ -22,17 +24,6 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back.
-
-    Work before this point is not repeated when an executor is lost, and Spark
-    knows the size of the result when it plans the joins that follow.
-    """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operation needs, as ``id`` and ``text``; whatever
     other columns ``docs`` has, their names cannot clash with later ones."""
