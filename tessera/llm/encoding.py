@@ -28,10 +28,10 @@ from tessera.llm.tables import id_and_text, load, map_rows
 from tessera.llm.token_counts import joined_symbols
 from tessera.llm.vocabulary import BPE, marked_words, model_path, read_vocabulary
 
-# What a worker remembers before it starts afresh: pairs of pieces, and bytes of
-# words and their ids. A text without spaces is one word, so words are not counted.
-REMEMBERED_PAIRS = 600_000
-REMEMBERED_BYTES = 100 << 20
+# What a worker remembers before it forgets: pairs of pieces, and bytes of words and
+# their ids. A text without spaces is one word, so words are not counted.
+REMEMBERED_PAIRS = 200_000
+REMEMBERED_BYTES = 40 << 20
 WORD_BYTES = 200  # of every word, beside its letters
 
 # Cost of a character that no piece covers, above that of any piece.
@@ -107,10 +107,11 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as consecutive 32-bit numbers."""
         words = [marked_words(text or "", self.word) for text in texts]
-        if self.held >= REMEMBERED_BYTES:
-            self.ids.clear()
-            self.held = 0
-        self.learn(set().union(*words) - self.ids.keys())
+        wanted = set().union(*words)
+        if self.held >= REMEMBERED_BYTES:  # frequent words are wanted again, others rarely
+            self.ids = {word: self.ids[word] for word in wanted & self.ids.keys()}
+            self.held = sum(WORD_BYTES + len(word) + len(ids) for word, ids in self.ids.items())
+        self.learn(wanted - self.ids.keys())
         return [b"".join(map(self.ids.__getitem__, found)) for found in words]
 
 
