@@ -94,6 +94,80 @@ COMMONS = {
 }
 COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 
+# Licenses known by their own wording and by the notices that they ask for, which is
+# how most files carry one.
+WORDINGS = {
+    "permission is hereby @granted free of charge to any person obtaining a copy of this software and": "mit",
+    "to deal in the software without @restriction including without limitation the rights": "mit",
+    "the above @copyright notice and this permission notice shall be included in all copies or": "mit",
+    "to deal with the software without @restriction including without limitation the rights": "ncsa",
+    "obtaining a copy of this software associated @documentation and or data": "upl-1",
+    "@granted free of charge to any person obtaining a copy of the unicode data": "unicode",
+    "@granted free of charge to any person or organization obtaining a copy of": "boost-1",
+    "the software shall be used for good not @evil": "json",
+    "shall not be used in @advertising or otherwise to promote the sale use or other dealings": "x11",
+    "for any purpose with or without fee is hereby @granted provided that the above copyright notice": "isc",
+    "for any purpose with or without fee is hereby @granted the software is provided as is": "0bsd",
+    "documentation for any purpose without fee and without a written agreement is hereby @granted": "postgresql",
+    "redistribution and use in source and @binary forms with or without modification are permitted": "bsd",
+    "redistribution and use in source and @binary forms with or without modification is permitted": "php-3",
+    "nor the names of its contributors may be used to @endorse or promote products": "bsd-3-clause",
+    "may be used to @endorse or promote products derived from this software without specific prior": "bsd-3-clause",
+    "all @advertising materials mentioning features or use of this software must display": "bsd-4-clause",
+    "includes software developed by the @openssl project": "openssl",
+    "you may not use this file except in @compliance with the license you may obtain": "apache-2",
+    "apache @license version 2 0 january 2004": "apache-2",
+    "unless required by applicable law or agreed to in writing software distributed under the @license": "apache-2",
+    "subject to the terms and conditions of this @license each contributor hereby grants to you a perpetual": "apache-2",
+    "gnu general public license as published by the free software @foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software @foundation either version 3": "gpl-3",
+    "gnu general public license version 2 as published by the free software @foundation": "gpl-2",
+    "gnu general public license version 3 as published by the free software @foundation": "gpl-3",
+    "gnu general public @license version 1 february 1989": "gpl-1",
+    "gnu general public @license version 2 june 1991": "gpl-2",
+    "gnu general public @license version 3 29 june 2007": "gpl-3",
+    "the licenses for most software are designed to take away your @freedom to share": "gpl-2",
+    "is a free @copyleft license for software and other kinds of works": "gpl-3",
+    "lesser general public license as published by the free software @foundation either version 2 1": "lgpl-2-1",
+    "lesser general public license as published by the free software @foundation either version 3": "lgpl-3",
+    "library general public license as published by the free software @foundation either version 2": "lgpl-2",
+    "gnu lesser general public @license version 2 1 february 1999": "lgpl-2-1",
+    "gnu lesser general public @license version 3 29 june 2007": "lgpl-3",
+    "gnu library general public @license version 2 june 1991": "lgpl-2",
+    "affero general public license as published by the free software @foundation either version 3": "agpl-3",
+    "gnu affero general public @license version 3 19 november 2007": "agpl-3",
+    "under the terms of the gnu free @documentation license version 1 3": "gfdl-1-3",
+    "this source code form is subject to the terms of the @mozilla public license v 2 0": "mpl-2",
+    "if a copy of the @mpl was not distributed with this file": "mpl-2",
+    "@mozilla public license version 2 0 1 definitions": "mpl-2",
+    "the contents of this file are subject to the @mozilla public license version 1 1": "mpl-1-1",
+    "is provided under the terms of this @eclipse public license agreement": "epl",
+    "made available under the terms of the @eclipse public license (v |version )?2 0": "epl-2",
+    "made available under the terms of the @eclipse public license (v |version )?1 0": "epl-1",
+    "is provided under the terms of this common public @license agreement": "cpl-1",
+    "this file are subject to the terms of the common development and @distribution license": "cddl-1",
+    "this is free and @unencumbered software released into the public domain": "unlicense",
+    "you just do what the @fuck you want to": "wtfpl",
+    "in no event will the authors be held @liable for any damages arising from the use of this software": "zlib",
+    "@granted to anyone to use this software for any purpose including commercial applications": "zlib",
+    "you retain this notice you can do whatever you want with this @stuff": "beerware",
+    "the laws of most @jurisdictions throughout the world automatically confer exclusive copyright": "cc0-1",
+    "has waived all copyright and related or @neighboring rights": "cc0-1",
+    "by exercising the @licensed rights defined below you accept and agree to be bound": "creative-commons",
+    "establishes the terms under which a given free software @package may be copied": "artistic-2",
+    "the intent of this document is to state the conditions under which a @package may be copied": "artistic-1",
+    "this font software is @licensed under the sil open font license version 1 1": "ofl-1-1",
+    "this @license agreement is between the python software foundation": "python-2",
+    "you may make and give away @verbatim copies of the source form of the software": "ruby",
+    "this @license governs use of the accompanying software if you use the software you accept": "ms-pl",
+    "make non production use of the @licensed work": "busl-1-1",
+    "according to the terms and conditions of the @mulan psl v2": "mulan-2",
+    "this european union public @licence the eupl applies to the work": "eupl-1-2",
+    "this database is made available under the open @database license": "odbl-1",
+    "this academic free @license the license applies to any original work": "afl-3",
+    "this open software @license the license applies to any original work": "osl-3",
+}
+
 # What separates words: all ASCII but digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -114,8 +188,9 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """All signatures, built from the names above."""
+    """All signatures: the wordings, and what is built from the names above."""
     found = [Signature(label, pattern, STATED, fixed=True) for pattern, label in FIXED.items()]
+    found += [Signature(label, pattern, STATED) for pattern, label in WORDINGS.items()]
     license_word, under = "@licen[sc]e", "under (the )?(terms of )?(the )?"
 
     def forms(label: str, name: str) -> None:
@@ -157,28 +232,24 @@ def _spaces(text: Column) -> Column:
 def _finds(rules: list[Signature], words: str) -> Column:
     """All signature matches in a column of words, as an array of structs."""
     keywords = sorted({rule.keyword for rule in rules})
-    by_keyword = F.create_map(
-        *[
-            part
-            for keyword in keywords
-            for part in (
-                F.lit(keyword),
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(r.label).alias("label"),
-                            F.lit(f"(?<= ){r.pattern}(?= )").alias("pattern"),
-                            F.lit(r.rank).alias("rank"),
-                            F.lit(r.fixed).alias("fixed"),
-                        )
-                        for r in rules
-                        if r.keyword == keyword
-                    ]
-                ),
-            )
-        ]
+    of_keyword = {keyword: [rule for rule in rules if rule.keyword == keyword] for keyword in keywords}
+
+    def described(rule: Signature) -> Column:
+        return F.struct(F.lit(rule.label).alias("label"), F.lit(rule.rank).alias("rank"), F.lit(rule.fixed).alias("fixed"))
+
+    descriptions = F.create_map(
+        *[part for keyword, own in of_keyword.items() for part in (F.lit(keyword), F.array(*map(described, own)))]
     )
 
+    def matched(place: Column) -> Column:
+        """What each signature of the keyword matches. Patterns are literals, so each
+        is compiled once."""
+        texts = F.lit(None)
+        for keyword, own in of_keyword.items():
+            found = [F.regexp_substr(place["context"], F.lit(f"(?<= ){rule.pattern}(?= )")) for rule in own]
+            texts = F.when(place["key"] == keyword, F.array(*found)).otherwise(texts)
+        return texts
+
     def key(word: Column) -> Column:
         return F.when(word.startswith("licen"), F.lit("licen")).otherwise(word)
 
@@ -189,21 +260,14 @@ def _finds(rules: list[Signature], words: str) -> Column:
         return F.when(key(word).isin(keywords), F.struct(at.alias("at"), key(word).alias("key"), context.alias("context")))
 
     def tried(place: Column) -> Column:
-        def match(rule: Column) -> Column:
-            text = F.regexp_substr(place["context"], rule["pattern"])
+        def match(text: Column, rule: Column) -> Column:
             start = place["at"] - _spaces(F.substring_index(text, "@", 1))
             return F.when(
                 text.isNotNull(),
-                F.struct(
-                    start.alias("start"),
-                    (-start - _spaces(text) - 1).alias("minus_end"),
-                    rule["rank"].alias("rank"),
-                    rule["label"].alias("label"),
-                    rule["fixed"].alias("fixed"),
-                ),
+                F.struct(start.alias("start"), (-start - _spaces(text) - 1).alias("minus_end"), rule["rank"], rule["label"], rule["fixed"]),
             )
 
-        return F.filter(F.transform(F.element_at(by_keyword, place["key"]), match), lambda m: m.isNotNull())
+        return F.filter(F.zip_with(matched(place), F.element_at(descriptions, place["key"]), match), lambda m: m.isNotNull())
 
     places = F.filter(F.transform(words, around), lambda place: place.isNotNull())
     return F.array_sort(F.flatten(F.transform(places, tried)))
