@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, encoding, language, secret_scan, simhash
+from tessera.llm.filters import split_by_filter
 from tessera.llm.tables import load, stored
 
 
@@ -24,49 +25,56 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(_key().alias("key"), "text")
 
 
-def _split(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` whose key is in ``keys.id``, and all others. The keys
-    are stored first, so Spark knows whether they are few enough to send to every
-    task."""
-    listed = stored(keys.select(F.col("id").alias("listed_key")).distinct(), "keys")
-    same = F.col("listed_key") == _key()
-    return docs.join(listed, same, "left_semi"), docs.join(listed, same, "left_anti")
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``keys.id``.
+
+    A filter of fixed size rules out nearly all rows that stay, and those are not
+    moved. Only the others are joined with the keys.
+    """
+    listed = stored(keys.select("id").distinct(), "keys")
+    possible, others = split_by_filter(docs, _key(), listed, "id")
+    return others.unionByName(possible.join(listed, listed["id"] == _key(), "left_anti"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or letters.
-    All others stay, also when no document is labelled with its language."""
+    """Drop documents that are in no language: those whose text is NULL, empty or
+    without letters. All others stay, also when no document is labelled with its
+    language. An empty table stays empty, and further columns are kept."""
     found = language.identify(_keyed(docs), language.train(docs), "key")
-    _, kept = _split(docs, found.where("letters = 0"))
-    return kept
+    return _without(docs, found.where("letters = 0"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id,
-    and of repeated rows one."""
-    found = stored(simhash.near_duplicates(_keyed(docs), id_col="key"), "near-duplicates")
-    first = F.col("id") == F.col("component")
-    _, kept = _split(docs, found.where(~first))
-    repeats = found.where(first).groupBy("id").count().where("count > 1")
-    repeated, single = _split(kept, repeats)
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    and of repeated rows one. Documents with NULL or empty texts are one group. An
+    empty table stays empty, and further columns are kept, whatever their names."""
+    groups = simhash.near_duplicates(_keyed(docs), id_col="key")
+    is_first = (F.col("id") == F.col("component")).alias("is_first")
+    found = groups.groupBy("id", is_first).count().where("count > 1 or not is_first")
+    listed = stored(found, "near-duplicates")
+    possible, others = split_by_filter(docs, _key(), listed, "id")
+    dropped = listed.where("not is_first")
+    kept = possible.join(dropped, dropped["id"] == _key(), "left_anti")
+    return others.unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages."""
+    """Drop documents that repeat benchmark passages. NULL and empty texts repeat
+    none and stay, as does everything if the benchmark is empty. Further columns
+    are kept, whatever their names."""
     found = decontamination.contamination(_keyed(docs), load(spark, sf_dir, "benchmark"), "key")
-    _, kept = _split(docs, found.where("contaminated"))
-    return kept
+    return _without(docs, found.where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts and correct ``n_chars``."""
+    """Mask credentials in the texts and correct ``n_chars``. A NULL text stays
+    NULL and keeps its ``n_chars``; no row is dropped."""
     length = F.coalesce(F.char_length("text").cast("bigint"), F.col("n_chars"))
     return secret_scan.redact(docs).withColumn("n_chars", length)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document: NULL for a NULL text, none for an empty one."""
     return encoding.encode(docs).select(F.col("id").alias("doc_id"), "tokens", F.size("tokens").alias("n_tokens"))
 
 
