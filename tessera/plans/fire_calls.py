@@ -336,7 +336,8 @@ def store_prepared(
         prepared = prepared.withColumn(YEAR_PARTITION, F.year("IncidentDate"))
         by_folder = prepared.hint("rebalance", YEAR_PARTITION)
         by_folder.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(parquet_path)
-        stored = read_parquet(spark, parquet_path)
+        # Without rows there is no file that a schema could be read from.
+        stored = spark.read.schema(prepared.schema).parquet(parquet_path)
         by_folder = stored.hint("rebalance", YEAR_PARTITION)
         by_folder.write.mode("overwrite").format("parquet").partitionBy(YEAR_PARTITION).saveAsTable(table)
         return stored

@@ -53,3 +53,9 @@ def test_stored_year_query_reads_one_year(forms):
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(IncidentYear" in plan and "(IncidentYear" in plan and "= 2018)" in plan
     assert "GreaterThanOrEqual(IncidentDate" in plan and "LessThan(IncidentDate" in plan
+
+
+def test_a_store_by_year_without_calls(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/fire_calls.parquet").limit(0).write.parquet(f"{scratch}/fire_calls.parquet")
+    assert fire_calls.fire_by_month_stored(spark, scratch).collect() == []
+    assert fire_calls.fire_calls_prepare_by_year(spark, scratch).collect() == []
