@@ -135,6 +135,7 @@ def nearest_vectors(rows: DataFrame, id_col: str, vector_col: str, count: int =
                 order = np.argsort(-(_units(batch["vector"], batch.num_rows) @ centres.T), axis=1)
                 seen = np.cumsum(held[order], axis=1) - held[order]
                 asks = (np.arange(clusters) < searched) | (seen <= count)  # further ones, where these hold too few
+                asks[:, 0] = False  # searched before
                 row, place = np.nonzero(asks)
                 columns = [*batch.select(["id", "vector"]).take(pa.array(row)).columns, pa.array(order[row, place])]
                 yield pa.record_batch(columns, ["id", "vector", "cluster"])
@@ -142,9 +143,14 @@ def nearest_vectors(rows: DataFrame, id_col: str, vector_col: str, count: int =
     # Vectors of other lengths are one cluster for each length.
     other = kept.where(F.size("vector") != length).withColumn("cluster", -F.size("vector").cast("bigint"))
     members = placed.unionByName(other).select("cluster", "id", "vector")
+    nothing = F.lit(None).cast("double").alias("least")
+    asking = members.join(kept.where("copy = 1").select("id"), "id", "left_semi").select("id", "vector", "cluster", nothing)
+    found = stored(_compared(members, asking, count + 1), "neighbors-at-home")
+    # Only what is more similar than the last one found at home is of use from other clusters.
+    last = found.groupBy("asked").agg(F.count("*").alias("n"), F.min("similarity").alias("least")).where(F.col("n") > count)
     asking = placed.where("copy = 1").select("id", "vector").mapInArrow(visits, "id bigint, vector array<double>, cluster bigint")
-    asking = asking.unionByName(other.where("copy = 1").select("id", "vector", "cluster"))
-    found = _compared(members, asking, count + 1)
+    asking = asking.join(last, F.col("id") == F.col("asked"), "left").select("id", "vector", "cluster", "least")
+    found = found.unionByName(_compared(members, asking, count + 1))
 
     best = Window.partitionBy("asked").orderBy(F.desc("similarity"), "neighbor_id")
     first = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= count + 1)
@@ -157,11 +163,11 @@ def nearest_vectors(rows: DataFrame, id_col: str, vector_col: str, count: int =
 
 def _compared(members: DataFrame, asking: DataFrame, count: int) -> DataFrame:
     """``asked``, ``neighbor_id`` and ``similarity``: for each row of ``asking`` the
-    ``count`` most similar of the cluster's ``members``. Both sides of a cluster are
+    ``count`` most similar of the cluster's ``members``, without those that are less
+    similar than ``least``. Both sides of a cluster are
     cut into parts, and each pair of parts is one piece of work."""
-    asked = F.lit(True).alias("asks")
     both = members.select("cluster", "id", "vector", F.lit(False).alias("asks")).unionByName(
-        asking.select("cluster", "id", "vector", asked)
+        asking.select("cluster", "id", "vector", F.lit(True).alias("asks"), "least"), allowMissingColumns=True
     )
     parts = both.groupBy("cluster").agg(
         F.ceil(F.count_if(~F.col("asks")) / PIECE_ROWS).cast("int").alias("member_parts"),
@@ -170,7 +176,7 @@ def _compared(members: DataFrame, asking: DataFrame, count: int) -> DataFrame:
     other_parts = F.when(F.col("asks"), F.col("member_parts")).otherwise(F.col("asking_parts"))
     own_parts = F.when(F.col("asks"), F.col("asking_parts")).otherwise(F.col("member_parts"))
     dealt = both.join(parts, "cluster").select(
-        "cluster", "id", "vector", "asks",
+        "cluster", "id", "vector", "asks", "least",
         F.pmod(F.xxhash64("id"), own_parts).alias("own"),
         F.explode(F.sequence(F.lit(0), other_parts - 1)).alias("other"),
     )
@@ -178,20 +184,22 @@ def _compared(members: DataFrame, asking: DataFrame, count: int) -> DataFrame:
         "cluster",
         F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")).alias("members"),
         F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")).alias("askers"),
-        "id", "vector", "asks",
+        "id", "vector", "asks", "least",
     )
 
     def compare(table: pa.Table) -> pa.Table:
         ids, asks = table["id"].to_numpy(), table["asks"].to_numpy()
         units = _units(table["vector"], len(ids))
-        there, there_ids = units[~asks], ids[~asks]
+        there, there_ids, asking_units, asking_ids = units[~asks], ids[~asks], units[asks], ids[asks]
+        least = np.nan_to_num(table["least"].to_numpy().astype(np.float64), nan=-np.inf)[asks]
         kept, columns = min(count, len(there)), []
-        for start in range(0, int(asks.sum()), 1_000):
-            here, here_ids = units[asks][start : start + 1_000], ids[asks][start : start + 1_000]
+        for start in range(0, len(asking_ids), 1_000):
+            here, here_ids = asking_units[start : start + 1_000], asking_ids[start : start + 1_000]
             likeness = here @ there.T
             best = np.argpartition(-likeness, kept - 1, axis=1)[:, :kept] if kept else np.zeros((len(here), 0), int)
             values = np.take_along_axis(likeness, best, axis=1)
-            columns.append((np.repeat(here_ids, kept), there_ids[best.ravel()], values.ravel()))
+            row, place = np.nonzero(values >= least[start : start + 1_000, None])
+            columns.append((here_ids[row], there_ids[best[row, place]], values[row, place]))
         asked, near, similarity = (np.concatenate(c) for c in zip(*columns, strict=True)) if columns else ([], [], [])
         kinds = (pa.int64(), pa.int64(), pa.float64())
         arrays = [pa.array(c, k) for c, k in zip((asked, near, similarity), kinds, strict=True)]
