@@ -6,8 +6,8 @@ first under each. Two fingerprints agree in about as many places as their
 documents have shingles in common, relative to all shingles of both.
 
 Near-duplicates are found from fingerprints: documents that agree on a whole
-band of neighbouring places are candidates. The shingles of candidates are then
-compared exactly.
+band of neighbouring places, and in most places overall, are candidates. The
+shingles of candidates are then compared exactly.
 """
 
 from __future__ import annotations
@@ -40,8 +40,14 @@ SIMILAR = 0.8
 # 16 bands of 4 places: of the pairs at that similarity 99.98 % share a band.
 BANDS, PLACES = 16, 4
 
-# Candidates are compared in cells of at most about twice this many documents.
+# Texts that share a band are candidates if their fingerprints agree in this part
+# of all places. Of the pairs at the similarity above 99.99 % do.
+LIKELY = 0.64
+
+# Candidates are compared in cells of at most about twice this many documents and
+# this many bytes of shingles.
 CELL_ROWS = 2_000
+CELL_BYTES = 32 << 20
 
 # Documents in a block of neighbours, and the most blocks.
 BLOCK_ROWS = 4_000
@@ -89,27 +95,111 @@ def hash_of(text: str) -> Column:
 
 
 def candidate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents as ``id`` and ``text_hash``, and the distinct texts that share
-    bands, directly or through others, as ``text_hash``, ``first_id`` and
-    ``candidates`` (which group)."""
+    """Documents as ``id`` and ``text_hash``, and the distinct texts with a likely
+    near-duplicate as ``text_hash``, ``first_id``, ``n_bytes`` (of their shingles)
+    and ``candidates`` (which group: texts tied by likely pairs, directly or through
+    others)."""
 
     def run(batch: pa.RecordBatch) -> pa.Table:
-        marks = [minhash(shingles(text))[: BANDS * PLACES].tobytes() for text in text_bytes(batch["text"])]
+        sets = [shingles(text) for text in text_bytes(batch["text"])]
+        marks = [minhash(s) for s in sets]
         bands = pa.ListArray.from_arrays(
             pa.array(np.arange(0, (len(marks) + 1) * BANDS, BANDS, np.int32)),
-            pa.array(np.frombuffer(b"".join(marks), np.int64)),
+            pa.array(np.frombuffer(b"".join(m[: BANDS * PLACES].tobytes() for m in marks), np.int64)),
         )
-        return pa.table([batch["id"], batch["text_hash"], bands], ["id", "text_hash", "bands"])
+        # A byte of each place is enough to compare fingerprints.
+        short = pa.array([m.astype(np.uint8).tobytes() for m in marks], pa.binary())
+        sizes = pa.array([s.nbytes for s in sets], pa.int64())
+        return pa.table([batch["id"], batch["text_hash"], sizes, short, bands], ["id", "text_hash", "n_bytes", "mark", "bands"])
 
     rows = docs.select("id", "text", hash_of("text").alias("text_hash"))
-    marked = stored(map_rows(rows, run, "id bigint, text_hash bigint, bands array<bigint>"), "minhash-bands")
-    texts = marked.groupBy("text_hash").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
+    schema = "id bigint, text_hash bigint, n_bytes bigint, mark binary, bands array<bigint>"
+    marked = stored(map_rows(rows, run, schema), "minhash-bands")
+    found = connected_components(likely_pairs(marked))
+    texts = marked.groupBy("text_hash").agg(F.min("id").alias("first_id"), F.max("n_bytes").alias("n_bytes"))
+    named = found.select(F.col("node").alias("text_hash"), F.col("component").alias("candidates"))
+    return marked.select("id", "text_hash"), stored(named.join(texts, "text_hash"), "minhash-candidates")
+
+
+def likely_pairs(marked: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a band and have like fingerprints,
+    enough of them to connect whatever all such pairs connect.
+
+    Each text is compared with the smallest one of every band it shares, its centre.
+    Those like their centre are tied by it and need no comparison with each other;
+    the few that are not are compared with all others around the same centre.
+    """
+    texts = marked.groupBy("text_hash").agg(F.any_value("bands").alias("bands"))
     banded = texts.select("text_hash", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.min("text_hash").alias("b"), F.count("*").alias("n")).where("n > 1")
-    links = banded.join(shared.drop("n"), ["band", "value"]).where("text_hash <> b").select(F.col("text_hash").alias("a"), "b")
-    found = connected_components(links).select(F.col("node").alias("text_hash"), F.col("component").alias("candidates"))
-    firsts = marked.groupBy("text_hash").agg(F.min("id").alias("first_id"))
-    return marked.select("id", "text_hash"), stored(found.join(firsts, "text_hash"), "minhash-candidates")
+    around = banded.join(shared, ["band", "value"]).where("text_hash <> b").select(F.col("text_hash").alias("a"), "b")
+    around = stored(around.distinct(), "minhash-centres")
+    held = around.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct()
+    marks = marked.join(held, "text_hash", "left_semi").groupBy("text_hash").agg(F.any_value("mark").alias("mark"))
+    marks = stored(marks, "minhash-marks")
+
+    def beside_centre(batch: pa.RecordBatch) -> pa.Table:
+        own, centre = (_places(batch[c]) for c in ("mark", "centre"))
+        is_like = pa.array(np.mean(own == centre, axis=1) >= LIKELY)
+        return pa.table([batch["a"], batch["b"], batch["mark"], is_like], ["a", "b", "mark", "tied"])
+
+    both = around.join(marks.withColumnRenamed("text_hash", "a"), "a").join(marks.toDF("b", "centre"), "b")
+    compared = map_rows(both.select("a", "b", "mark", "centre"), beside_centre, "a bigint, b bigint, mark binary, tied boolean")
+    compared = stored(compared, "minhash-compared")
+
+    # Around each centre the tied texts form parts with negative numbers, the free
+    # ones parts from 0. Every free part meets every part, itself included.
+    parts = compared.groupBy("b").agg(
+        F.ceil(F.count_if(F.col("tied")) / CELL_ROWS).cast("int").alias("tied_parts"),
+        F.ceil(F.count_if(~F.col("tied")) / CELL_ROWS).cast("int").alias("free_parts"),
+    )
+    own = F.expr("cast(if(tied, -1 - pmod(a, tied_parts), pmod(a, free_parts)) as int)")
+    cells = (
+        compared.join(parts.where("free_parts > 0"), "b")
+        .withColumn("part", own)
+        .withColumn("other", F.expr("explode(sequence(if(tied, 0, -tied_parts), free_parts - 1))"))
+        .select("b", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "a", "mark", "tied")
+    )
+    keys = ["b", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, keys):
+            names = group["a"].to_numpy()
+            found = list(_like_within(_places(group["mark"].combine_chunks()), group["tied"].to_numpy()))
+            if found:
+                a, b = np.array(found).T
+                yield pa.record_batch([pa.array(names[a]), pa.array(names[b])], ["a", "b"])
+
+    others = cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint")
+    return compared.where("tied").select("a", "b").unionByName(others)
+
+
+def _places(marks: pa.Array) -> np.ndarray:
+    """Fingerprints, one in each row."""
+    return np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, HASHES)
+
+
+def _like_within(marks: np.ndarray, tied: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of like fingerprints that connect whatever is connected. Tied ones
+    are connected already: each free one needs at most one pair with them. In a
+    group without tied ones, each is left alone as soon as it has been reached."""
+    fixed, rest = np.flatnonzero(tied), np.flatnonzero(~tied)
+    if len(fixed):
+        for one in rest.tolist():
+            near = np.mean(marks[fixed] == marks[one], axis=1) >= LIKELY
+            if near.any():
+                yield one, int(fixed[near.argmax()])
+        return
+    reached: list[int] = []
+    while len(rest):
+        if not reached:
+            reached, rest = [int(rest[0])], rest[1:]
+        one = reached.pop()
+        near = np.mean(marks[rest] == marks[one], axis=1) >= LIKELY
+        for other in rest[near].tolist():
+            yield one, other
+            reached.append(other)
+        rest = rest[~near]
 
 
 def _similar_within(members: list[np.ndarray], least: float) -> Iterator[tuple[int, int]]:
@@ -163,7 +253,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR, id_col: str = "doc_
 
     hashed = rows.withColumns({"id_hash": F.xxhash64("id"), "text_hash": hash_of("text")})
     cells = ["candidates", "low", "high"]
-    sizes = candidates.groupBy("candidates").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
+    cut_into = F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum("n_bytes") / CELL_BYTES)).cast("int")
+    sizes = candidates.groupBy("candidates").agg(cut_into.alias("parts"))
     split = (
         candidates.join(sizes, "candidates")
         .withColumn("part", F.pmod("text_hash", "parts").cast("int"))

@@ -67,3 +67,41 @@ def test_documents_that_share_an_id_keep_their_own_groups(spark):
     marks = {prints.minhash(prints.shingles((t or "").encode())).tobytes().hex(): t for _, t in rows}
     groups = {(r["id"], marks[r["fingerprint"]]): r["similar_id"] for r in found}
     assert groups == {(1, one): 1, (2, other): 2, (7, one): 1, (7, other): 2, (7, rows[4][1]): 7, (7, None): 7}
+
+
+def test_texts_with_a_third_in_common_are_no_candidates(spark):
+    """They share bands all the time, as each has the same 60 words and 60 of its own."""
+    common = invented(0, 60)
+    rows = [(i, f"{common} {invented(i + 1, 60)}") for i in range(3_000)]
+    rows += [(i + 3_000, text + " end") for i, text in rows[:5]]
+    docs = spark.createDataFrame(rows, "id bigint, text string").repartition(8)
+    _, candidates = prints.candidate_groups(docs)
+    sizes = [r["count"] for r in candidates.groupBy("candidates").count().collect()]
+    assert len(sizes) >= 5 and max(sizes) < 10
+
+
+@pytest.mark.parametrize("cell_rows", [3, 2_000])
+def test_likely_pairs_connect_what_all_pairs_connect(spark, monkeypatch, cell_rows):
+    """Fingerprints that share their first band and agree with some of the others:
+    three families, chained in part, none of them like the text that is the centre."""
+    monkeypatch.setattr(prints, "CELL_ROWS", cell_rows)
+    pick = np.random.default_rng(5)
+    bases = pick.integers(0, 256, (3, prints.HASHES), np.uint8)
+    marks = bases[pick.integers(0, 3, 60)]
+    for k, mark in enumerate(marks):
+        changed = pick.choice(prints.HASHES, 10 + k % 25, replace=False)
+        mark[changed] = pick.integers(0, 256, len(changed), np.uint8)
+    rows = [(k, bytearray(m.tobytes()), [7, *range(100 * k, 100 * k + prints.BANDS - 1)]) for k, m in enumerate(marks)]
+    marked = spark.createDataFrame(rows, "text_hash bigint, mark binary, bands array<bigint>")
+
+    def grouped(pairs):
+        group = list(range(len(marks)))
+        for _ in marks:
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    alike = [(a, b) for a in range(60) for b in range(a) if np.mean(marks[a] == marks[b]) >= prints.LIKELY]
+    found = [tuple(r) for r in prints.likely_pairs(marked).collect()]
+    assert grouped(found) == grouped(alike)
+    assert len(set(grouped(alike))) > 2
