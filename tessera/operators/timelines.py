@@ -69,6 +69,44 @@ def sessions(events: DataFrame, key: str, time: str, idle: str = "30 minutes") -
     return found.select(F.col("key").alias(key), "session_start", "session_end", "events")
 
 
+def funnel(events: DataFrame, key: str, time: str, kind: str, steps: list[str]) -> DataFrame:
+    """``key``, ``steps`` and ``reached_at``: how many of the ``steps`` each key gets
+    through in their order, and the earliest time at which it has.
+
+    A step is an event whose ``kind`` is the step's name, strictly later than the step
+    before; whatever happens in between does not matter. A key without the first step
+    has 0 and NULL, as has one whose events have no time. Rows with a NULL key are
+    left out, and repeated rows change nothing.
+
+    Each hour is summed up first: how far it takes a key that comes to it with no step
+    done, with one, and so on. What is left of even the busiest key is one row for
+    each hour, and these are followed in order.
+    """
+    names = F.array(*[F.lit(s) for s in steps])
+    never = F.lit(None).cast(events.schema[time].dataType)
+
+    def state(done: Column, at: Column) -> Column:
+        return F.struct(done.cast("int").alias("steps"), at.alias("at"))
+
+    def after_event(so_far: Column, event: Column) -> Column:
+        is_next = event["kind"] == F.get(names, so_far["steps"])
+        is_later = so_far["at"].isNull() | (event["at"] > so_far["at"])
+        return F.when(is_next & is_later, state(so_far["steps"] + 1, event["at"])).otherwise(so_far)
+
+    def after_hour(so_far: Column, hour: Column) -> Column:
+        then = F.get(hour["ways"], so_far["steps"])
+        return F.when(then["steps"] > so_far["steps"], then).otherwise(so_far)
+
+    rows = events.select(F.col(key).alias("key"), F.col(time).alias("at"), F.col(kind).alias("kind")).where("key is not null")
+    step = F.when(F.col("at").isNotNull() & F.col("kind").isin(steps), F.struct("at", "kind"))
+    hours = rows.groupBy("key", F.to_date("at").alias("day"), F.hour("at").alias("hour")).agg(F.sort_array(F.collect_set(step)).alias("events"))
+    ways = F.array(*[F.reduce("events", state(F.lit(done), never), after_event) for done in range(len(steps))])
+    passed = F.when(F.size("events") > 0, F.struct("day", "hour", ways.alias("ways")))
+    in_order = hours.select("key", passed.alias("hour")).groupBy("key").agg(F.sort_array(F.collect_list("hour")).alias("hours"))
+    end = in_order.select("key", F.reduce("hours", state(F.lit(0), never), after_hour).alias("end"))
+    return end.select(F.col("key").alias(key), F.col("end.steps").alias("steps"), F.col("end.at").alias("reached_at"))
+
+
 def latest_before(
     rows: DataFrame, marks: DataFrame, key: str, time: str, found: dict[str, str], slot: str = "6 hours"
 ) -> DataFrame:

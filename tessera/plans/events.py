@@ -1,12 +1,15 @@
-"""User events: sessions, the purchase before an event, and errors around it."""
+"""User events: sessions, progress to a purchase, the purchase before an event, and
+errors around it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.timelines import count_near, latest_before, sessions
+from tessera.operators.timelines import count_near, funnel, latest_before, sessions
 from tessera.plans.tables import load
 
+FUNNEL_STEPS = ["signup", "view", "click", "purchase"]
+
 # What the analyses return, for DuckDB over the same table.
 SESSIONS_SQL = """
 with marked as (
@@ -33,6 +36,24 @@ from events e
 """
 
 
+FUNNEL_SQL = """
+with known as (select * from events where user_id is not null),
+first as (select user_id, min(ts) as reached from known where event_type = 'signup' group by user_id),
+second as (select user_id, min(ts) as reached from known join first using (user_id) where event_type = 'view' and ts > reached group by user_id),
+third as (select user_id, min(ts) as reached from known join second using (user_id) where event_type = 'click' and ts > reached group by user_id),
+fourth as (select user_id, min(ts) as reached from known join third using (user_id) where event_type = 'purchase' and ts > reached group by user_id)
+select user_id, (first.reached is not null)::int + (second.reached is not null)::int + (third.reached is not null)::int + (fourth.reached is not null)::int as steps,
+    coalesce(fourth.reached, third.reached, second.reached, first.reached) as reached_at
+from (select distinct user_id from known) left join first using (user_id) left join second using (user_id)
+    left join third using (user_id) left join fourth using (user_id)
+"""
+
+
+def events_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each user gets through signup, view, click and purchase, and when."""
+    return funnel(load(spark, folder, "events"), "user_id", "ts", "event_type", FUNNEL_STEPS)
+
+
 def events_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's sessions, which end after 30 idle minutes: start, end and events."""
     return sessions(load(spark, folder, "events"), "user_id", "ts")

@@ -57,3 +57,13 @@ def save_table(
     if fmt is not None:
         writer = writer.format(fmt)
     writer.saveAsTable(name)
+
+
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Save ``df`` as a new managed table arranged by ``key``.
+
+    Rows with equal keys share one of ``buckets`` files, sorted by key, so joining
+    and grouping tables by keys that they are arranged by, in the same number of
+    buckets, moves no rows. Choose ``buckets`` for files that fit a task's memory.
+    """
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(name)

@@ -10,7 +10,7 @@ import io
 
 import pytest
 
-from tessera.plans import candy, fire_calls, flights, temperatures
+from tessera.plans import candy, fire_calls, flights, orders, temperatures
 
 
 def _plan(df) -> str:
@@ -57,6 +57,19 @@ def test_airport_joins_broadcast_the_code_list(spark, sf001):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, query.__name__
 
 
+def test_tables_arranged_by_order_are_joined_in_place(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = orders.orders_items_stored(spark, sf0001)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The one exchange brings together the sums of each status.
+    assert "SortMergeJoin" in final and final.count(" Exchange (") == 1
+
+
 def _named_queries():
     found = []
     for module in (fire_calls, flights, candy, temperatures):

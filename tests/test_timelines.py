@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.timelines import count_near, latest_before, running_total, sessions
+from tessera.operators.timelines import count_near, funnel, latest_before, running_total, sessions
 from tessera.plans import events as event_plans
 from tessera.plans import orders as order_plans
 from tests.compare import assert_same_rows
@@ -60,6 +60,19 @@ def test_sessions(events, made_up):
     assert_same_rows(found.collect(), expected)
 
 
+def test_funnel(events, made_up):
+    steps = ["view", "error", "view", "purchase"]
+    expected = []
+    for user in {u for _, u, _, _ in made_up if u is not None}:
+        done, at = 0, None
+        for ts, kind in sorted((ts, kind) for _, u, ts, kind in made_up if u == user and ts and kind):
+            if done < len(steps) and kind == steps[done] and (at is None or ts > at):
+                done, at = done + 1, ts
+        expected.append((user, done, at))
+    assert len({done for _, done, _ in expected}) > 3
+    assert_same_rows(funnel(events, "user_id", "ts", "event_type", steps).collect(), expected)
+
+
 def test_latest_before(events, made_up):
     purchases = [(u, ts, i) for i, u, ts, kind in made_up if kind == "purchase" and ts and u is not None]
 
@@ -94,23 +107,27 @@ def test_running_total(spark):
 
 
 @pytest.mark.parametrize(
-    ("plan", "table", "sql"),
+    ("plan", "tables", "sql"),
     [
+        (order_plans.orders_items_stored, "orders lineitem", order_plans.STATUS_REVENUE_SQL),
+        (event_plans.events_funnel, "events", event_plans.FUNNEL_SQL),
         (order_plans.orders_running_total, "orders", order_plans.RUNNING_TOTAL_SQL),
         (event_plans.events_sessions, "events", event_plans.SESSIONS_SQL),
         (event_plans.events_last_purchase, "events", event_plans.LAST_PURCHASE_SQL),
         (event_plans.events_near_errors, "events", event_plans.NEAR_ERRORS_SQL),
     ],
 )
-def test_stored_tables(spark, odd, plan, table, sql):
+def test_stored_tables(spark, odd, plan, tables, sql):
     database = duckdb.connect()
-    database.execute(f"create view {table} as from '{os.path.join(odd, table)}.parquet'")
+    for table in tables.split():
+        database.execute(f"create view {table} as from '{os.path.join(odd, table)}.parquet'")
     assert_same_rows(plan(spark, odd).collect(), database.execute(sql).fetchall())
 
 
 def test_no_rows(spark, events):
     none = events.limit(0)
     assert sessions(none, "user_id", "ts").collect() == []
+    assert funnel(none, "user_id", "ts", "event_type", ["view"]).collect() == []
     assert latest_before(none, events, "user_id", "ts", {"ts": "a"}).collect() == []
     assert latest_before(events, none, "user_id", "ts", {"ts": "a"}).where("a is not null").collect() == []
     assert running_total(none, F.lit(1), ["ts"], "total").collect() == []
