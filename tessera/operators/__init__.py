@@ -20,7 +20,7 @@ from tessera.operators.joins import (
     lookup_outer_join,
     salted_join,
 )
-from tessera.operators.network import page_rank
+from tessera.operators.network import page_rank, shortest_paths
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
 
@@ -36,6 +36,7 @@ __all__ = [
     "page_rank",
     "preview",
     "salted_join",
+    "shortest_paths",
     "summary",
     "top_k",
     "top_n_per_group",

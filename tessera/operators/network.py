@@ -1,4 +1,4 @@
-"""Scores for the nodes of a network."""
+"""Scores for the nodes of a network, and the shortest ways between them."""
 
 from __future__ import annotations
 
@@ -69,3 +69,33 @@ def page_rank(links: DataFrame, source: str, target: str, damping: float = 0.85,
         weights = both.select("node", (scale * F.col("weight")).alias("weight"))
     total_weight *= scale
     return weights.select("node", (F.col("weight") / total_weight).alias("score"))
+
+
+def shortest_paths(links: DataFrame, source: str, target: str, length: str, starts: list[str]) -> DataFrame:
+    """``start``, ``node``, ``length`` and ``links`` for every node that can be reached
+    from one of ``starts``: the length of the shortest way, and the fewest links among
+    the ways of that length.
+
+    Each row is a link in one direction. Rows with a NULL end and those whose length is
+    not above 0 are left out; lengths are integers. A start has no row for itself.
+
+    Each step follows the links of those nodes only that the step before has brought
+    nearer, and is stored, so there are as many steps as links in the longest way.
+    """
+    ends = links.select(F.col(source).alias("source"), F.col(target).alias("target"), F.col(length).cast("bigint").alias("length"))
+    shortest = ends.where("length > 0").na.drop().groupBy("source", "target").agg(F.min("length").alias("length"))
+    shortest = stored(shortest, "links")
+    rows = [(s, s, (0, 0), True) for s in sorted(set(starts))]
+    reached = links.sparkSession.createDataFrame(
+        rows, "start string, node string, way struct<length: bigint, links: int>, is_nearer boolean"
+    )
+    while not reached.where("is_nearer").isEmpty():
+        onward = F.struct((F.col("way.length") + F.col("length")).alias("length"), (F.col("way.links") + 1).alias("links"))
+        found = reached.where("is_nearer").join(shortest, F.col("node") == F.col("source"))
+        ways = reached.select("start", "node", "way", F.col("way").alias("before")).unionByName(
+            found.select("start", F.col("target").alias("node"), onward.alias("way")), allowMissingColumns=True
+        )
+        nearest = ways.groupBy("start", "node").agg(F.min("way").alias("way"), F.min("before").alias("before"))
+        is_nearer = F.col("before").isNull() | (F.col("way") < F.col("before"))
+        reached = stored(nearest.select("start", "node", "way", is_nearer.alias("is_nearer")), "ways")
+    return reached.where("node <> start").select("start", "node", "way.length", "way.links")

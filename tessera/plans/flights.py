@@ -23,7 +23,7 @@ from tessera.functions.columns import (
 )
 from tessera.operators.aggregates import frequency
 from tessera.operators.joins import lookup_join, lookup_outer_join
-from tessera.operators.network import page_rank
+from tessera.operators.network import page_rank, shortest_paths
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import labelled_pivot
 from tessera.plans.tables import load
@@ -508,6 +508,13 @@ def flights_airport_rank(spark: SparkSession, folder: str) -> DataFrame:
     return airport_rank(_flights(spark, folder))
 
 
+def flights_shortest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest way by air, with any number of changes, from SEA, SFO and JFK to
+    every airport that can be reached: its miles and number of flights."""
+    found = shortest_paths(_flights(spark, folder), "origin", "destination", "distance", list(ROUTE_ORIGINS))
+    return found.select("start", F.col("node").alias("airport"), F.col("length").alias("miles"), F.col("links").alias("flights"))
+
+
 def flights_shared_sql_view(spark: SparkSession, folder: str) -> DataFrame:
     """SFO departures read by another session through a view defined in SQL."""
     work = run_folder(spark, "flights_shared_view")
