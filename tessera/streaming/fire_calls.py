@@ -73,7 +73,8 @@ def ingest_prepared(
 
 def _keep_counts(counts: DataFrame, counts_path: str, checkpoint: str, once: bool, interval: str) -> StreamingQuery:
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+        # coalesce(1) would make one task update every partition of the state.
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).repartition(1)
         rows.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/snapshot={batch_id % SNAPSHOTS}")
 
     writer = (

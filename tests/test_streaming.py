@@ -113,3 +113,15 @@ def test_daily_counts_are_exact_in_any_order_and_keep_few_snapshots(spark, scrat
     got = {r["day"]: r["count"] for r in stored_counts(spark, counts).collect()}
     assert got == {dt.date(2018, 12, 31): 4, dt.date(2001, 1, 1): 4, dt.date(2010, 6, 15): 2}
     assert len([f for f in os.listdir(counts) if f.startswith("snapshot=")]) == 3
+
+
+def test_each_part_of_the_counts_is_updated_by_its_own_task(spark, scratch):
+    incoming = f"{scratch}/in"
+    write_csv(_calls(spark, [("Alarms", "01/02/2018"), ("Fire", "01/03/2018")]), incoming, mode="append", header=True, keep_spaces=True)
+    tracker, parts = spark.sparkContext.statusTracker(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, job in {"types": type_counts, "days": daily_counts}.items():
+        query = job(spark, incoming, f"{scratch}/{name}", f"{scratch}/{name}-progress")
+        run_until_caught_up(query)
+        stages = [s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+        assert parts in [tracker.getStageInfo(s).numTasks for s in stages], name
+        assert len([f for f in os.listdir(f"{scratch}/{name}/snapshot=0") if f.endswith(".parquet")]) == 1
